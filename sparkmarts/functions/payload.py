@@ -1,0 +1,56 @@
+"""Strictly typed field access on JSON text, through Spark's VARIANT type.
+
+A payload is parsed once with ``try_parse_json``; each field is then read by
+name and kept only when its JSON type matches the declared one, so a number
+sent as text (``"12.50"``) or a flag sent as ``"yes"`` becomes null instead of
+being coerced, while the other fields of the object survive.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_JSON_WS_OBJECT = r"^[ \t\r\n]*\{"
+
+
+def parse_variant(text: Column) -> Column:
+    """VARIANT of a JSON text, null when the text is not valid JSON."""
+    return F.try_parse_json(text)
+
+
+def is_json_object(text: Column, variant: Column) -> Column:
+    """True when the text is a valid JSON object (never null)."""
+    return F.coalesce(variant.isNotNull() & text.rlike(_JSON_WS_OBJECT), F.lit(False))
+
+
+def _json_type(variant: Column, name: str) -> Column:
+    return F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant"))
+
+
+def typed_field(variant: Column, name: str, data_type: T.DataType) -> Column:
+    """Member ``name`` of a JSON object as ``data_type``, null on a type mismatch.
+
+    Numbers may be written as integers or decimals for a double field; an
+    integer field takes only integral numbers; strings and booleans must be
+    JSON strings and booleans.
+    """
+    kind = _json_type(variant, name)
+    path = f"$.{name}"
+    if isinstance(data_type, T.StringType):
+        ok = kind == "STRING"
+    elif isinstance(data_type, T.BooleanType):
+        ok = kind == "BOOLEAN"
+    elif isinstance(data_type, (T.IntegerType, T.LongType)):
+        ok = (kind == "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    elif isinstance(data_type, (T.DoubleType, T.FloatType, T.DecimalType)):
+        ok = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    else:
+        raise ValueError(f"unsupported JSON field type {data_type}")
+    return F.when(ok, F.try_variant_get(variant, path, data_type.simpleString()))
+
+
+def typed_fields(variant: Column, schema: T.StructType) -> list[Column]:
+    """One strictly typed column per field of ``schema``, named like the field."""
+    return [typed_field(variant, f.name, f.dataType).alias(f.name) for f in schema.fields]

@@ -1,0 +1,21 @@
+"""Join helpers: size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) shipped whole to every task; beyond it the join
+# stays a shuffle join that adaptive execution may still convert or split.
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The row count is an action on the dimension only (footer metadata for a
+    plain Parquet scan). ``max_rows=None`` leaves the choice to the optimizer.
+    """
+    if max_rows is None:
+        return dim
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
