@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmarts.functions.payload import is_json_object, parse_variant, typed_fields
 from sparkmarts.functions.times import iso_instant, utc_date
 
 # The 20 fields of a payment event, in payload order, with their types.
@@ -51,20 +50,38 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
+STRING_FIELDS = [f.name for f in PAYMENT_EVENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _non_string_value(fields: list[str]) -> str:
+    # A member among ``fields`` whose value starts like a number, boolean, array or object.
+    return r'"(?:' + "|".join(fields) + r')"\s*:\s*[-0-9tf\[{]'
+
+
 def parse_payment_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
     """One row per message: id, the 20 typed fields, ``json_str``, broker time, ``corrupt``.
 
     ``corrupt`` is true when the payload is not a JSON object (truncated,
-    plain text, empty or null); such rows carry 20 nulls.
+    plain text, empty or null); such rows carry 20 nulls. Fields are read by
+    name with ``from_json``, which nulls a number sent as text or a flag sent
+    as ``"yes"``. A text field sent as a number or boolean would be coerced to
+    text by ``from_json``, so one regex flags such payloads and only those rows
+    have the offending fields nulled.
     """
     payload = F.col(payload_col)
-    variant = parse_variant(payload)
-    obj = is_json_object(payload, variant)
-    fields = [F.when(obj, c).alias(name)
-              for c, name in zip(typed_fields(variant, PAYMENT_EVENT_SCHEMA), EVENT_FIELDS)]
-    return messages.select(
-        "message_id", *fields,
-        payload.alias("json_str"), "kafka_timestamp", (~obj).alias("corrupt"))
+    staged = messages.select(
+        "message_id", "kafka_timestamp", payload.alias("json_str"),
+        F.from_json(payload, PAYMENT_EVENT_SCHEMA).alias("_j"),
+        F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False)).alias("_obj"),
+        F.coalesce(payload.rlike(_non_string_value(STRING_FIELDS)), F.lit(False)).alias("_odd"))
+    fields = []
+    for f in PAYMENT_EVENT_SCHEMA.fields:
+        value = F.col(f"_j.{f.name}")
+        if isinstance(f.dataType, T.StringType):
+            mistyped = F.col("_odd") & F.col("json_str").rlike(_non_string_value([f.name]))
+            value = F.when(~mistyped, value)
+        fields.append(F.when(F.col("_obj"), value).alias(f.name))
+    return staged.select("message_id", *fields, "json_str", "kafka_timestamp", (~F.col("_obj")).alias("corrupt"))
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:

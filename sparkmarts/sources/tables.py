@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,7 +29,11 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(table_schema(spark, tables_dir, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if "://" not in path and os.path.isfile(path):
+        # A table landed as a single file: watch its folder, admitting only that file.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
