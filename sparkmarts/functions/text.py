@@ -37,10 +37,13 @@ def first_label(text: Column, rules: Sequence[tuple[str, str]], default: str) ->
     return result
 
 
+# Word characters: Unicode letters, decimal digits and underscore.
+WORD_CHAR = r"[\p{L}\p{Nd}_]"
+
+
 def _word_pattern(term: str) -> str:
-    # Word characters are Unicode letters, digits and underscore.
     escaped = "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in term)
-    return r"(?U)(?<![\w])" + escaped + r"(?![\w])"
+    return f"(?<!{WORD_CHAR})" + escaped + f"(?!{WORD_CHAR})"
 
 
 def whole_word_terms(text: Column, terms: Sequence[str]) -> Column:

@@ -249,9 +249,10 @@ def baseline_risk_score() -> Column:
 
     Computed on exact decimals and rounded half-up; null when any input is null.
     """
-    amount = F.col("amount").cast("decimal(38,6)")
+    # amount / 50000 as an exact decimal product (a decimal division would round first).
+    amount_share = F.col("amount").cast("decimal(20,6)") * F.lit("0.00002").cast("decimal(7,5)")
     score = (F.lit(0.08).cast("decimal(10,2)")
-             + F.least(amount / F.lit(50000), F.lit(0.30).cast("decimal(10,2)"))
+             + F.least(amount_share, F.lit(0.30).cast("decimal(10,2)"))
              + F.when(F.col("is_international"), F.lit(0.20)).otherwise(F.lit(0.0)).cast("decimal(10,2)")
              + F.when(F.col("is_high_risk_merchant"), F.lit(0.25)).otherwise(F.lit(0.0)).cast("decimal(10,2)")
              + F.when(F.col("is_velocity_burst"), F.lit(0.30)).otherwise(F.lit(0.0)).cast("decimal(10,2)"))

@@ -11,6 +11,8 @@ from sparkmarts.sinks.files import replace_if_nonempty, write_csv, write_json_sn
 from sparkmarts.sources.tables import read_table
 
 RESPONSES = "job_responses"
+# Snapshot timestamps keep microseconds (the JSON default would cut them to milliseconds).
+SNAPSHOT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 RAW_SNAPSHOT_SCHEMA = ("response_id long, position int, snapshot_id long, search_keyword string, job_title string, "
                        "company string, location string, description string, salary_min double, "
                        "salary_max double, redirect_url string, scraped_at timestamp")
@@ -93,8 +95,9 @@ def run_postings_etl(spark: SparkSession, responses: DataFrame, landing_root: st
         snapshot = latest_snapshot_id(responses)
         responses = responses.filter(F.col("snapshot_id") == F.lit(snapshot))
     raw = po.relevant(po.flatten_results(responses))
-    raw.write.mode("overwrite").partitionBy("snapshot_id").json(landing_root)
-    landed = spark.read.schema(RAW_SNAPSHOT_SCHEMA).json(landing_root)
+    (raw.write.mode("overwrite").partitionBy("snapshot_id").option("timestampFormat", SNAPSHOT_TIME_FORMAT)
+     .json(landing_root))
+    landed = spark.read.schema(RAW_SNAPSHOT_SCHEMA).option("timestampFormat", SNAPSHOT_TIME_FORMAT).json(landing_root)
     if latest_only:
         landed = landed.filter(F.col("snapshot_id") == F.lit(snapshot))
     postings = po.tagged_postings(landed)
