@@ -81,7 +81,19 @@ def parse_payment_messages(messages: DataFrame, payload_col: str = "payload") ->
             mistyped = F.col("_odd") & F.col("json_str").rlike(_non_string_value([f.name]))
             value = F.when(~mistyped, value)
         fields.append(F.when(F.col("_obj"), value).alias(f.name))
-    return staged.select("message_id", *fields, "json_str", "kafka_timestamp", (~F.col("_obj")).alias("corrupt"))
+    parsed = staged.select("message_id", *fields, "json_str", "kafka_timestamp", (~F.col("_obj")).alias("corrupt"))
+    return materialized(parsed)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-element ``inline``.
+
+    Filters on parsed fields would otherwise be pushed below the parsing
+    projection with the JSON and regex expressions copied into them, so each
+    payload would be parsed again for every predicate. A generator is not
+    crossed by such predicates, so every expression is evaluated once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:
