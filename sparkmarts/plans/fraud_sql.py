@@ -199,3 +199,14 @@ SELECT transaction_id, message_id, customer_id, event_time_ts, amount, kafka_tim
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_timestamp, message_id) AS rn FROM events)
 WHERE rn = 1"""
 
+
+VELOCITY_CHECK_STREAM_SQL = PARSED_MESSAGES_SQL + """
+, points AS (SELECT customer_id, transaction_id, event_time_ts, kafka_timestamp, message_id FROM events)
+SELECT e.message_id, e.customer_id, e.event_time_ts,
+       count(DISTINCT p.transaction_id) AS velocity_count,
+       count(DISTINCT p.transaction_id) >= 3 AS velocity_flag
+FROM events e JOIN points p
+  ON p.customer_id = e.customer_id
+ AND p.event_time_ts BETWEEN e.event_time_ts - INTERVAL 300 SECOND AND e.event_time_ts
+ AND (p.kafka_timestamp < e.kafka_timestamp OR (p.kafka_timestamp = e.kafka_timestamp AND p.message_id <= e.message_id))
+GROUP BY e.message_id, e.customer_id, e.event_time_ts"""

@@ -19,6 +19,7 @@ ORACLE_SQL: dict[str, str] = {
     "risk_signals": f.RISK_SIGNALS_SQL,
     "baseline_risk_score": f.BASELINE_RISK_SCORE_SQL,
     "velocity_check": f.VELOCITY_CHECK_SQL,
+    "velocity_check_stream": f.VELOCITY_CHECK_STREAM_SQL,
     "feed_counters": f.FEED_COUNTERS_SQL,
     "feed_counters_stream": f.FEED_COUNTERS_SQL,
     "fraud_rule_quality": f.FRAUD_RULE_QUALITY_SQL,

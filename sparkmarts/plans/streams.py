@@ -16,6 +16,7 @@ from sparkmarts.session import new_work_dir
 from sparkmarts.sources.messages import EVENT_FIELDS
 from sparkmarts.sources.tables import read_table, read_table_stream
 from sparkmarts.streaming import payments as ps
+from sparkmarts.streaming.velocity import start_velocity_stream
 
 CATCH_UP = {"availableNow": True}
 SILVER_COLUMNS = (["message_id", *EVENT_FIELDS, "kafka_timestamp", "event_time_ts", "bronze_date",
@@ -111,3 +112,12 @@ def feed_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ps.close_open_buckets(spark, read_table(spark, tables_dir, "payment_messages"), out)
     counters = spark.read.parquet(out)
     return counters.select("bucket_start", *ps.COUNTER_COLUMNS, *[f"cum_{c}" for c in ps.COUNTER_COLUMNS])
+
+
+def velocity_check_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Burst flags computed as messages arrive, counting only earlier arrivals."""
+    root = new_work_dir(spark, "velocity-stream")
+    _run(start_velocity_stream(_messages_stream(spark, tables_dir), f"{root}/velocity", f"{root}/history",
+                               f"{root}/_chk", CATCH_UP))
+    return spark.read.parquet(f"{root}/velocity").select(
+        "message_id", "customer_id", "event_time_ts", "velocity_count", "velocity_flag")

@@ -104,3 +104,18 @@ def test_approximate_median_is_a_value_near_the_middle(spark, sf001):
     f = filled[0].Age
     lo, hi = ages[int(0.495 * (len(ages) - 1))], ages[int(0.505 * (len(ages) - 1)) + 1]
     assert f in ages and lo <= f <= hi
+
+
+def test_velocity_stream_over_batches_matches_brute_force(spark, odd, tmp_path):
+    from sparkmarts.plans.fraud_sql import VELOCITY_CHECK_STREAM_SQL
+    from sparkmarts.streaming.velocity import start_velocity_stream
+    from tests.compare import diff, duckdb_rows
+    root = str(tmp_path)
+    _split_messages(spark, odd, f"{root}/landing", 3)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
+    q = start_velocity_stream(stream, f"{root}/out", f"{root}/history", f"{root}/chk", {"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.parquet(f"{root}/out").select(
+        "message_id", "customer_id", "event_time_ts", "velocity_count", "velocity_flag").collect()
+    _, expected = duckdb_rows(odd, VELOCITY_CHECK_STREAM_SQL)
+    assert not diff([tuple(r) for r in got], expected)
