@@ -278,16 +278,17 @@ def velocity_counts(events: DataFrame, key: str = "customer_id", ts: str = "even
     bucket_us = bucket_seconds * MICROS_PER_SECOND
     micros = F.unix_micros(F.col(ts))
     with_bucket = events.withColumn("_us", micros).withColumn("_bucket", F.floor(F.col("_us") / bucket_us))
-    # Weight 1 for the first row of each (key, id, instant), 0 for its repeats.
-    first = Window.partitionBy(key, "_bucket", distinct_col, "_us").orderBy(F.col("_us"))
-    weighted = with_bucket.withColumn(
-        "_weight", F.when(F.row_number().over(first) == 1, 1).otherwise(0))
     in_halo = F.col("_us") >= (F.col("_bucket") + 1) * bucket_us - window_us
-    copies = weighted.withColumn(
+    copies = with_bucket.withColumn(
         "_copy", F.explode(F.when(in_halo, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
-    placed = copies.withColumn("_bucket", F.col("_bucket") + F.col("_copy").cast("long"))
+    # One shuffle on (key, bucket) serves both windows below.
+    placed = (copies.withColumn("_bucket", F.col("_bucket") + F.col("_copy").cast("long"))
+              .repartition(key, "_bucket"))
+    # Weight 1 for the first row of each (key, id, instant) in a bucket, 0 for its repeats.
+    first = Window.partitionBy(key, "_bucket", distinct_col, "_us").orderBy(F.col("_copy"))
+    weighted = placed.withColumn("_weight", F.when(F.row_number().over(first) == 1, 1).otherwise(0))
     trailing = Window.partitionBy(key, "_bucket").orderBy("_us").rangeBetween(-window_us, 0)
-    counted = placed.withColumn("velocity_count", F.sum("_weight").over(trailing).cast("long"))
+    counted = weighted.withColumn("velocity_count", F.sum("_weight").over(trailing).cast("long"))
     return (counted.filter(~F.col("_copy"))
             .withColumn("velocity_flag", F.col("velocity_count") >= threshold)
             .drop("_us", "_bucket", "_weight", "_copy"))
