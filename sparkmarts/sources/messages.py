@@ -137,3 +137,25 @@ def bad_message_reasons(messages: DataFrame) -> DataFrame:
               .when(F.col("event_time_ts").isNull(), "bad_event_time"))
     return (parsed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("message_id", "kafka_timestamp", "json_str", "reason"))
+
+
+def read_message_topic(spark, servers: str, topic: str, starting_offsets: str = "latest",
+                       options: dict[str, str] | None = None) -> DataFrame:
+    """Subscribe to a message topic as a stream with the landed-message columns.
+
+    Needs the Kafka connector on the classpath. Lost offsets are tolerated
+    (``failOnDataLoss=false``); ``kafka.*`` options pass through. The result has
+    ``message_id`` (partition and offset packed into one long), ``topic_partition``,
+    ``partition_offset``, ``kafka_timestamp`` and ``payload``, so it feeds the
+    same parsing as landed tables.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", "false"))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    return raw.select(
+        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("message_id"),
+        F.col("partition").alias("topic_partition"), F.col("offset").alias("partition_offset"),
+        F.col("timestamp").alias("kafka_timestamp"), F.col("value").cast("string").alias("payload"))
