@@ -1,4 +1,4 @@
-"""Publishing rows as keyed messages, and relational and document-store writers."""
+"""Publishing rows as keyed messages, and replacing relational tables."""
 
 from __future__ import annotations
 
@@ -26,8 +26,3 @@ def replace_relational_table(df: DataFrame, url: str, table: str, properties: di
     """Drop and recreate a relational table from ``df`` (JDBC overwrite)."""
     df.write.jdbc(url, table, mode="overwrite", properties=properties or {})
 
-
-def read_document_collection(spark, path: str, fmt: str = "json", id_column: str = "_id") -> DataFrame:
-    """A whole document collection as a table, without its storage id column."""
-    df = spark.read.format(fmt).load(path)
-    return df.drop(id_column) if id_column in df.columns else df

@@ -51,3 +51,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A file holding one JSON array of objects (not splittable: one task per file)."""
     return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+def read_document_collection(spark: SparkSession, path: str, fmt: str = "json", id_column: str = "_id") -> DataFrame:
+    """A whole document collection as a table, without its storage id column."""
+    df = spark.read.format(fmt).load(path)
+    return df.drop(id_column) if id_column in df.columns else df
