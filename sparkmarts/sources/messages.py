@@ -53,6 +53,11 @@ MESSAGE_SCHEMA = T.StructType([
 STRING_FIELDS = [f.name for f in PAYMENT_EVENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 
+# The text ``from_json`` gives a text field whose JSON value was a number,
+# boolean, array or object.
+_COERCED_TEXT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
+
+
 def _non_string_value(fields: list[str]) -> str:
     # A member among ``fields`` whose value starts like a number, boolean, array or object.
     return r'"(?:' + "|".join(fields) + r')"\s*:\s*[-0-9tf\[{]'
@@ -65,15 +70,21 @@ def parse_payment_messages(messages: DataFrame, payload_col: str = "payload") ->
     plain text, empty or null); such rows carry 20 nulls. Fields are read by
     name with ``from_json``, which nulls a number sent as text or a flag sent
     as ``"yes"``. A text field sent as a number or boolean would be coerced to
-    text by ``from_json``, so one regex flags such payloads and only those rows
-    have the offending fields nulled.
+    text by ``from_json``; rows whose text values look like such literals have
+    their payload checked, and only the offending fields are nulled.
     """
     payload = F.col(payload_col)
     staged = messages.select(
         "message_id", "kafka_timestamp", payload.alias("json_str"),
         F.from_json(payload, PAYMENT_EVENT_SCHEMA).alias("_j"),
-        F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False)).alias("_obj"),
-        F.coalesce(payload.rlike(_non_string_value(STRING_FIELDS)), F.lit(False)).alias("_odd"))
+        F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False)).alias("_obj"))
+    # Only rows with a text value shaped like a coerced literal have their payload scanned.
+    looks_coerced = F.lit(False)
+    for name in STRING_FIELDS:
+        looks_coerced = looks_coerced | F.coalesce(F.col(f"_j.{name}").rlike(_COERCED_TEXT), F.lit(False))
+    staged = staged.withColumn(
+        "_odd", F.when(looks_coerced, F.coalesce(F.col("json_str").rlike(_non_string_value(STRING_FIELDS)),
+                                                 F.lit(False))).otherwise(F.lit(False)))
     fields = []
     for f in PAYMENT_EVENT_SCHEMA.fields:
         value = F.col(f"_j.{f.name}")

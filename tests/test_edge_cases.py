@@ -65,6 +65,7 @@ def _messages(spark, payloads):
 
 
 def test_parsing_keeps_broken_rows_and_types_strictly(spark):
+    # Payloads made up for the test, including deliberately truncated and non-JSON ones.
     msgs = _messages(spark, [
         '{"transaction_id": "t", "customer_id": "C", "event_time": "2026-05-01T23:30:00-02:00", "amount": "12.5"}',
         '{"transaction_id": "t", "amou', "plain text", "", None,
@@ -90,6 +91,7 @@ def test_baseline_risk_score(spark):
 
 
 def test_velocity_window_counts_distinct_and_spans_buckets(spark):
+    # Payment rows made up for the test.
     base = dt.datetime(2026, 3, 1, 0, 58, 0)
     rows = [(1, "C", "a", base), (2, "C", "a", base),  # a re-delivery counts once
             (3, "C", "b", base + dt.timedelta(seconds=150)),
