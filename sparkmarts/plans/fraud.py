@@ -120,9 +120,12 @@ def to_keyed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily digest of alerts, written to an outbox table for delivery and returned."""
-    digest = fr.alert_digest(alerts(spark, tables_dir), ["bronze_date"])
-    path = new_work_dir(spark, "alert-outbox")
-    overwrite_table(digest, path)
+    rows = alerts(spark, tables_dir).persist()  # read by both the count and the top-k branch
+    try:
+        path = new_work_dir(spark, "alert-outbox")
+        overwrite_table(fr.alert_digest(rows, ["bronze_date"]), path)
+    finally:
+        rows.unpersist()
     return spark.read.parquet(path)
 
 
