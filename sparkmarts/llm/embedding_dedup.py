@@ -43,7 +43,8 @@ class ShardSearch:
         sample = self.vectors[np.random.default_rng(2).permutation(len(vectors))[:AUDITED]]
         true = sample @ self.vectors.T
         # The nearest other vector counts too, so that a shard without links is audited as well.
-        floor = np.minimum(threshold, np.partition(true, -2, axis=1)[:, -2] if len(vectors) > 1 else threshold) - 1e-6
+        nearest = np.partition(true, -2, axis=1)[:, -2] if len(vectors) > 1 else np.ones(1)
+        floor = np.minimum(threshold, nearest) - 1e-6
         wanted = (true >= floor[:, None]).sum()
         while self.beam < len(vectors) and sum((near >= floor[rows, None]).sum() for rows, _, near in self.found(sample)) < recall * wanted:
             self.beam *= 2
