@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly an hour 0-23 (one or two digits), a colon and a minute 0-59 (one or two digits).
-CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])$"
+CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
 
 
 def clock_minutes(text: Column) -> Column:

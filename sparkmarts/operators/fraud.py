@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sparkmarts.functions.rounding import INPUT_SCALE, exact_units, half_up_ratio, round_half_up
 from sparkmarts.functions.times import MICROS_PER_SECOND, utc_hour_start
-from sparkmarts.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast
 
 # Rule thresholds of the fraud engine.
 HIGH_AMOUNT = 8000.0
@@ -47,21 +46,18 @@ SEVERITY_ORDER = ["CRITICAL", "HIGH", "MEDIUM"]
 
 
 def enrich_with_profiles(events: DataFrame, profiles: DataFrame,
-                         broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
                          extra_columns: Sequence[str] = ()) -> DataFrame:
     """Left-join the five profile fields by exact ``customer_id``; every event is kept.
 
     Missing profiles and null fields take ``PROFILE_DEFAULTS``; ``has_profile``
-    tells whether a profile row exists. Profile keys must be unique. The
-    profile side is broadcast when its size is checked to be small; otherwise
-    a shuffle join runs, with skewed customers split by adaptive execution.
+    tells whether a profile row exists. Profile keys must be unique. Spark
+    picks the join by the measured size and splits skewed customers.
     """
     dim = profiles.select(
         F.col("customer_id").alias("_profile_customer_id"),
         *[F.col(c).cast(PROFILE_TYPES[c]).alias(c) for c in PROFILE_DEFAULTS],
         *extra_columns,
         F.lit(True).alias("has_profile"))
-    dim = bounded_broadcast(dim, broadcast_max_rows)
     joined = events.join(dim, events["customer_id"] == dim["_profile_customer_id"], "left")
     filled = [F.coalesce(F.col(c), F.lit(v).cast(PROFILE_TYPES[c])).alias(c)
               for c, v in PROFILE_DEFAULTS.items()]
@@ -151,7 +147,8 @@ def severity_rank() -> Column:
             .when(F.col("severity") == "HIGH", 1).otherwise(2))
 
 
-def alert_digest(alerts: DataFrame, group_cols: Sequence[str], top_n: int = 5) -> DataFrame:
+def alert_digest(alerts: DataFrame, group_cols: Sequence[str], top_n: int = 5,
+                 header: Column | None = None, bullet: str = "") -> DataFrame:
     """One message per group of alerts: true count and the ``top_n`` most severe.
 
     Order: severity, amount descending (nulls last), alert key. The top rows
@@ -168,11 +165,12 @@ def alert_digest(alerts: DataFrame, group_cols: Sequence[str], top_n: int = 5) -
                F.col("_rank"), "alert_key", "customer_id", "amount",
                "customer_risk_score", "alert_reason", "severity"))).alias("_top")))
     counts = alerts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("alert_count"))
-    header = F.concat(F.lit("Fraud alert digest "),
-                      F.concat_ws(" ", *[F.col(c).cast("string") for c in group_cols]),
-                      F.lit(": "), F.col("alert_count").cast("string"), F.lit(" alerts"))
+    if header is None:
+        header = F.concat(F.lit("Fraud alert digest "),
+                          F.concat_ws(" ", *[F.col(c).cast("string") for c in group_cols]),
+                          F.lit(": "), F.col("alert_count").cast("string"), F.lit(" alerts"))
     lines = F.transform(F.col("_top"), lambda a: F.concat_ws(
-        " | ", a["customer_id"], F.coalesce(a["amount"].cast("string"), F.lit("null")),
+        " | ", F.concat(F.lit(bullet), a["customer_id"]), F.coalesce(a["amount"].cast("string"), F.lit("null")),
         a["customer_risk_score"].cast("string"), a["alert_reason"], a["severity"]))
     return (counts.join(top, group_cols, "left")
             .select(*group_cols, "alert_count",
@@ -232,11 +230,9 @@ def customer_fraud_mart(silver: DataFrame) -> DataFrame:
         "max_customer_risk_score")
 
 
-def derived_risk_signals(events: DataFrame, profiles: DataFrame,
-                         broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def derived_risk_signals(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """International (country differs from the profile's home country) and high-risk-merchant signals."""
-    dim = bounded_broadcast(profiles.select(F.col("customer_id").alias("_profile_customer_id"),
-                                            "home_country"), broadcast_max_rows)
+    dim = profiles.select(F.col("customer_id").alias("_profile_customer_id"), "home_country")
     joined = events.join(dim, events["customer_id"] == dim["_profile_customer_id"], "left")
     return joined.withColumns({
         "derived_international": _flag(F.col("country") != F.col("home_country")),
@@ -249,8 +245,8 @@ def baseline_risk_score() -> Column:
 
     Computed on exact decimals and rounded half-up; null when any input is null.
     """
-    # amount / 50000 as an exact decimal product (a decimal division would round first).
-    amount_share = F.col("amount").cast("decimal(20,6)") * F.lit("0.00002").cast("decimal(7,5)")
+    # amount / 50000 as an exact decimal product (a decimal division would round first); from 15000 on the share is capped.
+    amount_share = F.least(F.col("amount"), F.lit(15_000.0)).cast("decimal(20,6)") * F.lit("0.00002").cast("decimal(7,5)")
     score = (F.lit(0.08).cast("decimal(10,2)")
              + F.least(amount_share, F.lit(0.30).cast("decimal(10,2)"))
              + F.when(F.col("is_international"), F.lit(0.20)).otherwise(F.lit(0.0)).cast("decimal(10,2)")
@@ -264,34 +260,37 @@ def baseline_risk_score() -> Column:
 
 def velocity_counts(events: DataFrame, key: str = "customer_id", ts: str = "event_time_ts",
                     distinct_col: str = "transaction_id", window_seconds: int = 300,
-                    threshold: int = 3, bucket_seconds: int = 3600) -> DataFrame:
+                    threshold: int = 3, bucket_seconds: int = 600) -> DataFrame:
     """Trailing-window burst count per event: distinct ids of the same key in [ts - t, ts].
 
+    Each id adds 1 at its time and takes it back when its window ends or the id
+    comes again, whichever is first; the running sum is the distinct count.
+
     Skew-safe: rows are partitioned by (key, time bucket) instead of by key,
     and each bucket also receives a copy of the last ``window_seconds`` of the
     previous bucket, so one hot customer spreads over many tasks while every
-    window stays complete. Repeated (key, id, instant) rows count once.
+    window stays complete.
     """
     if window_seconds > bucket_seconds:
         raise ValueError("bucket_seconds must be at least window_seconds")
     window_us = window_seconds * MICROS_PER_SECOND
     bucket_us = bucket_seconds * MICROS_PER_SECOND
-    micros = F.unix_micros(F.col(ts))
-    with_bucket = events.withColumn("_us", micros).withColumn("_bucket", F.floor(F.col("_us") / bucket_us))
+    with_bucket = events.withColumn("_us", F.unix_micros(F.col(ts))).withColumn("_bucket", F.floor(F.col("_us") / bucket_us))
     in_halo = F.col("_us") >= (F.col("_bucket") + 1) * bucket_us - window_us
     copies = with_bucket.withColumn(
         "_copy", F.explode(F.when(in_halo, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
     # One shuffle on (key, bucket) serves both windows below.
     placed = (copies.withColumn("_bucket", F.col("_bucket") + F.col("_copy").cast("long"))
               .repartition(key, "_bucket"))
-    # Weight 1 for the first row of each (key, id, instant) in a bucket, 0 for its repeats.
-    first = Window.partitionBy(key, "_bucket", distinct_col, "_us").orderBy(F.col("_copy"))
-    weighted = placed.withColumn("_weight", F.when(F.row_number().over(first) == 1, 1).otherwise(0))
-    trailing = Window.partitionBy(key, "_bucket").orderBy("_us").rangeBetween(-window_us, 0)
-    counted = weighted.withColumn("velocity_count", F.sum("_weight").over(trailing).cast("long"))
-    return (counted.filter(~F.col("_copy"))
+    again = F.lead("_us").over(Window.partitionBy(key, "_bucket", distinct_col).orderBy("_us"))
+    until = F.least(F.coalesce(again, F.col("_us") + window_us + 1), F.col("_us") + window_us + 1)
+    steps = placed.withColumn("_until", until).withColumn("_step", F.explode(F.array(
+        F.struct(F.col("_us").alias("at"), F.lit(1).alias("change")), F.struct(F.col("_until").alias("at"), F.lit(-1).alias("change")))))
+    so_far = Window.partitionBy(key, "_bucket").orderBy("_step.at").rangeBetween(Window.unboundedPreceding, 0)
+    counted = steps.withColumn("velocity_count", F.sum("_step.change").over(so_far).cast("long"))
+    return (counted.filter(~F.col("_copy") & (F.col("_step.change") == 1))
             .withColumn("velocity_flag", F.col("velocity_count") >= threshold)
-            .drop("_us", "_bucket", "_weight", "_copy"))
+            .drop("_us", "_bucket", "_until", "_step", "_copy"))
 
 
 def feed_counters(parsed: DataFrame, bucket_col: str = "kafka_timestamp") -> DataFrame:

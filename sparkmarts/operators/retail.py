@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.times import iso_week_monday
-from sparkmarts.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "city", "registration_date"]
 SALES_COLUMNS = ["transaction_id", "customer_id", "product_id", "store_id", "quantity", "transaction_date",
@@ -45,18 +44,15 @@ def line_total(df: DataFrame) -> DataFrame:
     return df.withColumn("total_amount", F.col("quantity").cast("double") * F.col("price"))
 
 
-def star_join(transactions: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame,
-              broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def star_join(transactions: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Inner equi-joins of transactions to deduplicated customers, products and stores.
 
-    Null or unknown keys drop. Catalog dimensions are broadcast after a size
-    check; the customer dimension grows with the data and is broadcast only
-    when it passes the same check.
+    Null or unknown keys drop. Spark picks each join by the measured size of the dimension.
     """
     facts = conform_transactions(transactions)
-    cust = bounded_broadcast(dedup_customers(customers), broadcast_max_rows)
-    prod = bounded_broadcast(conform_products(products), broadcast_max_rows)
-    store = bounded_broadcast(conform_stores(stores), broadcast_max_rows)
+    cust = dedup_customers(customers)
+    prod = conform_products(products)
+    store = conform_stores(stores)
     joined = facts.join(cust, "customer_id").join(prod, "product_id").join(store, "store_id")
     return line_total(joined).select(*SALES_COLUMNS)
 

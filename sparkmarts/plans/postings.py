@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmarts.operators import postings as po
 from sparkmarts.session import new_work_dir
 from sparkmarts.sinks.files import replace_if_nonempty, write_csv, write_json_snapshot
-from sparkmarts.sources.tables import read_table
+from sparkmarts.sources.tables import read_if_exists, read_table
 
 RESPONSES = "job_responses"
 # Snapshot timestamps keep microseconds (the JSON default would cut them to milliseconds).
@@ -88,14 +88,14 @@ def run_postings_etl(spark: SparkSession, responses: DataFrame, landing_root: st
     """Extract relevant raw postings to JSON snapshots, read back, clean, dedup, tag, replace.
 
     With ``latest_only`` only the latest snapshot is written and read back;
-    otherwise every snapshot is rebuilt. The collection is replaced only when
+    otherwise every snapshot is rebuilt. A snapshot replaces only its own folder. The collection is replaced only when
     the result is non-empty.
     """
     if latest_only:
         snapshot = latest_snapshot_id(responses)
         responses = responses.filter(F.col("snapshot_id") == F.lit(snapshot))
     raw = po.relevant(po.flatten_results(responses))
-    (raw.write.mode("overwrite").partitionBy("snapshot_id").option("timestampFormat", SNAPSHOT_TIME_FORMAT)
+    (raw.write.mode("overwrite").partitionBy("snapshot_id").option("partitionOverwriteMode", "dynamic").option("timestampFormat", SNAPSHOT_TIME_FORMAT)
      .json(landing_root))
     landed = spark.read.schema(RAW_SNAPSHOT_SCHEMA).option("timestampFormat", SNAPSHOT_TIME_FORMAT).json(landing_root)
     if latest_only:
@@ -109,11 +109,10 @@ def _stored_postings(spark: SparkSession, tables_dir: str, latest_only: bool) ->
     root = new_work_dir(spark, "postings")
     collection = f"{root}/collection"
     run_postings_etl(spark, _responses(spark, tables_dir), f"{root}/landing", collection, latest_only)
-    try:
-        return spark.read.parquet(collection).select(*po.FINAL_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], po.tagged_postings(
-            spark.createDataFrame([], RAW_SNAPSHOT_SCHEMA)).schema)
+    stored = read_if_exists(spark, collection)
+    if stored is None:
+        return po.tagged_postings(spark.createDataFrame([], RAW_SNAPSHOT_SCHEMA)).select(*po.FINAL_COLUMNS)
+    return stored.select(*po.FINAL_COLUMNS)
 
 
 def job_postings_etl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line totals of transactions whose product exists."""
     facts = rt.conform_transactions(_t(spark, tables_dir, "retail_transactions"))
-    prod = rt.bounded_broadcast(rt.conform_products(_t(spark, tables_dir, "retail_products")))
+    prod = rt.conform_products(_t(spark, tables_dir, "retail_products"))
     return rt.line_total(facts.join(prod, "product_id")).select("transaction_id", "quantity", "price", "total_amount")
 
 

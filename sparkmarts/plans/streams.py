@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.session import new_work_dir
 from sparkmarts.sources.messages import EVENT_FIELDS
-from sparkmarts.sources.tables import read_table, read_table_stream
+from sparkmarts.sources.tables import read_if_exists, read_table, read_table_stream
 from sparkmarts.streaming import payments as ps
 from sparkmarts.streaming.velocity import start_velocity_stream
 
@@ -73,12 +73,25 @@ def fraud_alert_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = spark.readStream.schema(silver_schema).parquet(silver_path)
     _run(ps.start_alert_routing(silver, ps.publish_to_files(f"{root}/topic"), f"{root}/audit", f"{root}/outbox",
                                 f"{root}/_chk/alerts", CATCH_UP))
-    audit = ps.read_if_exists(spark, f"{root}/audit")
+    audit = read_if_exists(spark, f"{root}/audit")
     if audit is None:
         return spark.createDataFrame([], fraud_alert_schema(spark, silver_schema))
     return audit.select(*ps.ALERT_COLUMNS)
 
 
+def alert_digest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One digest per micro-batch of the alert stream that had alerts, from the outbox table."""
+    root = new_work_dir(spark, "digest-stream")
+    silver_path = run_silver(spark, tables_dir, root, run_bronze(spark, tables_dir, root))
+    silver = spark.readStream.schema(spark.read.parquet(silver_path).schema).parquet(silver_path)
+    _run(ps.start_alert_routing(silver, ps.publish_to_files(f"{root}/topic"), f"{root}/audit", f"{root}/outbox",
+                                f"{root}/_chk/alerts", CATCH_UP))
+    columns = "batch_id long, alert_count long, top_keys array<string>, digest string"
+    outbox = read_if_exists(spark, f"{root}/outbox")
+    return spark.createDataFrame([], columns) if outbox is None else outbox.select(
+        F.col("batch_id").cast("long").alias("batch_id"), "alert_count", "top_keys", "digest")
+
+
 def fraud_alert_schema(spark: SparkSession, silver_schema) -> str:
     return ("message_id long, alert_key string, alert_id string, transaction_id string, customer_id string, "
             "bronze_date date, amount double, customer_risk_score double, previous_fraud_count int, "
@@ -105,13 +118,11 @@ def payment_replay_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly feed counters emitted by the stream as buckets close; open buckets close at end of input."""
+    """Hourly feed counters kept by the stream; the input's last hours are counted as far as it goes."""
     root = new_work_dir(spark, "feed-counters")
     out = f"{root}/counters"
     _run(ps.start_feed_counters(_messages_stream(spark, tables_dir), out, f"{root}/_chk", CATCH_UP))
-    ps.close_open_buckets(spark, read_table(spark, tables_dir, "payment_messages"), out)
-    counters = spark.read.parquet(out)
-    return counters.select("bucket_start", *ps.COUNTER_COLUMNS, *[f"cum_{c}" for c in ps.COUNTER_COLUMNS])
+    return ps.read_feed_counters(spark, out).select("bucket_start", *ps.COUNTER_COLUMNS, *[f"cum_{c}" for c in ps.COUNTER_COLUMNS])
 
 
 def velocity_check_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -33,3 +33,17 @@ def save_named_table(df: DataFrame, name: str, path: str | None = None, fmt: str
 def write_batch_idempotent(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write a micro-batch to ``path/batch_id=<n>``; a replay of the batch replaces it."""
     df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def batch_folder(spark: SparkSession, path: str, batch_id: int) -> str:
+    """Folder of the running stream's micro-batch under ``path``; each stream, known by its checkpoint, has its own."""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    return f"{path.rstrip('/')}/stream={stream}/batch_id={batch_id}"
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write a micro-batch unless an earlier attempt has committed it, so that its files never change."""
+    folder = batch_folder(df.sparkSession, path, batch_id)
+    done = df.sparkSession._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if not done.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).exists(done):
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)

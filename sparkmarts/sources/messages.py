@@ -50,17 +50,15 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
-STRING_FIELDS = [f.name for f in PAYMENT_EVENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-
-
 # The text ``from_json`` gives a text field whose JSON value was a number,
 # boolean, array or object.
-_COERCED_TEXT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
+_COERCED_TEXT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)\z"
 
 
-def _non_string_value(fields: list[str]) -> str:
-    # A member among ``fields`` whose value starts like a number, boolean, array or object.
-    return r'"(?:' + "|".join(fields) + r')"\s*:\s*[-0-9tf\[{]'
+def is_json_object(payload: Column) -> Column:
+    """Whether a text is exactly one JSON object; a second value or junk after it makes it false."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.coalesce(payload.rlike(r"^\s*\{") & alone, F.lit(False))
 
 
 def parse_payment_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -69,28 +67,22 @@ def parse_payment_messages(messages: DataFrame, payload_col: str = "payload") ->
     ``corrupt`` is true when the payload is not a JSON object (truncated,
     plain text, empty or null); such rows carry 20 nulls. Fields are read by
     name with ``from_json``, which nulls a number sent as text or a flag sent
-    as ``"yes"``. A text field sent as a number or boolean would be coerced to
-    text by ``from_json``; rows whose text values look like such literals have
-    their payload checked, and only the offending fields are nulled.
+    as ``"yes"``. Texts like ``"NaN"``, which it takes for numbers, are nulled too.
+    A text field sent as a number or boolean would be coerced to text; where
+    a value looks like such a literal, the field's own JSON type decides.
     """
     payload = F.col(payload_col)
     staged = messages.select(
         "message_id", "kafka_timestamp", payload.alias("json_str"),
-        F.from_json(payload, PAYMENT_EVENT_SCHEMA).alias("_j"),
-        F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False)).alias("_obj"))
-    # Only rows with a text value shaped like a coerced literal have their payload scanned.
-    looks_coerced = F.lit(False)
-    for name in STRING_FIELDS:
-        looks_coerced = looks_coerced | F.coalesce(F.col(f"_j.{name}").rlike(_COERCED_TEXT), F.lit(False))
-    staged = staged.withColumn(
-        "_odd", F.when(looks_coerced, F.coalesce(F.col("json_str").rlike(_non_string_value(STRING_FIELDS)),
-                                                 F.lit(False))).otherwise(F.lit(False)))
+        F.from_json(payload, PAYMENT_EVENT_SCHEMA).alias("_j"), is_json_object(payload).alias("_obj"))
     fields = []
     for f in PAYMENT_EVENT_SCHEMA.fields:
         value = F.col(f"_j.{f.name}")
         if isinstance(f.dataType, T.StringType):
-            mistyped = F.col("_odd") & F.col("json_str").rlike(_non_string_value([f.name]))
-            value = F.when(~mistyped, value)
+            kind = F.expr(f"schema_of_variant(try_variant_get(try_parse_json(json_str), '$.{f.name}', 'variant'))")
+            value = F.when(~value.rlike(_COERCED_TEXT), value).when(F.col("_obj") & kind.eqNullSafe("STRING"), value)
+        elif isinstance(f.dataType, T.DoubleType):
+            value = F.when(F.abs(value) < float("inf"), value)
         fields.append(F.when(F.col("_obj"), value).alias(f.name))
     parsed = staged.select("message_id", *fields, "json_str", "kafka_timestamp", (~F.col("_obj")).alias("corrupt"))
     return materialized(parsed)

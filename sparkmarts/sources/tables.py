@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -18,6 +19,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table at ``path``, or None when the path does not exist; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def table_schema(spark: SparkSession, tables_dir: str, name: str) -> T.StructType:
     """Declared schema of a landed table, for stream readers that need one up front."""
     return read_table(spark, tables_dir, name).schema

@@ -18,11 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from sparkmarts.functions.times import utc_hour_start
 from sparkmarts.operators import fraud as fr
 from sparkmarts.operators.postings import first_per_key
-from sparkmarts.sinks.tables import replace_partitions, write_batch_idempotent
+from sparkmarts.sinks.tables import batch_folder, replace_partitions, write_batch_idempotent, write_batch_once
+from sparkmarts.sources.tables import read_if_exists
 from sparkmarts.sources.messages import EVENT_FIELDS, parse_payment_messages, to_bronze, usable_condition, with_event_time
 
 Trigger = dict
@@ -32,14 +33,6 @@ def _start(writer, trigger: Trigger | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 # ---------------------------------------------------------------- bronze
 
 def start_bronze(messages: DataFrame, bronze_path: str, checkpoint: str,
@@ -72,12 +65,13 @@ def start_silver(bronze: DataFrame, load_profiles: Callable[[], DataFrame], silv
 
     ``load_profiles`` is called for every micro-batch, so profile updates are
     seen by the next batch. Silver is partitioned by batch and ``bronze_date``
-    so later date-bounded reads prune files.
+    so later date-bounded reads prune files. A replayed batch that is already
+    committed is left alone: new files would look like new rows to the streams
+    that read silver.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = silver_rows(batch, load_profiles())
-        (rows.write.mode("overwrite").partitionBy("bronze_date")
-         .parquet(f"{silver_path.rstrip('/')}/batch_id={batch_id}"))
+        write_batch_once(rows, silver_path, batch_id, ["bronze_date"])
 
     writer = bronze.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -116,7 +110,8 @@ def start_alert_routing(silver: DataFrame, publish: Callable[[DataFrame, int], N
                 return
             publish(fr.keyed_json(alerts, "alert_key", [c for c in ALERT_COLUMNS]), batch_id)
             write_batch_idempotent(alerts, audit_path, batch_id)
-            digest = fr.alert_digest(alerts.withColumn("batch_id", F.lit(batch_id)), ["batch_id"], digest_size)
+            digest = fr.alert_digest(alerts.withColumn("batch_id", F.lit(batch_id)), ["batch_id"], digest_size,
+                                     F.format_string("Fraud alerts batch %d: %d alert(s)", "batch_id", "alert_count"), "- ")
             write_batch_idempotent(digest.drop("batch_id"), outbox_path, batch_id)
         finally:
             alerts.unpersist()
@@ -139,14 +134,14 @@ def start_gold_merge(messages: DataFrame, load_profiles: Callable[[], DataFrame]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bronze = to_bronze(batch)
-        batch_dir = f"{silver_path.rstrip('/')}/batch_id={batch_id}"
-        silver_rows(bronze, load_profiles()).write.mode("overwrite").partitionBy("bronze_date").parquet(batch_dir)
-        # The touched dates: at most the days a batch spans.
-        dates = [r[0] for r in spark.read.parquet(batch_dir).select("bronze_date").distinct().collect()]
+        rows = silver_rows(bronze, load_profiles())
+        write_batch_once(rows, silver_path, batch_id, ["bronze_date"])
+        # The touched dates: at most the days a batch spans. A batch of bad messages has no files to infer a schema from.
+        written = spark.read.schema(rows.schema).parquet(batch_folder(spark, silver_path, batch_id))
+        dates = [r[0] for r in written.select("bronze_date").distinct().collect()]
         if not dates:
             return
-        so_far = (spark.read.parquet(silver_path)
-                  .filter(F.col("bronze_date").isin(dates) & (F.col("batch_id") <= batch_id)))
+        so_far = spark.read.parquet(silver_path).filter(F.col("bronze_date").isin(dates))
         replace_partitions(fr.customer_daily_summary(so_far), gold_path, ["business_date"])
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -187,63 +182,57 @@ def start_replay_dedup(messages: DataFrame, out_path: str, checkpoint: str,
 COUNTER_COLUMNS = ["messages", "events", "fraud_events", "errors"]
 
 
-def hourly_counter_stream(messages: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Streaming hourly counters of arrival time; a bucket is final once the watermark passes it."""
+def hourly_counters(messages: DataFrame) -> DataFrame:
+    """Counters per UTC hour of arrival of the given messages."""
     parsed = with_event_time(parse_payment_messages(messages)).withColumn("_usable", usable_condition())
-    return (parsed.withWatermark("kafka_timestamp", watermark)
-            .groupBy(F.window("kafka_timestamp", "1 hour"))
+    return (parsed.groupBy(utc_hour_start(F.col("kafka_timestamp")).alias("bucket_start"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("_usable")).alias("events"),
                  F.count_if(F.col("_usable") & (F.col("fraud_label") == 1)).alias("fraud_events"),
-                 F.count_if(F.col("corrupt")).alias("errors"))
-            .select(F.col("window.start").alias("bucket_start"), *COUNTER_COLUMNS))
-
-
-def append_with_running_totals(spark: SparkSession, buckets: DataFrame, out_path: str, batch_id: int) -> None:
-    """Append final buckets with ``cum_*`` continuing the totals already written."""
-    previous = read_if_exists(spark, out_path)
-    offsets = {c: 0 for c in COUNTER_COLUMNS}
-    if previous is not None:
-        row = (previous.filter(F.col("batch_id") < batch_id)
-               .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTER_COLUMNS]).first())
-        offsets = {c: row[c] for c in COUNTER_COLUMNS}
-    running = fr.running_totals(buckets)
-    shifted = running.withColumns({f"cum_{c}": F.col(f"cum_{c}") + F.lit(offsets[c]) for c in COUNTER_COLUMNS})
-    write_batch_idempotent(shifted, out_path, batch_id)
-
-
-def start_feed_counters(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger | None = None,
-                        watermark: str = "10 minutes") -> StreamingQuery:
-    """Final hourly buckets appended once each, with running totals carried across batches."""
+                 F.count_if(F.col("corrupt")).alias("errors")))
+
+
+def _sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("bucket_start").agg(*[F.sum(c).alias(c) for c in COUNTER_COLUMNS])
+
+
+def start_feed_counters(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Hourly counters of a stream that lose no message, however late it comes.
+
+    Each batch adds its counts to ``out_path/counts`` and its latest time per topic
+    partition to ``out_path/progress``. An hour that every partition has passed is
+    final and is appended to ``out_path/final`` once. A message that still comes for
+    it is appended there as a further row with the difference, so that sums over
+    ``final`` stay right and the correction can be seen.
+    """
     spark = messages.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            append_with_running_totals(spark, batch, out_path, batch_id)
+        write_batch_idempotent(hourly_counters(batch), f"{out_path}/counts", batch_id)
+        write_batch_idempotent(batch.groupBy("topic_partition").agg(F.max("kafka_timestamp").alias("latest")),
+                               f"{out_path}/progress", batch_id)
+        passed = (spark.read.parquet(f"{out_path}/progress").groupBy("topic_partition").agg(F.max("latest").alias("latest"))
+                  .agg(F.min("latest")).first()[0])
+        if passed is None:
+            return
+        known = _sums(spark.read.parquet(f"{out_path}/counts").filter(F.col("bucket_start") < utc_hour_start(F.lit(passed))))
+        final = read_if_exists(spark, f"{out_path}/final")
+        if final is not None:
+            before = final.filter(F.col("batch_id") < batch_id).select(
+                "bucket_start", *[(-F.col(c)).alias(c) for c in COUNTER_COLUMNS])
+            known = _sums(known.unionByName(before))
+        write_batch_idempotent(known.filter("messages > 0"), f"{out_path}/final", batch_id)
 
-    writer = (hourly_counter_stream(messages, watermark).writeStream.outputMode("append")
-              .foreachBatch(process).option("checkpointLocation", checkpoint))
+    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
-def close_open_buckets(spark: SparkSession, all_messages: DataFrame, out_path: str) -> None:
-    """At the end of a bounded input, append the buckets the watermark still holds open.
-
-    Only messages at or after the end of the last emitted bucket are read.
-    """
-    emitted = read_if_exists(spark, out_path)
-    last_batch, last_end = -1, None
-    if emitted is not None:
-        row = emitted.agg(F.max("batch_id").alias("b"), F.max("bucket_start").alias("s")).first()
-        last_batch, last_end = row["b"], row["s"]
-    tail = all_messages
-    if last_end is not None:
-        tail = tail.filter(F.col("kafka_timestamp") >= F.lit(last_end) + F.expr("INTERVAL 1 HOUR"))
-    parsed = with_event_time(parse_payment_messages(tail)).withColumn("_usable", usable_condition())
-    from sparkmarts.functions.times import utc_hour_start
-    buckets = parsed.groupBy(utc_hour_start(F.col("kafka_timestamp")).alias("bucket_start")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_usable")).alias("events"),
-        F.count_if(F.col("_usable") & (F.col("fraud_label") == 1)).alias("fraud_events"),
-        F.count_if(F.col("corrupt")).alias("errors"))
-    if not buckets.isEmpty():
-        append_with_running_totals(spark, buckets, out_path, last_batch + 1)
+def read_feed_counters(spark: SparkSession, out_path: str) -> DataFrame:
+    """All hours so far with running totals: final ones, and open ones as counted up to now (``is_final`` false)."""
+    counts = _sums(spark.read.parquet(f"{out_path}/counts"))
+    final = read_if_exists(spark, f"{out_path}/final")
+    if final is None:
+        return fr.running_totals(counts).withColumn("is_final", F.lit(False))
+    closed = final.select("bucket_start").distinct().withColumn("_final", F.lit(True))
+    return (fr.running_totals(counts).join(closed, "bucket_start", "left")
+            .withColumn("is_final", F.coalesce("_final", F.lit(False))).drop("_final"))

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmarts.sinks.tables import write_batch_idempotent
 from sparkmarts.sources.messages import parse_payment_messages, usable_condition, with_event_time
-from sparkmarts.streaming.payments import read_if_exists
+from sparkmarts.sources.tables import read_if_exists
 
 HISTORY_COLUMNS = ["message_id", "customer_id", "transaction_id", "_us", "_arrival_us"]
 SWEEP_SCHEMA = "message_id long, customer_id string, _us long, velocity_count long"
@@ -35,19 +35,20 @@ def _sweep(window_us: int):
     """Partition sweep over rows sorted by (customer, bucket, arrival); groups may span Arrow batches."""
     def run(batches):
         key = None
-        times: list[int] = []
-        seen: set = set()
+        times: list[tuple[int, str]] = []
+        last: dict = {}
         for pdf in batches:
             ids, customers, counts, stamps = [], [], [], []
             cols = [pdf[c].to_numpy() for c in ("customer_id", "_bucket", "message_id", "transaction_id", "_us", "_probe")]
             for customer, bucket, mid, txn, us, probe in zip(*cols):
                 if (customer, bucket) != key:
-                    key, times, seen = (customer, bucket), [], set()
-                if (txn, us) not in seen:
-                    seen.add((txn, us))
-                    bisect.insort(times, us)
+                    key, times, last = (customer, bucket), [], {}
+                if us not in last.setdefault(txn, []):
+                    last[txn].append(us)
+                    bisect.insort(times, (us, txn))
                 if probe:
-                    count = bisect.bisect_right(times, us) - bisect.bisect_left(times, us - window_us)
+                    low, high = bisect.bisect_left(times, (us - window_us,)), bisect.bisect_left(times, (us + 1,))
+                    count = len({known for _, known in times[low:high]})
                     ids.append(mid)
                     customers.append(customer)
                     counts.append(count)
@@ -60,7 +61,7 @@ def _sweep(window_us: int):
 
 
 def arrival_velocity(batch_events: DataFrame, history: DataFrame | None, window_seconds: int = 300,
-                     threshold: int = 3, bucket_seconds: int = 3600) -> DataFrame:
+                     threshold: int = 3, bucket_seconds: int = 600) -> DataFrame:
     """Velocity counts for the batch's events given everything that arrived before the batch."""
     window_us, bucket_us = window_seconds * 1_000_000, bucket_seconds * 1_000_000
     new = batch_events.select(*HISTORY_COLUMNS).withColumn("_is_new", F.lit(1))
@@ -94,7 +95,7 @@ def usable_for_velocity(messages: DataFrame) -> DataFrame:
 
 def start_velocity_stream(messages: DataFrame, out_path: str, history_path: str, checkpoint: str,
                           trigger: dict | None = None, window_seconds: int = 300, threshold: int = 3,
-                          bucket_seconds: int = 3600) -> StreamingQuery:
+                          bucket_seconds: int = 600) -> StreamingQuery:
     """Each usable event's arrival-ordered velocity count, emitted once and never revised."""
     spark: SparkSession = messages.sparkSession
 
