@@ -39,6 +39,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 RECORDS_PER_FILE = 4096
+#: Compressed bytes unpacked at a time; what follows a member is copied once per piece.
+PIECE = 8192
 SCAN = ("file string, offset long, length long, problem string, record_type string, record_id string, url string, "
         "refers_to string, payload_digest string, payload_length long, payload binary")
 
@@ -108,12 +110,14 @@ def parse(data: bytes, at: int) -> tuple[dict | None, int, str]:
 
 def unpack(data: bytes, at: int) -> tuple[bytes | None, int]:
     """The gzip member at ``at`` and where it ends; None if it is damaged."""
-    inflate = zlib.decompressobj(31)
+    inflate, view, content, place = zlib.decompressobj(31), memoryview(data), [], at
     try:
-        content = inflate.decompress(memoryview(data)[at:]) + inflate.flush()
+        while not inflate.eof and place < len(data):
+            content.append(inflate.decompress(view[place:place + PIECE]))
+            place = min(place + PIECE, len(data))
     except zlib.error:
         return None, at
-    return (content, len(data) - len(inflate.unused_data)) if inflate.eof else (None, at)
+    return (b"".join(content), place - len(inflate.unused_data)) if inflate.eof else (None, at)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
