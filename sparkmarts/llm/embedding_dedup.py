@@ -41,12 +41,9 @@ class ShardSearch:
         self.graph = ProximityGraph(self.vectors)
         self.beam = BEAM
         sample = self.vectors[np.random.default_rng(2).permutation(len(vectors))[:AUDITED]]
-        true = sample @ self.vectors.T
-        # The nearest other vector counts too, so that a shard without links is audited as well.
-        nearest = np.partition(true, -2, axis=1)[:, -2] if len(vectors) > 1 else np.ones(1)
-        floor = np.minimum(threshold, nearest) - 1e-6
-        wanted = (true >= floor[:, None]).sum()
-        while self.beam < len(vectors) and sum((near >= floor[rows, None]).sum() for rows, _, near in self.found(sample)) < recall * wanted:
+        # Each sampled vector has to find itself and all its links.
+        wanted = (sample @ self.vectors.T >= threshold).sum()
+        while self.beam < len(vectors) and sum((near >= threshold).sum() for _, _, near in self.found(sample)) < recall * wanted:
             self.beam *= 2
 
     def found(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
