@@ -1,8 +1,9 @@
 """Batch fraud jobs over the landed ``payment_messages`` and ``customer_profiles`` tables.
 
 Each job takes ``(spark, tables_dir)`` and returns its result DataFrame. Jobs
-that also publish a table write it under the session's checkpoint folder and
-return what they wrote.
+that also publish a table return what they wrote; the last argument names the
+table's home, where each run replaces it. Without one, a run gets a folder of its
+own under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators import fraud as fr
 from sparkmarts.session import new_work_dir
-from sparkmarts.sinks.tables import overwrite_table, save_named_table
+from sparkmarts.sinks.tables import save_named_table
+from sparkmarts.sinks.versions import replace_table
 from sparkmarts.sources.messages import (
     EVENT_FIELDS, bad_message_reasons, parse_payment_messages, to_bronze, usable_events, with_event_time,
 )
@@ -65,15 +67,13 @@ def bronze_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_bronze(messages(spark, tables_dir))
 
 
-def bronze_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_bad_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Quarantine: messages that cannot become events, with the first failing check.
 
     The rows are written to a quarantine table, which is returned.
     """
     bad = bad_message_reasons(messages(spark, tables_dir))
-    path = new_work_dir(spark, "quarantine")
-    overwrite_table(bad, path)
-    return spark.read.parquet(path)
+    return replace_table(bad, quarantine or new_work_dir(spark, "quarantine"))
 
 
 def lookup_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,12 +118,10 @@ def to_keyed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.to_json(F.struct(*ALERT_MESSAGE_COLUMNS)).alias("value"))
 
 
-def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_digest(spark: SparkSession, tables_dir: str, outbox: str | None = None) -> DataFrame:
     """Daily digest of alerts, written to an outbox table for delivery and returned."""
     digest = fr.alert_digest(alerts(spark, tables_dir), ["bronze_date"])
-    path = new_work_dir(spark, "alert-outbox")
-    overwrite_table(digest, path)
-    return spark.read.parquet(path)
+    return replace_table(digest, outbox or new_work_dir(spark, "alert-outbox"))
 
 
 def risk_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,20 +172,16 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.customer_daily_summary(silver(spark, tables_dir))
 
 
-def fraud_gold_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full recompute of gold from silver; the whole table is overwritten, partitioned by date."""
-    gold = daily_summary(spark, tables_dir)
-    path = new_work_dir(spark, "gold-daily")
-    overwrite_table(gold, path, partition_by=["business_date"])
-    return spark.read.parquet(path).select(*gold.columns)
+def fraud_gold_daily_refresh(spark: SparkSession, tables_dir: str, gold: str | None = None) -> DataFrame:
+    """Full recompute of gold from silver; the whole table is replaced, partitioned by date."""
+    return replace_table(daily_summary(spark, tables_dir), gold or new_work_dir(spark, "gold-daily"), ["business_date"])
 
 
 def fraud_customer_mart_build(spark: SparkSession, tables_dir: str,
                               table_name: str = "fct_customer_fraud_summary") -> DataFrame:
-    """Customer fraud mart as a named table; fails when a not-null test fails."""
-    mart = fr.customer_fraud_mart(silver(spark, tables_dir))
+    """Customer fraud mart as a named table; a failing not-null test ends the job and leaves the old table."""
     path = new_work_dir(spark, "mart")
-    save_named_table(mart, table_name, path)
-    stored = spark.table(table_name)
-    assert_checks(not_null_report(stored, ["customer_id", "total_transactions"], table_name))
-    return stored
+    mart = replace_table(fr.customer_fraud_mart(silver(spark, tables_dir)), f"{path}/tested")
+    assert_checks(not_null_report(mart, ["customer_id", "total_transactions"], table_name))
+    save_named_table(mart, table_name, f"{path}/table")
+    return spark.table(table_name)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkmarts.operators import ml
 from sparkmarts.plans.fraud import events
 from sparkmarts.session import new_work_dir
+from sparkmarts.sinks.versions import replace_table
 from sparkmarts.sources.messages import parse_payment_messages, usable_condition, with_event_time
 from sparkmarts.sources.tables import read_table_stream
 
@@ -28,28 +29,28 @@ def ml_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ml_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest trained on the train split; every test row scored."""
-    rows = eligible_rows(spark, tables_dir).withColumn("split", ml.split_column()).persist()
+    # Training passes over the rows several times; a table of a few columns saves parsing them again.
+    rows = replace_table(eligible_rows(spark, tables_dir).withColumn("split", ml.split_column()), new_work_dir(spark, "model-rows"))
     model = ml.train(rows.filter(F.col("split") == "train"))
     scored = ml.score(model, rows.filter(F.col("split") == "test"))
     return scored.select("message_id", F.col("prediction").cast("int"), "probability", "label")
 
 
-def _train_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    root = new_work_dir(spark, "fraud-model")
+def _train_run(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Train once; the model goes to ``root/models``, its record is appended to ``root/runs`` and returned."""
+    root = root or new_work_dir(spark, "fraud-model")
     record = ml.train_and_record(spark, eligible_rows(spark, tables_dir), f"{root}/models", f"{root}/runs")
-    return record, f"{root}/runs"
+    return spark.read.parquet(f"{root}/runs").filter(F.col("run_id") == record.first()["run_id"])
 
 
-def ml_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ml_run_record(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The appended run record: parameters, held-out metrics and saved model location."""
-    _, runs = _train_run(spark, tables_dir)
-    return spark.read.parquet(runs).drop("params")
+    return _train_run(spark, tables_dir, root).drop("params")
 
 
-def fraud_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fraud_model_training(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Train, evaluate on the held-out fifth, save and record; returns the run's figures."""
-    _, runs = _train_run(spark, tables_dir)
-    return spark.read.parquet(runs).select("run_id", "n_train", "n_test", "accuracy", "precision", "recall", "f1")
+    return _train_run(spark, tables_dir, root).select("run_id", "n_train", "n_test", "accuracy", "precision", "recall", "f1")
 
 
 SCORE_COLUMNS = ["message_id", "transaction_id", "prediction", "probability"]
@@ -61,21 +62,19 @@ def start_stream_scoring(model, messages_stream: DataFrame, out_path: str, check
     Appends through the file sink (exactly-once with its checkpoint).
     """
     parsed = with_event_time(parse_payment_messages(messages_stream)).filter(usable_condition())
-    complete = parsed.filter(ml.complete_features()).select("message_id", "transaction_id", *ml.feature_values())
-    scored = ml.score(model, complete).select(
-        "message_id", "transaction_id", F.col("prediction").cast("int"), "probability")
-    missing = parsed.filter(~ml.complete_features()).select(
-        "message_id", "transaction_id", F.lit(None).cast("int").alias("prediction"),
-        F.lit(None).cast("double").alias("probability"))
-    writer = (scored.unionByName(missing).writeStream.format("parquet").outputMode("append")
+    filled = parsed.select("message_id", "transaction_id", ml.complete_features().alias("complete"), *ml.feature_values()).fillna(
+        0.0, ml.FEATURE_COLUMNS)
+    scored = ml.score(model, filled).select(
+        "message_id", "transaction_id", F.when(F.col("complete"), F.col("prediction").cast("int")).alias("prediction"),
+        F.when(F.col("complete"), F.col("probability")).alias("probability"))
+    writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("path", out_path).option("checkpointLocation", checkpoint))
     return writer.trigger(**trigger).start()
 
 
 def fraud_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the forest, reload it, and score the message stream into a table."""
-    record, _ = _train_run(spark, tables_dir)
-    model = ml.load(record.first()["model_uri"])
+    model = ml.load(_train_run(spark, tables_dir).first()["model_uri"])
     root = new_work_dir(spark, "stream-scoring")
     query = start_stream_scoring(model, read_table_stream(spark, tables_dir, "payment_messages"),
                                  f"{root}/scores", f"{root}/_chk", {"availableNow": True})

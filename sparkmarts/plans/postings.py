@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators import postings as po
 from sparkmarts.session import new_work_dir
-from sparkmarts.sinks.files import replace_if_nonempty, write_csv, write_json_snapshot
-from sparkmarts.sources.tables import read_if_exists, read_table
+from sparkmarts.sinks.files import write_csv
+from sparkmarts.sinks.versions import current_table, has_rows, new_version, replace_table
+from sparkmarts.sources.tables import read_table
 
 RESPONSES = "job_responses"
 # Snapshot timestamps keep microseconds (the JSON default would cut them to milliseconds).
@@ -83,52 +84,51 @@ def job_search_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return po.search_union(raw_postings(spark, tables_dir)).select(*po.RAW_COLUMNS, "search_ordinal")
 
 
-def run_postings_etl(spark: SparkSession, responses: DataFrame, landing_root: str, collection_path: str,
-                     latest_only: bool = True) -> DataFrame:
+def run_postings_etl(spark: SparkSession, responses: DataFrame, root: str, latest_only: bool = True) -> None:
     """Extract relevant raw postings to JSON snapshots, read back, clean, dedup, tag, replace.
 
-    With ``latest_only`` only the latest snapshot is written and read back;
-    otherwise every snapshot is rebuilt. A snapshot replaces only its own folder. The collection is replaced only when
-    the result is non-empty.
+    With ``latest_only`` only the latest snapshot is written and read back; otherwise every snapshot is.
+    Snapshots land under ``root/landing``, where those of earlier runs stay. The table in
+    ``root/collection`` is replaced only when the result is non-empty.
     """
     if latest_only:
         snapshot = latest_snapshot_id(responses)
         responses = responses.filter(F.col("snapshot_id") == F.lit(snapshot))
     raw = po.relevant(po.flatten_results(responses))
-    (raw.write.mode("overwrite").partitionBy("snapshot_id").option("partitionOverwriteMode", "dynamic").option("timestampFormat", SNAPSHOT_TIME_FORMAT)
-     .json(landing_root))
-    landed = spark.read.schema(RAW_SNAPSHOT_SCHEMA).option("timestampFormat", SNAPSHOT_TIME_FORMAT).json(landing_root)
-    if latest_only:
-        landed = landed.filter(F.col("snapshot_id") == F.lit(snapshot))
-    postings = po.tagged_postings(landed)
-    replace_if_nonempty(postings, collection_path)
-    return postings
+    landing = new_version(f"{root}/landing")
+    raw.write.partitionBy("snapshot_id").option("timestampFormat", SNAPSHOT_TIME_FORMAT).json(landing)
+    landed = spark.read.schema(RAW_SNAPSHOT_SCHEMA).option("timestampFormat", SNAPSHOT_TIME_FORMAT).json(landing)
+    replace_table(po.tagged_postings(landed), f"{root}/collection", accept=has_rows)
 
 
-def _stored_postings(spark: SparkSession, tables_dir: str, latest_only: bool) -> DataFrame:
-    root = new_work_dir(spark, "postings")
-    collection = f"{root}/collection"
-    run_postings_etl(spark, _responses(spark, tables_dir), f"{root}/landing", collection, latest_only)
-    stored = read_if_exists(spark, collection)
+def _stored_postings(spark: SparkSession, tables_dir: str, latest_only: bool, root: str | None) -> DataFrame:
+    root = root or new_work_dir(spark, "postings")
+    run_postings_etl(spark, _responses(spark, tables_dir), root, latest_only)
+    stored = current_table(spark, f"{root}/collection")
     if stored is None:
         return po.tagged_postings(spark.createDataFrame([], RAW_SNAPSHOT_SCHEMA)).select(*po.FINAL_COLUMNS)
     return stored.select(*po.FINAL_COLUMNS)
 
 
-def job_postings_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_postings_etl(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Postings collection rebuilt from the latest extract."""
-    return _stored_postings(spark, tables_dir, latest_only=True)
+    return _stored_postings(spark, tables_dir, True, root)
 
 
-def job_postings_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_postings_backfill(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Postings collection rebuilt from every landed extract."""
-    return _stored_postings(spark, tables_dir, latest_only=False)
+    return _stored_postings(spark, tables_dir, False, root)
+
 
+def job_postings_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The collection stored under ``root`` exported to one CSV folder with a header; returns the CSV rows.
 
-def job_postings_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored collection exported to one CSV folder with a header; returns the CSV rows."""
-    rows = po.export_rows(job_postings_etl(spark, tables_dir))
-    path = f"{new_work_dir(spark, 'postings-export')}/csv"
+    If nothing is stored there yet, the collection is built first.
+    """
+    root = root or new_work_dir(spark, "postings")
+    stored = current_table(spark, f"{root}/collection")
+    rows = po.export_rows(job_postings_etl(spark, tables_dir, root) if stored is None else stored.select(*po.FINAL_COLUMNS))
+    path = new_version(f"{root}/export")
     write_csv(rows, path)
     return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
             .schema(rows.schema).csv(path))

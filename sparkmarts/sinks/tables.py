@@ -30,9 +30,9 @@ def save_named_table(df: DataFrame, name: str, path: str | None = None, fmt: str
     writer.saveAsTable(name)
 
 
-def write_batch_idempotent(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch_idempotent(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write a micro-batch to ``path/batch_id=<n>``; a replay of the batch replaces it."""
-    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 def batch_folder(spark: SparkSession, path: str, batch_id: int) -> str:

@@ -6,8 +6,8 @@ then (earlier ``kafka_timestamp``, or equal with ``message_id`` not greater).
 Late events count only for later arrivals, and see what arrived before them.
 
 State is a history table of all usable events seen so far, written per
-micro-batch. Each batch is joined with the history of its (customer, time
-bucket) groups only; rows are hash-partitioned by (customer, bucket), each
+micro-batch and partitioned by event day. Each batch reads only the days it
+touches and is joined with the history of its (customer, time bucket) groups; rows are hash-partitioned by (customer, bucket), each
 bucket also holding the last ``t`` seconds of the previous one, sorted within
 partitions by arrival, and swept once by ``mapInPandas`` keeping the group's
 event times in a sorted list. A heavy customer is thus split across buckets,
@@ -19,13 +19,12 @@ from __future__ import annotations
 import bisect
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmarts.sinks.tables import write_batch_idempotent
 from sparkmarts.sources.messages import parse_payment_messages, usable_condition, with_event_time
-from sparkmarts.sources.tables import read_if_exists
 
 HISTORY_COLUMNS = ["message_id", "customer_id", "transaction_id", "_us", "_arrival_us"]
 SWEEP_SCHEMA = "message_id long, customer_id string, _us long, velocity_count long"
@@ -86,6 +85,11 @@ def arrival_velocity(batch_events: DataFrame, history: DataFrame | None, window_
                           "velocity_count", (F.col("velocity_count") >= threshold).alias("velocity_flag"))
 
 
+def day(micros: Column) -> Column:
+    """Number of the UTC day of a time in microseconds."""
+    return F.floor(micros / 86_400_000_000)
+
+
 def usable_for_velocity(messages: DataFrame) -> DataFrame:
     parsed = with_event_time(parse_payment_messages(messages)).filter(usable_condition())
     return parsed.select("message_id", "customer_id", "transaction_id",
@@ -98,14 +102,17 @@ def start_velocity_stream(messages: DataFrame, out_path: str, history_path: str,
                           bucket_seconds: int = 600) -> StreamingQuery:
     """Each usable event's arrival-ordered velocity count, emitted once and never revised."""
     spark: SparkSession = messages.sparkSession
+    bucket_us = bucket_seconds * 1_000_000
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        events = usable_for_velocity(batch)
-        write_batch_idempotent(events, history_path, batch_id)
-        events = spark.read.parquet(f"{history_path.rstrip('/')}/batch_id={batch_id}")
-        history = read_if_exists(spark, history_path)
-        if history is not None:
-            history = history.filter(F.col("batch_id") < batch_id)
+        events = usable_for_velocity(batch).withColumn("event_day", day(F.col("_us")))
+        write_batch_idempotent(events, history_path, batch_id, ["event_day"])
+        # The schema is given, as a batch without usable events has no files to infer it from.
+        known = spark.read.schema(events.withColumn("batch_id", F.lit(0).cast("long")).schema).parquet(history_path)
+        events = known.filter(F.col("batch_id") == batch_id)
+        touched = events.select(F.explode(F.sequence(day(F.col("_us") - 2 * bucket_us), day(F.col("_us"))))).distinct()
+        days = [r[0] for r in touched.collect()]
+        history = known.filter((F.col("batch_id") < batch_id) & F.col("event_day").isin(days)) if days else None
         result = arrival_velocity(events, history, window_seconds, threshold, bucket_seconds)
         write_batch_idempotent(result, out_path, batch_id)
 

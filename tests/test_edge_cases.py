@@ -13,7 +13,7 @@ from sparkmarts.operators import passengers as ps
 from sparkmarts.operators import postings as po
 from sparkmarts.operators import quality as q
 from sparkmarts.operators import retail as rt
-from sparkmarts.sinks.files import replace_if_nonempty
+from sparkmarts.sinks.versions import current_table, has_rows, replace_table
 from sparkmarts.sources.messages import bad_message_reasons, parse_payment_messages, usable_events
 
 ENRICHED = ("customer_id string, transaction_id string, amount double, customer_risk_score double, "
@@ -192,11 +192,12 @@ def test_star_join_counts_distinct_transactions(spark):
     assert (row.number_of_transactions, row.total_sales_amount, row.average_transaction_value) == (1, 40.0, 20.0)
 
 
-def test_replace_if_nonempty_keeps_old_data(spark, tmp_path):
+def test_an_empty_result_keeps_the_old_table(spark, tmp_path):
     path = str(tmp_path / "collection")
-    assert replace_if_nonempty(spark.createDataFrame([(1,)], "x int"), path)
-    assert not replace_if_nonempty(spark.createDataFrame([], "x int"), path)
-    assert spark.read.parquet(path).count() == 1
+    assert current_table(spark, path) is None
+    assert replace_table(spark.createDataFrame([(1,)], "x int"), path, accept=has_rows) is not None
+    assert replace_table(spark.createDataFrame([], "x int"), path, accept=has_rows) is None
+    assert current_table(spark, path).count() == 1
 
 
 def test_confusion_counts_with_no_positives(spark):

@@ -119,3 +119,11 @@ def test_velocity_stream_over_batches_matches_brute_force(spark, odd, tmp_path):
         "message_id", "customer_id", "event_time_ts", "velocity_count", "velocity_flag").collect()
     _, expected = duckdb_rows(odd, VELOCITY_CHECK_STREAM_SQL)
     assert not diff([tuple(r) for r in got], expected)
+
+
+def test_stream_scores_are_null_where_a_feature_is_missing(spark, odd):
+    scored = ml_plans.fraud_stream_scoring(spark, odd)
+    usable = fraud.events(spark, odd).select("message_id", ml.complete_features().alias("complete"))
+    joined = usable.join(scored, "message_id", "full")
+    assert joined.where("complete is null or complete <> (prediction is not null and probability is not null)").isEmpty()
+    assert scored.count() == usable.count() and not scored.where("prediction is null").isEmpty()
