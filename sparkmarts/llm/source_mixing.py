@@ -4,7 +4,9 @@ Each source's documents are shuffled by a hash and cut into blocks of equally
 many words. The mix is a sequence of slots: slot ``i`` maps the golden-ratio point
 ``frac(i * phi)`` through the cumulative targets and so picks a source, which
 keeps every stretch of the mix close to the targets. A slot's rank within its
-source picks the block: after the last block the source starts over.
+source picks the block: after the last block the source starts over. A source
+stops at its target, inside a block if need be; one that the points leave short,
+as they can with a source smaller than a block, gets its last slots at the end.
 
 Defined cases: a null source is a source of its own, last in order. A null or
 wordless text has size 0 and is never taken. Sources without words get target
@@ -69,27 +71,43 @@ def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str)
             .withColumn(name, F.col(name) + F.col("ahead")).drop("ahead"))
 
 
-def schedule(spark: SparkSession, targets: DataFrame, slots: int, block_words: int, max_repeats: int) -> DataFrame:
-    """The mix as (slot, lane, block). A slot past a source's last allowed pass stays empty."""
+def drawn_slots(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
+    """(slot, lane, nth): the source that each slot's point picks, and the slot's rank within it."""
     whole = Window.orderBy("lane")
     upper = F.sum("target").over(whole.rowsBetween(FIRST, 0)) / F.sum("target").over(whole.rowsBetween(FIRST, LAST))
     lanes = (targets.where("target > 0").withColumn("high", upper)
              .withColumn("low", F.coalesce(F.lag("high").over(whole), F.lit(0.0)))
              .withColumn("high", F.when(F.lead("lane").over(whole).isNull(), F.lit(1.0)).otherwise(F.col("high")))
-             .select("lane", "low", "high", F.ceil(F.col("source_size") / block_words).alias("blocks"),
-                     F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))).alias("cell")))
+             .select("lane", "low", "high", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))).alias("cell")))
     points = (spark.range(slots).select(F.col("id").alias("slot"), F.pmod(F.col("id") * F.lit(GOLDEN), F.lit(1.0)).alias("point"))
               .withColumn("cell", F.floor(F.col("point") * CELLS)))
     picked = (points.join(lanes, "cell").where("low <= point and point < high")
-              .select("slot", "lane", "blocks", F.floor(F.col("slot") / SLOTS_PER_RUN).alias("run"), F.lit(1).alias("one")))
-    return (running_total(picked, ["slot"], "one", "nth").where(F.col("nth") < F.col("blocks") * max_repeats)
-            .select("slot", "lane", F.pmod("nth", "blocks").alias("block")))
+              .select("slot", "lane", F.floor(F.col("slot") / SLOTS_PER_RUN).alias("run"), F.lit(1).alias("one")))
+    return running_total(picked, ["slot"], "one", "nth").select("slot", "lane", "nth")
+
+
+def schedule(drawn: DataFrame, targets: DataFrame, slots: int, sources: int, block_words: int) -> DataFrame:
+    """The mix as (slot, lane, block, stop): a slot takes the words of its block that lie before ``stop``.
+
+    Every source takes its target, rounded up to whole words. Slots past it stay
+    empty, and slots that are missing for it follow after the others.
+    """
+    words, size, nth = F.ceil("target"), F.col("source_size"), F.col("nth")
+    lanes = targets.where("target > 0").select("lane", size, words.alias("words"), F.ceil(size / block_words).alias("blocks")).withColumn(
+        "needed", F.floor(F.col("words") / size) * F.col("blocks") + F.ceil(F.col("words") % size / block_words))
+    have = F.coalesce("have", F.lit(0))
+    missing = (lanes.join(drawn.groupBy("lane").agg(F.count("*").alias("have")), "lane", "left").where(have < F.col("needed"))
+               .select("lane", have.alias("have"), F.explode(F.sequence(have, F.col("needed") - 1)).alias("nth"))
+               .select((slots - 1 + (nth - F.col("have")) * sources + F.col("lane")).alias("slot"), "lane", "nth"))
+    block = F.pmod("nth", "blocks")
+    stop = F.least((block + 1) * block_words, size, F.col("words") - F.floor(nth / F.col("blocks")) * size)
+    return drawn.union(missing).join(lanes, "lane").where("nth < needed").select("slot", "lane", block.alias("block"), stop.alias("stop"))
 
 
 @dataclass
 class Mix:
     """``documents``: doc_id, row_key, size, source_size, target, lane, start (first word's place in its source).
-    ``slots``: slot, lane, block. A block is ``block_words`` words of its lane."""
+    ``slots``: slot, lane, block, stop. A block is ``block_words`` words of its lane, and a slot takes those before ``stop``."""
     documents: DataFrame
     slots: DataFrame
     block_words: int
@@ -99,8 +117,8 @@ class Mix:
         words = F.lit(self.block_words)
         spans = self.documents.where("size > 0").select("lane", "start", "size", F.explode(F.sequence(
             F.floor(F.col("start") / words), F.floor((F.col("start") + F.col("size") - 1) / words))).alias("block"))
-        taken = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * words) - F.greatest("start", F.col("block") * words)
-        return spans.withColumn("words", taken).join(self.slots, ["lane", "block"]).select("slot", "lane", "start", "words")
+        taken = F.least(F.col("start") + F.col("size"), F.col("stop")) - F.greatest("start", F.col("block") * words)
+        return spans.join(self.slots, ["lane", "block"]).select("slot", "lane", "start", taken.alias("words")).where("words > 0")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_repeats: int = MAX_REPEATS) -> Mix:
@@ -114,7 +132,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     block_words = max(1, min(MAX_BLOCK_WORDS, int(total / (BLOCKS_PER_SOURCE * max(sources, 1)))))
     known = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop("source")
     placed = running_total(known.withColumn("run", F.pmod("row_key", F.lit(RUNS))), ["row_key", "size"], "size", "start").drop("run")
-    return Mix(placed, work.save(schedule(docs.sparkSession, targets, round(total / block_words), block_words, max_repeats), "slots"), block_words)
+    slots = round(total / block_words)
+    drawn = work.save(drawn_slots(docs.sparkSession, targets, slots), "drawn")
+    return Mix(placed, work.save(schedule(drawn, targets, slots, sources, block_words), "slots"), block_words)
 
 
 def row_key():
@@ -123,10 +143,12 @@ def row_key():
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """Whole documents of the mix: each comes as often as the block that holds its first word. Columns are kept."""
+    """Whole documents of the mix: each comes as often as its first word. Columns are kept."""
     mix = mix_sources(docs, **settings)
-    uses = mix.slots.groupBy("lane", "block").agg(F.count("*").alias("uses"))
-    times = (mix.documents.where("size > 0").withColumn("block", F.floor(F.col("start") / mix.block_words)).join(uses, ["lane", "block"])
+    stops = mix.slots.groupBy("lane", "block").agg(F.collect_list("stop").alias("stops"))
+    first_word = F.size(F.filter("stops", lambda stop: stop > F.col("start")))
+    times = (mix.documents.where("size > 0").withColumn("block", F.floor(F.col("start") / mix.block_words)).join(stops, ["lane", "block"])
+             .withColumn("uses", first_word).where("uses > 0")
              .groupBy("row_key").agg(F.max("uses").alias("uses")).select(F.col("row_key").alias("__key"), F.col("uses").alias("__uses")))
     return (docs.withColumn("__key", row_key()).join(times, "__key")
             .withColumn("__use", F.explode(F.sequence(F.lit(1), F.col("__uses")))).select(*docs.columns))

@@ -151,6 +151,22 @@ def test_mix_comes_near_the_targets(docs):
     assert (by_doc.words <= 2 * by_doc["size"]).all()
 
 
+def test_small_sources_reach_their_own_targets(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "BLOCKS_PER_SOURCE", 10)
+    rng = random.Random(2)
+    rows = [(i, " ".join(words(rng, 50)), "large", None) for i in range(100)]
+    rows += [(1000 + i, " ".join(words(rng, i + 1)), f"small{i}", None) for i in range(8)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    mix = source_mixing.mix_sources(frame)
+    targets = {r.lane: r.target for r in mix.documents.select("lane", "target").distinct().collect()}
+    taken = {r.lane: r.words for r in mix.pieces().groupBy("lane").agg(F.sum("words").alias("words")).collect()}
+    assert min(targets.values()) < mix.block_words / 10
+    assert mix.slots.groupBy("slot").count().where("count > 1").isEmpty()
+    assert all(0 <= taken.get(lane, 0) - target < 1 for lane, target in targets.items())
+    uses = {r.doc_id: r["count"] for r in source_mixing.mixed_documents(frame).groupBy("doc_id").count().collect()}
+    assert [uses.get(1000 + i) for i in range(8)] == [2] * 8
+
+
 def test_lookup_table_is_even_and_stable():
     names = [f"s{i}" for i in range(10)]
     table = sharding.lookup_table(names, 1009)
