@@ -4,7 +4,7 @@ Vectors are dealt to shards, each with a navigable small-world graph, and every
 vector is searched in every shard. A beam that comes back full of links may have
 missed some, so it is widened until it has room. Each shard also audits a
 sample of searches against brute force and widens all its beams until the target
-recall is met. Every link is verified by its cosine in double precision.
+recall is met, on average over the sampled vectors. Every link is verified by its cosine in double precision.
 
 Copies of one vector take part once and count with their number. Shards have a
 bounded size; on more data there are more shards, not larger ones.
@@ -40,11 +40,24 @@ class ShardSearch:
         self.vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         self.graph = ProximityGraph(self.vectors)
         self.beam = BEAM
-        sample = self.vectors[np.random.default_rng(2).permutation(len(vectors))[:AUDITED]]
-        # Each sampled vector has to find itself and all its links.
-        wanted = (sample @ self.vectors.T >= threshold).sum()
-        while self.beam < len(vectors) and sum((near >= threshold).sum() for _, _, near in self.found(sample)) < recall * wanted:
-            self.beam *= 2
+        if self.beam < len(vectors):
+            sample = np.random.default_rng(2).permutation(len(vectors))[:AUDITED]
+            wanted = self.audit_targets(sample)
+            while self.beam < len(vectors) and self.audited_recall(sample, wanted) < recall:
+                self.beam *= 2
+
+    def audit_targets(self, sample: np.ndarray) -> np.ndarray:
+        """For each sampled vector which others it has to find: its links, or the nearest where there are none."""
+        cosines = self.vectors[sample] @ self.vectors.T
+        cosines[np.arange(len(sample)), sample] = -2
+        return cosines >= np.minimum(self.threshold, cosines.max(axis=1))[:, None]
+
+    def audited_recall(self, sample: np.ndarray, wanted: np.ndarray) -> float:
+        """Share of its targets that a sampled vector finds, each vector counting the same however many links it has."""
+        hits = np.zeros(len(sample))
+        for rows, places, _ in self.found(self.vectors[sample]):
+            hits[rows] = (wanted[rows[:, None], places] & (places >= 0)).sum(axis=1)
+        return float((hits / wanted.sum(axis=1)).mean())
 
     def found(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(query rows, positions, cosines), with wider beams for the queries whose beam is full of links."""
