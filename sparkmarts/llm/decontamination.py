@@ -108,23 +108,30 @@ class PassageIndex:
         width = self.budgets[item] + 1
         # Bands twice the drift wide, each overlapping the next by half, hold every match whole.
         longest = int(self.lengths.max())
-        stride = len(chars) + longest + 2
-        band = item.astype(np.int64) * stride + (diagonal + longest) // width
+        stride = len(chars) + longest + 3
+        # Band 0 of an item stays empty, so that every band with q-grams has one below it.
+        band = item.astype(np.int64) * stride + (diagonal + longest) // width + 1
         good = self.dense(band, stride)
         # A q-gram of the item counts once in a band, however often the text repeats it.
         near = np.isin(band, np.concatenate([good, good + 1]))
         good = self.dense(np.unique(band[near] * longest + self.place[entry[near]]) // longest, stride)
         item = good // stride
-        return item, good % stride * (self.budgets[item] + 1) - longest
+        return item, (good % stride - 1) * (self.budgets[item] + 1) - longest
 
     def dense(self, band: np.ndarray, stride: int) -> np.ndarray:
-        """The bands that meet their item's bound together with the next one."""
+        """The bands that meet their item's bound together with the next one.
+
+        The lower band may be without q-grams: an edit near an end of the passage
+        leaves too few characters beyond it for one, yet moves them a diagonal down.
+        """
         found, counts = np.unique(band, return_counts=True)
         if not len(found):
             return found
-        following = np.minimum(np.arange(len(found)) + 1, len(found) - 1)
-        both = counts + np.where(found[following] == found + 1, counts[following], 0)
-        return found[both >= self.bounds[found // stride]]
+        lower = np.union1d(found, found - 1)
+        both = np.zeros(len(lower), np.int64)
+        both[np.searchsorted(lower, found)] += counts
+        both[np.searchsorted(lower, found - 1)] += counts
+        return lower[both >= self.bounds[lower // stride]]
 
     def align(self, chars: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Least edits of each item on the diagonals of its region, with the first and last character in the text.

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +108,17 @@ def test_passages_within_the_edit_budget_are_found(spark):
     assert all(r.edits >= want[r.doc_id, r.item_id] for r in found)
 
 
+def test_single_edits_at_both_ends_are_found_on_every_diagonal():
+    rng = random.Random(4)
+    plain = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    item = plain(80)
+    index = decontamination.PassageIndex([(7, np.array([ord(c) for c in item], np.uint32))], decontamination.EDIT_RATE)
+    changed = [item[:k] + item[k + 1:] for k in (3, 8, 72, 77)] + [item[:k] + "z" + item[k:] for k in (3, 8, 72, 77)]
+    texts = [f"{plain(20 + offset)} {text} {plain(30)}" for text in changed for offset in range(2 * int(index.budgets[0]) + 2)]
+    # One text a call, so that the diagonal depends on its own offset only.
+    assert [[m["edits"] for _, m in index.search(pa.array([text]))] for text in texts] == [[1]] * len(texts)
+
+
 def test_quality_vote_separates_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(words(rng, 60)) if i % 3 else " ".join(w.upper() + "!!" for w in words(rng, 60)), None, None) for i in range(400)]
