@@ -110,7 +110,7 @@ def verify_links(width: int, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             table = table.sort_by([("group", "ascending"), ("text_key", "ascending")])
-            keys, group, copies, part = (table[c].to_numpy() for c in ("text_key", "group", "copies", "part"))
+            keys, group, copies, part, other = (table[c].to_numpy() for c in ("text_key", "group", "copies", "part", "other"))
             sets = []
             for _, data, offsets in chunks(table["text"].combine_chunks()):
                 shingles, bounds = shingle_hashes(*word_hashes(data, offsets), width)
@@ -121,8 +121,9 @@ def verify_links(width: int, threshold: float):
             for low, high in zip([0, *edges], [*edges, len(keys)]):
                 common = shared_shingles(sets[low:high]).astype(np.float64)
                 linked = common >= threshold * (sizes[low:high, None] + sizes[None, low:high] - common) - 1e-9
-                own = part[low:high]
-                if own.min() != own.max():
+                # Links within a part count only where it meets itself; the other part of a pair may be empty.
+                if part[low] != other[low]:
+                    own = part[low:high]
                     linked &= own[:, None] != own[None, :]
                 np.fill_diagonal(linked, False)
                 links[low:high] = linked @ copies[low:high]
@@ -132,7 +133,7 @@ def verify_links(width: int, threshold: float):
 
 
 def in_blocks(rows: DataFrame, group: str, parts: str) -> DataFrame:
-    """Repeat rows so that every two of a group's ``parts`` blocks meet in one new ``group``; ``part`` is a row's own."""
+    """Repeat rows so that every two of a group's ``parts`` blocks meet in one new ``group``; ``part`` is a row's own, ``other`` the one it meets."""
     return (rows.withColumn("part", F.pmod(F.xxhash64("text_key", F.lit(7)), F.col(parts)))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col(parts) - 1)))
             .withColumn("group", F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other"))))
@@ -178,7 +179,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     full = (docs.select("text", text_key("text").alias("text_key"), F.xxhash64("id").alias("first_row"))
             .join(active, ["text_key", "first_row"]).dropDuplicates(["text_key"]))
     checked = work.save(
-        in_blocks(full, "component", "parts").select("group", "text_key", "text", "copies", "part")
+        in_blocks(full, "component", "parts").select("group", "text_key", "text", "copies", "part", "other")
         .repartition("group").sortWithinPartitions("group")
         .mapInArrow(verify_links(width, threshold), "text_key long, links long, root long"), "checked")
     classes = connected_components(checked.select(F.col("text_key").alias("a"), F.col("root").alias("b")), work, "classes")

@@ -67,6 +67,14 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert got == [(0, 49)]
 
 
+def test_links_of_small_families_in_parts_count_once(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_CHARS", 1000)
+    rng = random.Random(6)
+    frame = spark.createDataFrame([(2 * i + k, f"{text} end{k}", None, None) for i in range(12)
+                                   for text in [" ".join(words(rng, 150))] for k in range(2)], SCHEMA)
+    assert [r.n_links for r in ngram_join.similar_texts(frame).collect()] == [1] * 24
+
+
 def test_empty_tables(spark):
     frame = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
