@@ -1,10 +1,10 @@
-"""Similarity join of texts on word n-grams, by a MinHash LSH forest.
+"""Similarity join of texts on word n-grams, by MinHash banding.
 
 Every distinct text gets a signature: for each of ``TREES`` trees, ``DEPTH``
-minimum hashes over its word shingles. A tree is the sorted trie of those
-signatures, and texts that share a prefix meet in one bucket. Long prefixes
-separate well but miss pairs, so the matched prefix is shortened until a pair
-right at the similarity threshold is found with the target recall.
+minimum hashes over its word shingles. Texts that share a tree's prefix meet in
+one bucket. Long prefixes separate well but miss pairs, so all texts use the
+longest prefix at which a pair right at the similarity threshold is expected to
+be found with the target recall.
 
 Buckets only propose families of texts. All texts of a family are then compared
 exactly, so that one missed bucket costs no link inside a family. Copies of one
