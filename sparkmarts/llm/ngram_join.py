@@ -184,10 +184,10 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .mapInArrow(verify_links(width, threshold), "text_key long, links long, root long"), "checked")
     classes = connected_components(checked.select(F.col("text_key").alias("a"), F.col("root").alias("b")), work, "classes")
 
-    joined = (texts.drop("signature").join(classes, texts.text_key == classes.node, "left")
+    joined = (texts.withColumn("worded", F.col("signature").isNotNull()).drop("signature").join(classes, texts.text_key == classes.node, "left")
               .join(checked.groupBy("text_key").agg(F.sum("links").alias("links")), "text_key", "left")
               .select("text_key", F.coalesce("component", "text_key").alias("class_key"), "copies", "first_id",
-                      (F.coalesce("links", F.lit(0)) + F.when(F.col("chars") > 0, F.col("copies") - 1).otherwise(0)).alias("n_links")))
+                      (F.coalesce("links", F.lit(0)) + F.when(F.col("worded"), F.col("copies") - 1).otherwise(0)).alias("n_links")))
     least = joined.groupBy("class_key").agg(F.min("first_id").alias("class_id"))
     return joined.join(least, "class_key").select("text_key", "class_key", "class_id", "copies", "n_links")
 
@@ -197,16 +197,20 @@ def text_key(text):
     return F.xxhash64(F.lit(1), text)
 
 
+def has_words(text):
+    return F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+
+
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the least doc_id among its near copies (class_id) and the number of documents it links with."""
     docs = read_table(spark, tables_dir, "documents")
-    return (docs.select("doc_id", text_key("text").alias("text_key")).join(similar_texts(docs), "text_key")
-            .select("doc_id", "class_id", "n_links"))
+    return (docs.select("doc_id", text_key("text").alias("text_key"), has_words("text").alias("worded")).join(similar_texts(docs), "text_key")
+            .select("doc_id", F.when(F.col("worded"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"), "n_links"))
 
 
 def one_per_class(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each class, one row with the least doc_id stays. Columns are kept."""
-    keyed = docs.withColumn("__key", text_key("text"))
+    """The documents without near copies: of each class, one row with the least doc_id stays, and every row without words. Columns are kept."""
+    keyed = docs.withColumn("__key", text_key("text")).withColumn("__alone", F.when(~has_words("text"), F.monotonically_increasing_id()))
     classes = similar_texts(docs).select(F.col("text_key").alias("__key"), "class_key", "class_id")
     kept = keyed.join(classes.select("__key", F.col("class_key").alias("__class"), F.col("class_id").alias("__id")), "__key")
-    return kept.where(F.col("doc_id").eqNullSafe(F.col("__id"))).dropDuplicates(["__class"]).select(*[docs[c] for c in docs.columns])
+    return kept.where(F.col("doc_id").eqNullSafe(F.col("__id")) | F.col("__alone").isNotNull()).dropDuplicates(["__class", "__alone"]).select(*[docs[c] for c in docs.columns])

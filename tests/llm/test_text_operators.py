@@ -75,6 +75,15 @@ def test_links_of_small_families_in_parts_count_once(spark, monkeypatch):
     assert [r.n_links for r in ngram_join.similar_texts(frame).collect()] == [1] * 24
 
 
+def test_rows_without_words_stand_alone(spark, tmp_path):
+    texts = [None, None, "", "", "  ", "  ", "one two", "one two"]
+    spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    got = sorted(tuple(r) for r in ngram_join.document_classes(spark, str(tmp_path)).collect())
+    assert got == [(i, i, 0) for i in range(6)] + [(6, 6, 1), (7, 6, 1)]
+    kept = ngram_join.one_per_class(spark.read.parquet(str(tmp_path / "documents.parquet")))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(7))
+
+
 def test_empty_tables(spark):
     frame = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
