@@ -3,9 +3,9 @@
 Every window of WINDOW words is an edge between its first and its last WINDOW - 1
 words. The edges of more than one document make up the graph, each with the place
 where it occurs first: the document with the least id. Edges that follow each other in
-that document, through nodes with one edge in and one out, join to paths. As a path is
-read in one direction only, the windows that a document shares with it at the same
-distance are one unbroken span, so spans come from plain aggregates.
+that document, through nodes with one edge in and one out, join to paths. Windows of
+another document that follow a path at the same distance, without a gap, are a repeated
+span, whose place in document and source is known.
 
 To keep most windows out of the shuffles, each is tied to its least ANCHOR-word run.
 Equal windows share that anchor, so only windows whose anchor occurs in two documents
@@ -150,10 +150,16 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "nodes", F.col("first.doc").alias("source"), F.col("first.version").alias("source_version"), "path", (F.col("first.place") - F.col("step")).alias("shift")).agg(
         F.min("step").cast("long").alias("step"), F.count("*").alias("windows"))
     found = pieces.join(shared.groupBy("nodes").agg(F.collect_list(F.struct("source", "source_version", "path", "shift", "step", "windows")).alias("spans")), "nodes")
-    found = found.select("doc", "version", "place", F.inline("spans")).where("source < doc")
-    return found.groupBy("doc", "version", "source", "source_version", "path", (F.col("shift") - F.col("place")).alias("shift")).agg(
-        F.min(F.col("place") + F.col("step")).alias("place"), F.max(F.col("place") + F.col("step") + F.col("windows")).alias("end")).select(
-        "doc", "version", "place", (F.col("end") - F.col("place")).alias("windows"), "source", (F.col("place") + F.col("shift")).alias("source_place"))
+    place = F.col("place") + F.col("step")
+    found = found.select("doc", "version", "place", F.inline("spans")).where("source < doc").select(
+        "doc", "version", "source", "source_version", "path", (F.col("shift") - F.col("place")).alias("shift"), place.alias("place"), (place + F.col("windows")).alias("end"))
+    # A changed word leaves a path and comes back to it, at the same distance, WINDOW windows later.
+    same = ["doc", "version", "source", "source_version", "path", "shift"]
+    order = Window.partitionBy(*same).orderBy("place")
+    broken = found.withColumn("start", F.when(F.coalesce(F.lag("end").over(order) >= F.col("place"), F.lit(False)), None).otherwise(F.col("place")))
+    whole = broken.withColumn("start", F.last("start", ignorenulls=True).over(order)).groupBy(*same, "start").agg(F.max("end").alias("end"))
+    return whole.select("doc", "version", F.col("start").alias("place"), (F.col("end") - F.col("start")).alias("windows"),
+                        "source", (F.col("start") + F.col("shift")).alias("source_place"))
 
 
 @F.arrow_udf(KEPT)

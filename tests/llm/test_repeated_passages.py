@@ -45,6 +45,8 @@ def rows():
             passage = rng.choice(passages)
             low = rng.randrange(len(passage) // 2)
             words += passage[low:low + rng.randint(10, 90)] + some(rng.randint(0, 15))
+        if len(words) > 60:
+            words[50] = "changed"
         rows.append((i * 7 % 151, rng.choice([" ", "\n", " \t"]).join(words), "x", None))
     long_text = " ".join(some(40_000))
     return [*rows, rows[5], rows[5], (rows[6][0], rows[7][1], None, None), (None, rows[8][1], None, None), (900, None, None, None),
