@@ -1,15 +1,15 @@
 """Passages that repeat across documents, found on a compacted De Bruijn graph of words.
 
-Every window of WINDOW words is an edge between its first and its last WINDOW - 1
-words. The edges of more than one document make up the graph, each with the place
-where it occurs first: the document with the least id. Edges that follow each other in
-that document, through nodes with one edge in and one out, join to paths. Windows of
-another document that follow a path at the same distance, without a gap, are a repeated
-span, whose place in document and source is known.
+Every window of WINDOW words is an edge from its first to its last WINDOW - 1 words.
+Windows that occur once are left out. In the rest, a node through which every text
+passes the same way lies inside an unbranched path; all other nodes cut. So each text
+can be read as a few paths, and texts that share a window share its whole path. A join
+on the paths' first edges then gives the first document of each path, with the place
+where it is there.
 
-To keep most windows out of the shuffles, each is tied to its least ANCHOR-word run.
-Equal windows share that anchor, so only windows whose anchor occurs in two documents
-can repeat. These anchors reach the workers as a bitmap of fixed size.
+Two questions go to all texts: which windows occur again, and which nodes cut. Their
+answers are bitmaps of fixed size. A bitmap may say yes by chance, which adds a window
+or a cut in every text alike and changes no result.
 
 Words are runs of characters other than ASCII white space. Nodes are compared by 64-bit
 hashes, edges by two of them.
@@ -22,144 +22,166 @@ Very long texts are read whole, in memory that grows with one text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from sparkmarts.llm.hash_bitmap import read_bitmap, share_bitmap, slots
-from sparkmarts.llm.text_arrays import STEP, chunks, mix, word_hashes
+from sparkmarts.llm.text_arrays import STEP, chunks, mix, whole_groups, word_hashes
 from sparkmarts.llm.workspace import Workspace
 from sparkmarts.sources.tables import read_table
 
-WINDOW, ANCHOR = 13, 6
+WINDOW = 13
 BITMAP_BITS = 27
+LOT_BYTES, RANGE_BYTES = 16 << 20, 16 << 20
 KEPT = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string")
 
 
-def grams(words: np.ndarray, width: int) -> np.ndarray:
-    """Hash of the ``width`` words from each place on."""
-    count, factor = max(0, len(words) - width + 1), 1
-    total = np.zeros(count, np.uint64)
-    for k in range(width):
-        total += words[k:k + count] * np.uint64(factor)
-        factor = factor * int(STEP) % (1 << 64)
-    return mix(total)
-
-
-class Pieces:
-    """Runs of windows that have the same anchor in the same place, for a chunk of texts."""
-
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.words, bounds = word_hashes(data, offsets)
-        left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(self.words))
-        windows = np.flatnonzero(left >= WINDOW)
-        runs = grams(self.words, ANCHOR)
-        count = max(0, len(self.words) - WINDOW + 1)
-        best, place = runs[:count].copy(), np.zeros(count, np.int64)
-        for k in range(1, WINDOW - ANCHOR + 1):
-            lower = runs[k:k + count] < best
-            best[lower], place[lower] = runs[k:k + count][lower], k
-        place = (place + np.arange(count))[windows]
-        new = (np.diff(windows, prepend=-2) != 1) | (np.diff(place, prepend=-1) != 0)
-        first = np.flatnonzero(new)
-        self.lengths = np.diff(first, append=len(windows))
-        self.starts = windows[first]
-        self.anchors = best[self.starts]
-        self.rows = np.searchsorted(bounds, self.starts, "right") - 1
-        self.places = self.starts - bounds[self.rows]
-
-    def nodes(self, chosen: np.ndarray) -> pa.Array:
-        """The nodes that the windows of each chosen piece pass."""
-        sizes = self.lengths[chosen] + 1
-        ends = np.cumsum(sizes)
-        at = np.repeat(self.starts[chosen] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), grams(self.words, WINDOW - 1)[at].view(np.int64))
-
-
-def read_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts -> (anchor, least and greatest document)."""
-    for batch in batches:
-        ids = batch["doc"].to_numpy()
-        for row, data, offsets in chunks(batch["text"]):
-            pieces = Pieces(data, offsets)
-            docs = ids[row + pieces.rows]
-            order = np.lexsort((docs, pieces.anchors))
-            anchors, docs = pieces.anchors[order], docs[order]
-            new = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
-            last = np.append(new[1:], len(anchors)) - 1 if len(new) else new
-            yield pa.RecordBatch.from_pydict({"anchor": anchors[new].view(np.int64), "low": docs[new], "high": docs[last]})
-
-
-def read_slots(bits: int):
+class Edges:
+    """The windows of a chunk of texts that may occur elsewhere."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray | None = None):
+        words, self.bounds = word_hashes(data, offsets)
+        left = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(words))
+        self.nodes = np.zeros(max(0, len(words) - WINDOW + 2), np.uint64)
+        factor = 1
+        for k in range(WINDOW - 1):
+            self.nodes += words[k:k + len(self.nodes)] * np.uint64(factor)
+            factor = factor * int(STEP) % (1 << 64)
+        self.nodes = mix(self.nodes)
+        self.at = np.flatnonzero(left >= WINDOW)
+        self.hashes = mix(self.nodes[self.at] * STEP + self.nodes[self.at + 1])
+        if repeated is not None:
+            some = repeated[slots(self.hashes >> np.uint64(16), BITMAP_BITS)]
+            self.at, self.hashes = self.at[some], self.hashes[some]
+
+    def passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every node next to an edge, with a hash of the edges into and out of it, 0 where one is missing."""
+        follows = np.diff(self.at, prepend=-2) == 1
+        through = np.where(follows, mix(np.roll(self.hashes, 1) * STEP + self.hashes) | np.uint64(1), np.uint64(0))
+        last = np.flatnonzero(~np.append(follows[1:], False))
+        return (np.concatenate([self.nodes[self.at], self.nodes[self.at[last] + 1]]),
+                np.concatenate([through, np.zeros(len(last), np.uint64)]))
+
+    def paths(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position of the first edge of each path, and its number of edges."""
+        first = np.flatnonzero((np.diff(self.at, prepend=-2) != 1) | cuts[slots(self.nodes[self.at] >> np.uint64(16), BITMAP_BITS)])
+        return self.at[first], np.diff(first, append=len(self.at))
+
+
+def dealt(codes: np.ndarray, marks: np.ndarray | None, ranges: int) -> pa.RecordBatch:
+    """Sorted 48-bit codes with their marks, packed into one row per range of codes."""
+    cuts = np.searchsorted(codes, np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 48) // ranges))
+    lows, highs = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(codes)]])
+    some = np.flatnonzero(highs > lows)
+    marks = np.zeros(0, np.uint64) if marks is None else marks
+    # Six bytes hold a code.
+    packed = np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 8)[:, :6])
+    return pa.RecordBatch.from_pydict({
+        "group": pa.array(some, pa.int64()), "codes": pa.array([packed[lows[k]:highs[k]].tobytes() for k in some], pa.binary()),
+        "marks": pa.array([marks[lows[k]:highs[k]].tobytes() for k in some], pa.binary())})
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 6)
+    return np.pad(packed, ((0, 0), (0, 2))).reshape(-1).view(np.uint64)
+
+
+def read_windows(ranges: int):
+    """Texts -> codes of their windows, twice for a window that occurs again in the same lot of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict({"slot": slots(batch["anchor"].to_numpy().view(np.uint64), bits)})
+        for found in in_lots(batches, lambda data, offsets: (Edges(data, offsets).hashes >> np.uint64(16),)):
+            codes = np.sort(found[0])
+            first = np.diff(codes, prepend=~codes[:1]) != 0
+            second = ~first & np.append(False, first[:-1])
+            yield dealt(codes[first | second], None, ranges)
     return run
 
 
-def read_pieces(repeated: Broadcast, bits: int):
-    """Texts -> (doc, version, place, nodes) of the pieces whose anchor may repeat."""
+def read_nodes(repeated: Broadcast, ranges: int):
+    """Texts -> codes of their nodes, marked by the way each is passed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken = read_bitmap(repeated)
-        for batch in batches:
-            for row, data, offsets in chunks(batch["text"]):
-                pieces = Pieces(data, offsets)
-                chosen = np.flatnonzero(taken[slots(pieces.anchors, bits)])
-                rows = pa.array(row + pieces.rows[chosen])
-                yield pa.RecordBatch.from_pydict({"doc": batch["doc"].take(rows), "version": batch["version"].take(rows),
-                                                  "place": pieces.places[chosen], "nodes": pieces.nodes(chosen)})
+        for nodes, through in in_lots(batches, lambda data, offsets: Edges(data, offsets, taken).passages()):
+            nodes >>= np.uint64(16)
+            order = np.lexsort((through, nodes))
+            nodes, through = nodes[order], through[order]
+            new = (np.diff(nodes, prepend=~nodes[:1]) != 0) | (np.diff(through, prepend=~through[:1]) != 0)
+            yield dealt(nodes[new], through[new], ranges)
     return run
 
 
-def compacted_paths(edges: DataFrame) -> DataFrame:
-    """Edges (a, b, first: document, version and place) with ``path``, the place where their unbranched path starts in that document."""
-    ends = edges.select(F.col("a").alias("node"), F.lit(0).alias("into"), F.lit(1).alias("out")).union(
-        edges.select("b", F.lit(1), F.lit(0)))
-    inner = ends.groupBy("node").agg(F.sum("into").alias("into"), F.sum("out").alias("out")).where("into = 1 and out = 1")
-    order = Window.partitionBy("first.doc", "first.version").orderBy("first.place")
-    follows = F.col("node").isNotNull() & (F.lag("first.place").over(order) == F.col("first.place") - 1)
-    joined = edges.join(inner.select("node"), edges.a == F.col("node"), "left").withColumn("start", F.when(~F.coalesce(follows, F.lit(False)), F.col("first.place")))
-    return joined.select("a", "b", "first", F.last("start", ignorenulls=True).over(order).alias("path"))
+def in_lots(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[tuple[np.ndarray, ...]]:
+    """What ``read`` finds in each chunk of texts, joined for lots of about LOT_BYTES."""
+    found, size = [], 0
+    for batch in batches:
+        for _, data, offsets in chunks(batch["text"]):
+            found.append(read(data, offsets))
+            size += len(data)
+            if size >= LOT_BYTES:
+                yield tuple(map(np.concatenate, zip(*found)))
+                found, size = [], 0
+    if found:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def repeated_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Codes by range -> slots of those that occur twice."""
+    for table in whole_groups(batches):
+        codes = np.sort(unpacked(table["codes"]))
+        yield pa.RecordBatch.from_pydict({"slot": np.unique(slots(codes[1:][codes[1:] == codes[:-1]], BITMAP_BITS))})
+
+
+def cutting_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Marked codes by range -> slots of those that are passed in several ways, or that end a text's repeated windows."""
+    for table in whole_groups(batches):
+        codes, marks = unpacked(table["codes"]), np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint64)
+        order = np.argsort(codes, kind="stable")
+        codes, marks = codes[order], marks[order]
+        differs = (codes[1:] == codes[:-1]) & (marks[1:] != marks[:-1])
+        yield pa.RecordBatch.from_pydict({"slot": np.unique(slots(np.concatenate([codes[1:][differs], codes[marks == 0]]), BITMAP_BITS))})
+
+
+def read_paths(repeated: Broadcast, cuts: Broadcast):
+    """Texts -> (doc, version, place, windows, a, b) of their paths; the edge from a to b is the first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken, cutting = read_bitmap(repeated), read_bitmap(cuts)
+        for batch in batches:
+            for row, data, offsets in chunks(batch["text"]):
+                edges = Edges(data, offsets, taken)
+                first, windows = edges.paths(cutting)
+                rows = np.searchsorted(edges.bounds, first, "right") - 1
+                owner = pa.array(row + rows)
+                yield pa.RecordBatch.from_pydict({
+                    "doc": batch["doc"].take(owner), "version": batch["version"].take(owner), "place": (first - edges.bounds[rows]).astype(np.int32),
+                    "windows": windows.astype(np.int32), "a": edges.nodes[first].view(np.int64), "b": edges.nodes[first + 1].view(np.int64)})
+    return run
 
 
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Spans of windows that occur in a document with a smaller id.
+    """Paths of each document that also occur in a document with a smaller id.
 
-    doc, version (hash of the text), place and windows (first word, number of windows), source
-    and source_place. A span covers ``windows + WINDOW - 1`` words. It ends where its path does.
+    doc, version (hash of the text), place (of the first word) and windows, source and source_place.
+    A path covers ``windows + WINDOW - 1`` words.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.hash(text_column).alias("version"), F.col(text_column).alias("text")).where("doc is not null")
-    anchors = texts.select("doc", "text").mapInArrow(read_anchors, "anchor long, low long, high long")
-    repeated = anchors.groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    bitmap = share_bitmap(repeated.select("anchor").mapInArrow(read_slots(BITMAP_BITS), "slot long"), BITMAP_BITS)
-    pieces = work.save(texts.mapInArrow(read_pieces(bitmap, BITMAP_BITS), "doc long, version int, place long, nodes array<long>"), "pieces")
-
-    # Copies mostly share whole pieces, so these are counted before their windows are.
-    distinct = work.save(pieces.groupBy("nodes").agg(F.min(F.struct("doc", "version", "place")).alias("first"), F.max("doc").alias("last")), "distinct")
-    steps = distinct.select("nodes", "first", "last", F.explode(F.sequence(F.lit(0), F.size("nodes") - 2)).alias("step"))
-    steps = steps.select("nodes", "step", F.get("nodes", F.col("step")).alias("a"), F.get("nodes", F.col("step") + 1).alias("b"),
-                         F.struct("first.doc", "first.version", (F.col("first.place") + F.col("step")).alias("place")).alias("first"), "last")
-    edges = work.save(steps.groupBy("a", "b").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first.doc < last").drop("last"), "edges")
-    paths = compacted_paths(edges)
-
-    shared = steps.select("nodes", "step", "a", "b").join(paths, ["a", "b"]).groupBy(
-        "nodes", F.col("first.doc").alias("source"), F.col("first.version").alias("source_version"), "path", (F.col("first.place") - F.col("step")).alias("shift")).agg(
-        F.min("step").cast("long").alias("step"), F.count("*").alias("windows"))
-    found = pieces.join(shared.groupBy("nodes").agg(F.collect_list(F.struct("source", "source_version", "path", "shift", "step", "windows")).alias("spans")), "nodes")
-    place = F.col("place") + F.col("step")
-    found = found.select("doc", "version", "place", F.inline("spans")).where("source < doc").select(
-        "doc", "version", "source", "source_version", "path", (F.col("shift") - F.col("place")).alias("shift"), place.alias("place"), (place + F.col("windows")).alias("end"))
-    # A changed word leaves a path and comes back to it, at the same distance, WINDOW windows later.
-    same = ["doc", "version", "source", "source_version", "path", "shift"]
-    order = Window.partitionBy(*same).orderBy("place")
-    broken = found.withColumn("start", F.when(F.coalesce(F.lag("end").over(order) >= F.col("place"), F.lit(False)), None).otherwise(F.col("place")))
-    whole = broken.withColumn("start", F.last("start", ignorenulls=True).over(order)).groupBy(*same, "start").agg(F.max("end").alias("end"))
-    return whole.select("doc", "version", F.col("start").alias("place"), (F.col("end") - F.col("start")).alias("windows"),
-                        "source", (F.col("start") + F.col("shift")).alias("source_place"))
+    volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = 1 + volume // RANGE_BYTES
+
+    def ask(read, answer) -> Broadcast:
+        packed = texts.select("text").mapInArrow(read, "group long, codes binary, marks binary")
+        return share_bitmap(packed.repartition(ranges, "group").sortWithinPartitions("group").mapInArrow(answer, "slot long"), BITMAP_BITS)
+
+    repeated = ask(read_windows(ranges), repeated_codes)
+    cuts = ask(read_nodes(repeated, ranges), cutting_codes)
+    paths = work.save(texts.mapInArrow(read_paths(repeated, cuts), "doc long, version int, place int, windows int, a long, b long"), "paths")
+    sources = paths.groupBy("a", "b").agg(F.min(F.struct("doc", "place")).alias("source"), F.max("doc").alias("last")).where("source.doc < last")
+    return paths.join(sources, ["a", "b"]).where("source.doc < doc").select(
+        "doc", "version", "place", "windows", F.col("source.doc").alias("source"), F.col("source.place").alias("source_place"))
 
 
 @F.arrow_udf(KEPT)

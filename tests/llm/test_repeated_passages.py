@@ -67,12 +67,21 @@ def test_spans_are_equal_to_their_sources(spark, rows):
         assert s.source < s.doc and texts[s.doc][s.place:s.place + size] == texts[s.source][s.source_place:s.source_place + size]
 
 
-def test_a_full_bitmap_changes_nothing(spark, rows, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "BITMAP_BITS", 6)
+def test_full_bitmaps_change_nothing(spark, rows, monkeypatch):
+    def full(taken, bits):
+        return spark.sparkContext.broadcast(b"\xff" * ((1 << bits) // 8))
+
+    monkeypatch.setattr(repeated_passages, "share_bitmap", full)
     got = repeated_passages.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, got), key=str) == expected(rows)
 
 
+def test_many_ranges(spark, rows, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "RANGE_BYTES", 50_000)
+    got = repeated_passages.without_repeats(spark.createDataFrame(rows, SCHEMA).repartition(9)).collect()
+    assert sorted(map(tuple, got), key=str) == expected(rows)
+
+
 def test_empty_table(spark):
     assert repeated_passages.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
