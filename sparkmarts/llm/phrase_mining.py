@@ -5,7 +5,9 @@ all texts of a language, then in some shard it occurs at least its share of
 ``support``. So every shard is mined completely at this lowered support, and only
 phrases frequent in some shard are counted in all others. The locally frequent
 phrases reach the workers as a bitmap of fixed size; what passes it by chance is
-counted too and then falls short of ``support``. All counts are exact.
+counted too and then falls short of ``support``. All counts are exact. On very many
+shards the lowered support reaches 1 and no longer rules anything out; then only the
+parts of a phrase do, which have to be frequent themselves.
 
 Texts are split into pieces at punctuation and line breaks, and pieces into words
 at spaces and tabs; no phrase crosses a piece. Letters A-Z are lower-cased.
@@ -17,6 +19,7 @@ columns aren't read. Very long texts are read whole, in memory that grows with o
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +34,9 @@ from sparkmarts.sources.tables import read_table
 
 SUPPORT, LONGEST, COVERED_PERCENT, TOP = 30, 4, 80, 2000
 SCALE = 2_000_000
-SHARD_BYTES, COUNTED_BYTES, CHUNK_BYTES = 64 << 20, 16 << 20, 1 << 20
+#: Fewer shards lower the support less; these keep a cluster busy and a shard within a worker's memory.
+SHARDS, SHARD_BYTES = 8, 64 << 20
+COUNTED_BYTES, CHUNK_BYTES = 16 << 20, 1 << 20
 BITMAP_BITS = 26
 UNKNOWN = "und"
 STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -123,14 +128,42 @@ def mine_shards(support: int, volumes: dict[str, int]):
     return run
 
 
+def salt(lang: str) -> np.uint64:
+    return np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
+
+
 def phrase_slots(phrases: np.ndarray, lang: str) -> np.ndarray:
-    return slots(phrases ^ np.uint64(int.from_bytes(lang.encode()[:8].ljust(8), "little")), BITMAP_BITS)
+    return slots(phrases ^ salt(lang), BITMAP_BITS)
+
+
+def count_hashes(candidates: Broadcast, shorter: Broadcast | None, size: int):
+    """Texts -> (phrase hash, count) of the candidates; with ``shorter``, only of those whose parts are frequent."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken, frequent = read_bitmap(candidates), shorter and read_bitmap(shorter)
+        for lot in by_language(batches, COUNTED_BYTES):
+            for lang, texts in lot.items():
+                hashes, left = (np.concatenate(part) for part in zip(*[(w.hashes, w.left) for w in chunks(texts)]))
+                found, at = phrase_hashes(hashes, left, size)
+                good = taken[phrase_slots(found, lang)]
+                if shorter:
+                    part, start = phrase_hashes(hashes, left, size - 1)
+                    known = np.zeros(len(hashes), bool)
+                    known[start] = frequent[phrase_slots(part, lang)]
+                    good &= known[at] & known[at + 1]
+                found, counts = np.unique(found[good] ^ salt(lang), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"phrase": found.view(np.int64), "count": counts})
+    return run
+
+
+def salted_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"slot": slots(batch["phrase"].to_numpy().view(np.uint64), BITMAP_BITS)})
 
 
-def count_phrases(bitmap: Broadcast):
-    """Texts -> (lang, size, phrase, count) of the phrases in the bitmap; size 0 counts all words of the language."""
+def spell_phrases(frequent: list[Broadcast]):
+    """Texts -> (lang, size, phrase, count) of the frequent phrases of each size; size 0 counts all words of the language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = read_bitmap(bitmap)
+        taken = [read_bitmap(bitmap) for bitmap in frequent]
         for lot in by_language(batches, COUNTED_BYTES):
             for lang, texts in lot.items():
                 read = list(chunks(texts))
@@ -140,7 +173,7 @@ def count_phrases(bitmap: Broadcast):
                 sizes, phrases, counts = [0], [b""], [len(hashes)]
                 for size in range(1, LONGEST + 1):
                     found, at = phrase_hashes(hashes, left, size)
-                    good = np.flatnonzero(taken[phrase_slots(found, lang)])
+                    good = np.flatnonzero(taken[size - 1][phrase_slots(found, lang)])
                     _, first, times = np.unique(found[good], return_index=True, return_counts=True)
                     at = at[good[first]]
                     phrases += [b" ".join(data[a:b].split()) for a, b in zip(starts[at].tolist(), stops[at + size - 1].tolist())]
@@ -156,11 +189,17 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     # One row per language; languages are few.
     volumes = {r.lang: max(1, r.volume) for r in texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("volume")).collect()}
-    shards = max(1, sum(volumes.values()) // SHARD_BYTES)
-    taken = texts.coalesce(shards).mapInArrow(mine_shards(support, volumes), "slot long")
-    bitmap = share_bitmap(taken, BITMAP_BITS)
-    counted = texts.mapInArrow(count_phrases(bitmap), "lang string, size int, phrase string, count long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= support) | (F.col("size") == 0))
+    shards = max(SHARDS, sum(volumes.values()) // SHARD_BYTES)
+    candidates = share_bitmap(texts.coalesce(shards).mapInArrow(mine_shards(support, volumes), "slot long"), BITMAP_BITS)
+
+    # A phrase is frequent only if its parts are, so longer ones are counted after shorter ones.
+    frequent: list[Broadcast] = []
+    for size in range(1, LONGEST + 1):
+        counted = texts.mapInArrow(count_hashes(candidates, frequent[-1] if frequent else None, size), "phrase long, count long")
+        enough = counted.groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= support)
+        frequent.append(share_bitmap(enough.select("phrase").mapInArrow(salted_slots, "slot long"), BITMAP_BITS))
+    spelled = texts.mapInArrow(spell_phrases(frequent), "lang string, size int, phrase string, count long")
+    return spelled.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= support) | (F.col("size") == 0))
 
 
 def exact(count: Column | str) -> Column:
