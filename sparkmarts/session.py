@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the jobs rely on: UTC wall clock for timestamps, adaptive
-# execution for runtime join selection, partition coalescing and skew splits.
+# execution for runtime join selection, partition coalescing and skew splits, and
+# stream state on disk.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -17,14 +17,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmarts.functions.times import utc_hour_start
 from sparkmarts.operators import fraud as fr
-from sparkmarts.operators.postings import first_per_key
 from sparkmarts.sinks.tables import batch_folder, replace_partitions, write_batch_idempotent, write_batch_once
 from sparkmarts.sources.tables import read_if_exists
-from sparkmarts.sources.messages import EVENT_FIELDS, parse_payment_messages, to_bronze, usable_condition, with_event_time
+from sparkmarts.sources.messages import MESSAGE_SCHEMA, parse_payment_messages, to_bronze, usable_condition, with_event_time
 
 Trigger = dict
 
@@ -52,6 +52,18 @@ def start_bronze(messages: DataFrame, bronze_path: str, checkpoint: str,
 SILVER_DROP = ["json_str", "ingest_time", "is_bad"]
 
 
+def bronze_schema(spark: SparkSession) -> T.StructType:
+    """Columns of the bronze table, which a feed without messages doesn't show."""
+    return to_bronze(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+
+
+def silver_schema(spark: SparkSession) -> T.StructType:
+    """Columns of the silver table with its folders, which a feed of bad messages doesn't show."""
+    profiles = spark.createDataFrame([], ", ".join(["customer_id string", *(f"{c} {t}" for c, t in fr.PROFILE_TYPES.items())]))
+    rows = silver_rows(spark.createDataFrame([], bronze_schema(spark)), profiles)
+    return T.StructType(rows.schema.fields).add("stream", "string").add("batch_id", "integer")
+
+
 def silver_rows(bronze_batch: DataFrame, profiles: DataFrame) -> DataFrame:
     """Usable bronze rows enriched with profiles and flagged, stamped ``silver_ingest_time``."""
     usable = bronze_batch.filter(~F.col("is_bad")).drop(*SILVER_DROP)
@@ -148,35 +160,6 @@ def start_gold_merge(messages: DataFrame, load_profiles: Callable[[], DataFrame]
     return _start(writer, trigger)
 
 
-# ---------------------------------------------------------------- replay dedup
-
-DEDUP_COLUMNS = ["transaction_id", "message_id", "customer_id", "event_time_ts", "amount", "kafka_timestamp"]
-
-
-def start_replay_dedup(messages: DataFrame, out_path: str, checkpoint: str,
-                       trigger: Trigger | None = None) -> StreamingQuery:
-    """Messages -> the first landing of each transaction id, ever.
-
-    Within a batch the earliest message (kafka_timestamp, then message_id) is
-    chosen by a map-side-combined min; ids already emitted by earlier batches
-    are removed with an anti join against the output table, which is the
-    job's durable state.
-    """
-    spark = messages.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_event_time(parse_payment_messages(batch)).filter(usable_condition())
-        first = first_per_key(parsed.select(*DEDUP_COLUMNS), ["transaction_id"], ["kafka_timestamp", "message_id"])
-        emitted = read_if_exists(spark, out_path)
-        if emitted is not None:
-            seen = emitted.filter(F.col("batch_id") < batch_id).select("transaction_id")
-            first = first.join(seen, "transaction_id", "left_anti")
-        write_batch_idempotent(first.select(*DEDUP_COLUMNS), out_path, batch_id)
-
-    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
-
-
 # ---------------------------------------------------------------- feed counters
 
 COUNTER_COLUMNS = ["messages", "events", "fraud_events", "errors"]
@@ -192,6 +175,9 @@ def hourly_counters(messages: DataFrame) -> DataFrame:
                  F.count_if(F.col("corrupt")).alias("errors")))
 
 
+COUNTS_SCHEMA = "bucket_start timestamp, messages long, events long, fraud_events long, errors long, batch_id int"
+
+
 def _sums(rows: DataFrame) -> DataFrame:
     return rows.groupBy("bucket_start").agg(*[F.sum(c).alias(c) for c in COUNTER_COLUMNS])
 
@@ -229,7 +215,7 @@ def start_feed_counters(messages: DataFrame, out_path: str, checkpoint: str, tri
 
 def read_feed_counters(spark: SparkSession, out_path: str) -> DataFrame:
     """All hours so far with running totals: final ones, and open ones as counted up to now (``is_final`` false)."""
-    counts = _sums(spark.read.parquet(f"{out_path}/counts"))
+    counts = _sums(spark.read.schema(COUNTS_SCHEMA).parquet(f"{out_path}/counts"))
     final = read_if_exists(spark, f"{out_path}/final")
     if final is None:
         return fr.running_totals(counts).withColumn("is_final", F.lit(False))
