@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmarts.functions.rounding import INPUT_SCALE, exact_units, half_up_ratio, round_half_up
+from sparkmarts.functions.rounding import LARGEST, exact_decimal, half_up_mean, half_up_sum, round_half_up
 from sparkmarts.functions.times import MICROS_PER_SECOND, utc_hour_start
 
 # Rule thresholds of the fraud engine.
@@ -184,26 +184,16 @@ def customer_daily_summary(silver: DataFrame) -> DataFrame:
     Amounts and risks are summed as exact decimals and rounded half-up (2 dp
     for money, 4 dp for risk); currencies are summed unconverted.
     """
-    amount_units = exact_units(F.col("amount"))
-    risk_units = exact_units(F.col("customer_risk_score"))
-    agg = silver.groupBy(F.col("bronze_date").alias("business_date"), "customer_id").agg(
+    amount, risk = F.col("amount"), F.col("customer_risk_score")
+    return silver.groupBy(F.col("bronze_date").alias("business_date"), "customer_id").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.count_if(F.col("fraud_rule_triggered")).alias("fraud_txn_count"),
-        F.sum(amount_units).alias("_amount_units"),
-        F.count("amount").alias("_amount_n"),
-        F.sum(risk_units).alias("_risk_units"),
-        F.count("customer_risk_score").alias("_risk_n"),
-        F.max("customer_risk_score").alias("_risk_max"),
+        half_up_sum(amount, 2).alias("total_amount"),
+        half_up_mean(amount, 2).alias("avg_amount"),
+        half_up_mean(risk, 4).alias("avg_customer_risk_score"),
+        round_half_up(F.max(risk), 4).alias("max_customer_risk_score"),
         F.count_if(F.col("high_amount_flag")).alias("high_amount_txn_count"),
         F.count_if(F.col("high_customer_risk_flag")).alias("high_risk_txn_count"))
-    return agg.select(
-        "business_date", "customer_id", "txn_count", "fraud_txn_count",
-        F.when(F.col("_amount_n") > 0, half_up_ratio(F.col("_amount_units"), F.lit(1), INPUT_SCALE, 2))
-        .alias("total_amount"),
-        half_up_ratio(F.col("_amount_units"), F.col("_amount_n"), INPUT_SCALE, 2).alias("avg_amount"),
-        half_up_ratio(F.col("_risk_units"), F.col("_risk_n"), INPUT_SCALE, 4).alias("avg_customer_risk_score"),
-        round_half_up(F.col("_risk_max"), 4).alias("max_customer_risk_score"),
-        "high_amount_txn_count", "high_risk_txn_count")
 
 
 def customer_fraud_mart(silver: DataFrame) -> DataFrame:
@@ -211,23 +201,14 @@ def customer_fraud_mart(silver: DataFrame) -> DataFrame:
 
     Like the gold summary but with the maximum risk unrounded.
     """
-    amount_units = exact_units(F.col("amount"))
-    risk_units = exact_units(F.col("customer_risk_score"))
-    agg = silver.groupBy("bronze_date", "customer_id").agg(
+    amount, risk = F.col("amount"), F.col("customer_risk_score")
+    return silver.groupBy("bronze_date", "customer_id").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.count_if(F.col("fraud_rule_triggered")).alias("fraud_transactions"),
-        F.sum(amount_units).alias("_amount_units"),
-        F.count("amount").alias("_amount_n"),
-        F.sum(risk_units).alias("_risk_units"),
-        F.count("customer_risk_score").alias("_risk_n"),
-        F.max("customer_risk_score").alias("max_customer_risk_score"))
-    return agg.select(
-        "bronze_date", "customer_id", "total_transactions", "fraud_transactions",
-        half_up_ratio(F.col("_amount_units"), F.col("_amount_n"), INPUT_SCALE, 2).alias("avg_transaction_amount"),
-        F.when(F.col("_amount_n") > 0, half_up_ratio(F.col("_amount_units"), F.lit(1), INPUT_SCALE, 2))
-        .alias("total_transaction_amount"),
-        half_up_ratio(F.col("_risk_units"), F.col("_risk_n"), INPUT_SCALE, 4).alias("avg_customer_risk_score"),
-        "max_customer_risk_score")
+        half_up_mean(amount, 2).alias("avg_transaction_amount"),
+        half_up_sum(amount, 2).alias("total_transaction_amount"),
+        half_up_mean(risk, 4).alias("avg_customer_risk_score"),
+        F.max(risk).alias("max_customer_risk_score"))
 
 
 def derived_risk_signals(events: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -243,19 +224,21 @@ def derived_risk_signals(events: DataFrame, profiles: DataFrame) -> DataFrame:
 def baseline_risk_score() -> Column:
     """0.08 + min(amount/50000, 0.30) + 0.20 intl + 0.25 high-risk merchant + 0.30 burst, max 0.99, 4 dp.
 
-    Computed on exact decimals and rounded half-up; null when any input is null.
+    Rounded half-up once, from all digits of the amount; null when any input is null.
     """
+    signals = [("is_international", "0.20"), ("is_high_risk_merchant", "0.25"), ("is_velocity_burst", "0.30")]
+    raised = F.lit("0.08").cast("decimal(3,2)")
+    for flag, share in signals:
+        raised = (raised + F.when(F.col(flag), F.lit(share)).otherwise(F.lit("0")).cast("decimal(3,2)")).cast("decimal(3,2)")
     # amount / 50000 as an exact decimal product (a decimal division would round first); from 15000 on the share is capped.
-    amount_share = F.least(F.col("amount"), F.lit(15_000.0)).cast("decimal(20,6)") * F.lit("0.00002").cast("decimal(7,5)")
-    score = (F.lit(0.08).cast("decimal(10,2)")
-             + F.least(amount_share, F.lit(0.30).cast("decimal(10,2)"))
-             + F.when(F.col("is_international"), F.lit(0.20)).otherwise(F.lit(0.0)).cast("decimal(10,2)")
-             + F.when(F.col("is_high_risk_merchant"), F.lit(0.25)).otherwise(F.lit(0.0)).cast("decimal(10,2)")
-             + F.when(F.col("is_velocity_burst"), F.lit(0.30)).otherwise(F.lit(0.0)).cast("decimal(10,2)"))
-    capped = F.least(score, F.lit(0.99).cast("decimal(10,2)"))
-    inputs_present = (F.col("amount").isNotNull() & F.col("is_international").isNotNull()
-                      & F.col("is_high_risk_merchant").isNotNull() & F.col("is_velocity_burst").isNotNull())
-    return F.when(inputs_present, F.round(capped, 4).cast("double"))
+    share = exact_decimal(F.least(F.col("amount"), F.lit(15_000.0))).cast("decimal(31,20)") * F.lit("0.00002").cast("decimal(5,5)")
+    exact = F.round(F.least(share + raised, F.lit("0.99").cast("decimal(3,2)")), 4).cast("double")
+    # Only amounts far below zero have no exact share.
+    score = F.when(F.col("amount") > -LARGEST, exact).otherwise(F.round(F.col("amount") / 50_000 + raised.cast("double"), 4))
+    present = F.col("amount").isNotNull()
+    for flag, _ in signals:
+        present &= F.col(flag).isNotNull()
+    return F.when(present, score)
 
 
 def velocity_counts(events: DataFrame, key: str = "customer_id", ts: str = "event_time_ts",
