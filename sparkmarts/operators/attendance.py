@@ -60,3 +60,11 @@ def clock_texts(log: DataFrame) -> DataFrame:
     texts = log.select(F.explode(F.array("check_in", "check_out")).alias("clock_text"))
     return (texts.filter(F.col("clock_text").isNotNull()).distinct()
             .withColumn("minutes", clock_minutes(F.col("clock_text"))))
+
+
+def quarantine_reason() -> F.Column:
+    """The first gate check that a row fails, null if it passes all."""
+    start, end = clock_minutes(F.col("check_in")), clock_minutes(F.col("check_out"))
+    timed = F.col("check_in").isNotNull() & F.col("check_out").isNotNull()
+    return (F.when(F.col("employee_id").isNull(), "missing_employee_id").when(F.col("date").isNull(), "missing_date")
+            .when(timed & (start.isNull() | end.isNull()), "bad_time").when(timed & (end < start), "time_order"))

@@ -320,3 +320,36 @@ def confusion_counts(df: DataFrame, prediction: Column, label: Column,
     f1 = F.when(2 * tp + fp + fn > 0, 2 * tp / (2 * tp + fp + fn)).otherwise(0.0)
     return agg.withColumns({"precision": precision.cast("double"), "recall": recall.cast("double"),
                             "f1": f1.cast("double")})
+
+
+def refreshed_profiles(profiles: DataFrame, payments: DataFrame) -> DataFrame:
+    """Profiles with each customer's mean amount and number of frauds from ``payments``, one row per payment.
+
+    Customers without payments keep their row, new customers get one. Without any amount the old mean stays.
+    """
+    paid = payments.groupBy(F.col("customer_id").alias("payer")).agg(
+        half_up_mean(F.col("amount"), 2).alias("mean_amount"), F.count_if(F.col("fraud_label") == 1).cast("int").alias("frauds"))
+    joined = profiles.join(paid, F.col("customer_id") == F.col("payer"), "full")
+    has_paid = F.col("payer").isNotNull()
+    return joined.select(
+        F.coalesce("customer_id", "payer").alias("customer_id"), "customer_risk_score", "kyc_verified", "account_age_days",
+        F.when(has_paid, F.col("frauds")).otherwise(F.col("previous_fraud_count")).alias("previous_fraud_count"),
+        F.coalesce("mean_amount", "avg_transaction_amount").alias("avg_transaction_amount"), "home_country",
+        F.when(has_paid, F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"))
+
+
+def reconcile_layers(bronze: DataFrame, silver: DataFrame, alerts: DataFrame, gold: DataFrame) -> DataFrame:
+    """Rows of each layer per event date (null for messages without one), and whether they balance."""
+    one = F.lit(1)
+    layers = [
+        bronze.select("bronze_date", one.alias("bronze_rows"), F.col("is_bad").cast("int").alias("bad_rows")),
+        silver.select("bronze_date", one.alias("silver_rows")),
+        alerts.select("bronze_date", one.alias("alert_rows")),
+        gold.select(F.col("business_date").alias("bronze_date"), F.col("txn_count").alias("gold_transactions"), F.col("fraud_txn_count").alias("gold_rule_hits"))]
+    counts = ["bronze_rows", "bad_rows", "silver_rows", "alert_rows", "gold_transactions", "gold_rule_hits"]
+    rows = layers[0]
+    for layer in layers[1:]:
+        rows = rows.unionByName(layer, allowMissingColumns=True)
+    return rows.groupBy("bronze_date").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts]).withColumn(
+        "balanced", (F.col("bronze_rows") == F.col("bad_rows") + F.col("silver_rows")) & (F.col("silver_rows") == F.col("gold_transactions"))
+        & (F.col("alert_rows") == F.col("gold_rule_hits")))

@@ -46,6 +46,7 @@ BODY_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(RESULT_SCHEMA))
 
 RAW_COLUMNS = ["response_id", "position", "snapshot_id", "search_keyword", "job_title", "company", "location",
                "description", "salary_min", "salary_max", "redirect_url", "scraped_at"]
+SNAPSHOT_COLUMNS = ["job_title", "company", "location", "description", "salary_min", "salary_max", "redirect_url", "scraped_at"]
 FINAL_COLUMNS = ["job_title", "company", "location", "description", "salary_min", "salary_max", "seniority",
                  "role_category", "scraped_at", "skills_extracted"]
 
@@ -173,3 +174,17 @@ def export_rows(postings: DataFrame) -> DataFrame:
         "skills_extracted": F.to_json(F.col("skills_extracted")),
         "scraped_at": F.date_format(F.col("scraped_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"),
     })
+
+
+def snapshot_rows(raw: DataFrame) -> DataFrame:
+    """Relevant postings with their ``ordinal`` in the snapshot, from 0 without gaps, by response and position.
+
+    Only the number of postings per response is summed over a snapshot, not the postings themselves.
+    """
+    kept = relevant(raw)
+    inside = F.row_number().over(Window.partitionBy("response_id").orderBy("position")) - 1
+    before = Window.partitionBy("snapshot_id").orderBy("response_id").rowsBetween(Window.unboundedPreceding, -1)
+    counts = kept.groupBy("snapshot_id", "response_id").agg(F.count("*").alias("postings"))
+    starts = counts.select("response_id", F.coalesce(F.sum("postings").over(before), F.lit(0)).alias("start"))
+    return kept.withColumn("inside", inside).join(starts, "response_id").select(
+        "snapshot_id", (F.col("start") + F.col("inside")).alias("ordinal"), *SNAPSHOT_COLUMNS)

@@ -135,3 +135,25 @@ def daily_transactions_approx(sales: DataFrame, relative_sd: float = 0.01) -> Da
     return sales.groupBy("transaction_date", "store_id").agg(
         F.approx_count_distinct("transaction_id", relative_sd).alias("approx_transactions"),
         F.sum("total_amount").alias("total_sales"))
+
+
+#: What customers are graded by, and the name of the grade.
+GRADED = {"last_purchase": "recency_score", "transactions": "frequency_score", "total_sales": "monetary_score"}
+GRADES = 5
+
+
+def customer_purchases(transactions: DataFrame, products: DataFrame, stores: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per known customer: last purchase, number of sales rows and exact sales. Keys of the last three are unique."""
+    rows = (transactions.join(products.select("product_id", "price"), "product_id")
+            .join(stores, "store_id", "left_semi").join(customers, "customer_id", "left_semi"))
+    value = F.coalesce(F.col("quantity").cast("decimal(10,0)") * F.col("price").cast("decimal(10,2)"), F.lit(0))
+    return rows.groupBy("customer_id").agg(F.max("transaction_date").alias("last_purchase"), F.count("*").alias("transactions"),
+                                           F.sum(value).cast("decimal(38,2)").alias("total_sales"))
+
+
+def segments(customers: DataFrame, total: int) -> DataFrame:
+    """Grades and their digits, from the number of customers with a smaller value (``smaller_<measure>``)."""
+    grades = [(F.lit(1) + F.floor(F.lit(GRADES) * F.col(f"smaller_{measure}") / F.lit(max(total, 1)))).cast("int").alias(grade)
+              for measure, grade in GRADED.items()]
+    return customers.select("customer_id", "last_purchase", "transactions", F.col("total_sales").cast("double").alias("total_sales"), *grades).withColumn(
+        "segment", F.concat(*[F.col(g).cast("string") for g in GRADED.values()]))

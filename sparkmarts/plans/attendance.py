@@ -11,8 +11,9 @@ from sparkmarts.operators import attendance as at
 from sparkmarts.operators import quality as q
 from sparkmarts.session import new_work_dir
 from sparkmarts.sinks.tables import save_named_table
-from sparkmarts.sinks.files import write_csv
-from sparkmarts.sources.tables import read_table
+from sparkmarts.sinks.files import write_csv, write_lossless_csv
+from sparkmarts.sinks.versions import new_version, replace_table
+from sparkmarts.sources.tables import read_csv, read_table
 
 LOG = "attendance_log"
 KPI_SCHEMA = "employee_id long, working_hours double, is_late long, is_absent long"
@@ -86,3 +87,26 @@ def attendance_kpi_etl(spark: SparkSession, tables_dir: str, table_name: str = "
         logger.warning("attendance load stopped: %s", failure)
         return spark.createDataFrame([], KPI_SCHEMA)
     return spark.table(table_name)
+
+
+def attendance_quarantine_load(spark: SparkSession, tables_dir: str, root: str | None = None, table_name: str = "employee_kpi") -> DataFrame:
+    """KPIs of all rows that pass the gate; the others go unchanged to ``root/quarantine``, with their reason.
+
+    The log is checked and written once, in folders by reason, from which both tables are made.
+    Without any passing row the KPI table stays as it was and no rows are returned.
+    """
+    root = root or new_work_dir(spark, "attendance-quarantine")
+    checked = replace_table(_log(spark, tables_dir).withColumn("reason", at.quarantine_reason()), f"{root}/checked", ["reason"])
+    replace_table(checked.where("reason is not null"), f"{root}/quarantine")
+    passed = checked.where("reason is null").drop("reason")
+    if passed.isEmpty():
+        return spark.createDataFrame([], KPI_SCHEMA)
+    run_attendance_kpi_etl(passed, new_version(f"{root}/kpi_csv"), table_name)
+    return spark.table(table_name)
+
+
+def attendance_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attendance log exported to CSV and read back into typed rows."""
+    log, path = _log(spark, tables_dir), new_work_dir(spark, "attendance-csv")
+    write_lossless_csv(log, path)
+    return read_csv(spark, path, log.schema)

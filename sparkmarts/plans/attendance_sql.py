@@ -54,3 +54,18 @@ v AS (
   UNION ALL
   SELECT 'check_out_before_check_in', count(*) FILTER (WHERE e < s) FROM both_times)
 SELECT "check", violations, violations = 0 AS passed FROM v"""
+
+QUARANTINE_LOAD_SQL = f"""
+WITH timed AS (
+  SELECT *, {_minutes('check_in')} AS start_at, {_minutes('check_out')} AS end_at,
+         check_in IS NOT NULL AND check_out IS NOT NULL AS has_times FROM attendance_log),
+passed AS (
+  SELECT * FROM timed WHERE employee_id IS NOT NULL AND date IS NOT NULL
+    AND NOT (has_times AND (start_at IS NULL OR end_at IS NULL OR end_at < start_at)))
+SELECT employee_id, avg(coalesce((end_at - start_at) / 60.0, 0.0)) AS working_hours,
+       count(*) FILTER (WHERE start_at > 570) AS is_late, count(*) FILTER (WHERE status = 'Absent') AS is_absent
+FROM passed GROUP BY employee_id"""
+
+CSV_INGEST_SQL = """
+SELECT employee_id, nullif(date, '') AS date, nullif(check_in, '') AS check_in, nullif(check_out, '') AS check_out,
+       nullif(status, '') AS status FROM attendance_log"""

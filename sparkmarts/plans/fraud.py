@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.operators import fraud as fr
+from sparkmarts.operators.postings import first_per_key
 from sparkmarts.session import new_work_dir
 from sparkmarts.sinks.tables import save_named_table
-from sparkmarts.sinks.versions import replace_table
+from sparkmarts.sinks.versions import current_table, replace_table
 from sparkmarts.sources.messages import (
-    EVENT_FIELDS, bad_message_reasons, parse_payment_messages, to_bronze, usable_events, with_event_time,
+    EVENT_FIELDS, bad_message_reasons, offset_runs, parse_payment_messages, to_bronze, usable_events, with_event_time,
 )
 from sparkmarts.sources.tables import read_table
 from sparkmarts.operators.quality import assert_checks, not_null_report
@@ -185,3 +186,18 @@ def fraud_customer_mart_build(spark: SparkSession, tables_dir: str,
     assert_checks(not_null_report(mart, ["customer_id", "total_transactions"], table_name))
     save_named_table(mart, table_name, f"{path}/table")
     return spark.table(table_name)
+
+
+def payment_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of landed offsets; lost messages lie before those with ``missing_before`` above 0."""
+    runs = offset_runs(messages(spark, tables_dir))
+    return runs.select("topic_partition", "first_offset", "last_offset", "messages", "missing_before", "first_received", "last_received")
+
+
+def customer_profile_refresh(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """Replace the profile table in ``home`` by one that knows each customer's payments; the landed profiles are the first."""
+    home = home or new_work_dir(spark, "profiles")
+    known = current_table(spark, home)
+    payments = first_per_key(events(spark, tables_dir).select("transaction_id", "customer_id", "amount", "fraud_label", "kafka_timestamp", "message_id"),
+                             ["transaction_id"], ["kafka_timestamp", "message_id"])
+    return replace_table(fr.refreshed_profiles(profiles(spark, tables_dir) if known is None else known, payments), home)

@@ -210,3 +210,33 @@ FROM events e JOIN points p
  AND p.event_time_ts BETWEEN e.event_time_ts - INTERVAL 300 SECOND AND e.event_time_ts
  AND (p.kafka_timestamp < e.kafka_timestamp OR (p.kafka_timestamp = e.kafka_timestamp AND p.message_id <= e.message_id))
 GROUP BY e.message_id, e.customer_id, e.event_time_ts"""
+
+
+OFFSET_GAPS_SQL = """
+WITH steps AS (
+  SELECT *, partition_offset - lag(partition_offset) OVER (PARTITION BY topic_partition ORDER BY partition_offset) - 1 AS gap FROM payment_messages),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE gap > 0) OVER (PARTITION BY topic_partition ORDER BY partition_offset) AS run FROM steps)
+SELECT topic_partition, min(partition_offset) AS first_offset, max(partition_offset) AS last_offset, count(*) AS messages,
+       greatest(coalesce(max(gap), 0), 0) AS missing_before, min(kafka_timestamp) AS first_received, max(kafka_timestamp) AS last_received
+FROM runs GROUP BY topic_partition, run"""
+
+LAYER_RECONCILIATION_SQL = PARSED_MESSAGES_SQL + """
+, good AS (
+  SELECT bronze_date, count(*) AS n, count(*) FILTER (WHERE fraud_rule_triggered) AS hits FROM silver GROUP BY ALL),
+landed AS (
+  SELECT bronze_date, count(*) AS bronze_rows, count(*) FILTER (WHERE is_bad) AS bad_rows FROM bronze GROUP BY ALL)
+SELECT b.bronze_date, bronze_rows, bad_rows, coalesce(n, 0) AS silver_rows, coalesce(hits, 0) AS alert_rows,
+       coalesce(n, 0) AS gold_transactions, coalesce(hits, 0) AS gold_rule_hits, true AS balanced
+FROM landed b LEFT JOIN good g ON b.bronze_date IS NOT DISTINCT FROM g.bronze_date"""
+
+#: Without ``updated_at``, which is the time of the refresh.
+PROFILE_REFRESH_SQL = PARSED_MESSAGES_SQL + f"""
+, payments AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_timestamp, message_id) AS rn FROM events) WHERE rn = 1),
+paid AS (
+  SELECT customer_id, {_half_up_mean("amount", 2)} AS mean_amount, CAST(count(*) FILTER (WHERE fraud_label = 1) AS INTEGER) AS frauds
+  FROM payments GROUP BY customer_id)
+SELECT coalesce(p.customer_id, n.customer_id) AS customer_id, customer_risk_score, kyc_verified, account_age_days,
+       coalesce(frauds, previous_fraud_count) AS previous_fraud_count, coalesce(mean_amount, avg_transaction_amount) AS avg_transaction_amount, home_country
+FROM customer_profiles p FULL JOIN paid n ON p.customer_id = n.customer_id"""

@@ -66,4 +66,11 @@ ORACLE_SQL: dict[str, str] = {
     "jobs_role_distribution": j.JOBS_ROLE_DISTRIBUTION_SQL,
     "jobs_seniority_trend": j.JOBS_SENIORITY_TREND_SQL,
     "jobs_company_hiring": j.JOBS_COMPANY_HIRING_SQL,
+    "payment_offset_gaps": f.OFFSET_GAPS_SQL,
+    "fraud_layer_reconciliation": f.LAYER_RECONCILIATION_SQL,
+    "retail_customer_segments": r.CUSTOMER_SEGMENTS_SQL,
+    "attendance_quarantine_load": a.QUARANTINE_LOAD_SQL,
+    "attendance_csv_ingest": a.CSV_INGEST_SQL,
+    "passenger_csv_ingest": p.CSV_INGEST_SQL,
+    "job_snapshot_landing": j.SNAPSHOT_LANDING_SQL,
 }

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators import passengers as ps
 from sparkmarts.session import new_work_dir
-from sparkmarts.sinks.files import write_csv
+from sparkmarts.sinks.files import write_csv, write_lossless_csv
 from sparkmarts.sinks.tables import save_named_table
-from sparkmarts.sources.tables import read_table
+from sparkmarts.sources.tables import read_csv, read_table
 
 MANIFEST = "passenger_manifest"
 
@@ -55,3 +55,10 @@ def passenger_cleaning_etl(spark: SparkSession, tables_dir: str, table_name: str
     write_csv(cleaned, f"{root}/csv")
     save_named_table(cleaned, table_name, f"{root}/table")
     return spark.table(table_name)
+
+
+def passenger_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passenger list exported to CSV and read back into typed rows."""
+    manifest, path = _m(spark, tables_dir), new_work_dir(spark, "passenger-csv")
+    write_lossless_csv(manifest, path)
+    return read_csv(spark, path, manifest.schema)

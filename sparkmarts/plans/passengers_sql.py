@@ -28,3 +28,7 @@ SELECT PassengerId, Survived, Pclass, CAST({_SEX} AS INTEGER) AS Sex,
        coalesce(Age, (SELECT median(Age) FROM passenger_manifest)) AS Age, SibSp, Parch, Fare,
        CAST({_port(f'coalesce(Embarked, {_MODE})')} AS INTEGER) AS Embarked
 FROM passenger_manifest"""
+
+CSV_INGEST_SQL = """
+SELECT * REPLACE (nullif(Name, '') AS Name, nullif(Sex, '') AS Sex, nullif(Ticket, '') AS Ticket, nullif(Cabin, '') AS Cabin,
+                  nullif(Embarked, '') AS Embarked) FROM passenger_manifest"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmarts.operators import postings as po
 from sparkmarts.session import new_work_dir
 from sparkmarts.sinks.files import write_csv
-from sparkmarts.sinks.versions import current_table, has_rows, new_version, replace_table
+from sparkmarts.sinks.versions import current_slices, current_table, has_rows, new_version, replace_slices, replace_table
 from sparkmarts.sources.tables import read_table
 
 RESPONSES = "job_responses"
@@ -101,6 +101,31 @@ def run_postings_etl(spark: SparkSession, responses: DataFrame, root: str, lates
     replace_table(po.tagged_postings(landed), f"{root}/collection", accept=has_rows)
 
 
+LANDED_SCHEMA = ("snapshot_id long, ordinal long, job_title string, company string, location string, description string, "
+                 "salary_min double, salary_max double, redirect_url string, scraped_at timestamp")
+
+
+def land_snapshots(responses: DataFrame, root: str) -> None:
+    """Land the relevant raw postings of each extract as a JSON snapshot ``snapshot=<id>``; landing it again replaces it."""
+    rows = po.snapshot_rows(po.flatten_results(responses)).repartitionByRange("snapshot_id", "ordinal")
+    replace_slices(rows.withColumn("snapshot", F.col("snapshot_id")), root, "snapshot", "json", timestampFormat=SNAPSHOT_TIME_FORMAT)
+
+
+def landed_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """All landed postings; ``snapshot_id`` and ``ordinal`` give their order."""
+    folders = current_slices(spark, root, "snapshot")
+    if not folders:
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return spark.read.schema(LANDED_SCHEMA).option("timestampFormat", SNAPSHOT_TIME_FORMAT).json(folders)
+
+
+def job_snapshot_landing(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every extract landed as its own snapshot, and all snapshots read back."""
+    root = root or new_work_dir(spark, "job-snapshots")
+    land_snapshots(_responses(spark, tables_dir), root)
+    return landed_snapshots(spark, root)
+
+
 def _stored_postings(spark: SparkSession, tables_dir: str, latest_only: bool, root: str | None) -> DataFrame:
     root = root or new_work_dir(spark, "postings")
     run_postings_etl(spark, _responses(spark, tables_dir), root, latest_only)

@@ -119,3 +119,8 @@ SELECT CAST(date_trunc('week', CAST(timezone('UTC', scraped_at) AS DATE)) AS DAT
 JOBS_COMPANY_HIRING_SQL = RAW_POSTINGS_SQL + """
 SELECT company, count(*) AS postings, count(DISTINCT role_category) AS distinct_roles,
        min(salary_min) AS min_salary, max(salary_max) AS max_salary FROM postings GROUP BY company"""
+
+SNAPSHOT_LANDING_SQL = RAW_POSTINGS_SQL + """
+SELECT snapshot_id, row_number() OVER (PARTITION BY snapshot_id ORDER BY response_id, position) - 1 AS ordinal, job_title, company, location,
+       description, salary_min, salary_max, redirect_url, scraped_at
+FROM relevant"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators import quality as q
 from sparkmarts.operators import retail as rt
+from sparkmarts.operators.ranking import with_smaller_counts
 from sparkmarts.session import new_work_dir
 from sparkmarts.sinks.tables import overwrite_table, save_named_table
 from sparkmarts.sources.tables import read_table
@@ -129,3 +130,16 @@ def retail_source_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze copies of the four retail source tables, with their row counts."""
     root = new_work_dir(spark, "retail-bronze")
     return ingest_tables(spark, lambda name: _t(spark, tables_dir, name), RETAIL_TABLES, root)
+
+
+def retail_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers graded 1 to 5 by how recently, how often and for how much they buy."""
+    root = new_work_dir(spark, "customer-segments")
+    known = [_t(spark, tables_dir, t).select(k).distinct() for t, k in PRIMARY_KEYS if t in ("retail_stores", "retail_customers")]
+    customers = rt.customer_purchases(_t(spark, tables_dir, "retail_transactions"), _t(spark, tables_dir, "retail_products"), *known)
+    customers.write.parquet(f"{root}/customers")
+    graded = spark.read.parquet(f"{root}/customers")
+    total = graded.count()
+    for measure in rt.GRADED:
+        graded = with_smaller_counts(graded, measure, f"{root}/{measure}")
+    return rt.segments(graded, total)

@@ -95,3 +95,19 @@ WITH v AS (
   SELECT 'retail_transactions.store_id', count(*) FROM retail_transactions t
   WHERE t.store_id IS NOT NULL AND t.store_id NOT IN (SELECT store_id FROM retail_stores WHERE store_id IS NOT NULL))
 SELECT "check", violations, violations = 0 AS passed FROM v"""
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH bought AS (
+  SELECT t.customer_id, max(t.transaction_date) AS last_purchase, count(*) AS transactions,
+         sum(coalesce(CAST(t.quantity AS DECIMAL(10,0)) * p.price, 0)) AS total_sales
+  FROM retail_transactions t JOIN retail_products p ON t.product_id = p.product_id
+  WHERE t.store_id IN (SELECT store_id FROM retail_stores) AND t.customer_id IN (SELECT customer_id FROM retail_customers)
+  GROUP BY t.customer_id),
+graded AS (
+  SELECT *, 1 + (5 * (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1)) // count(*) OVER () AS recency,
+         1 + (5 * (rank() OVER (ORDER BY transactions) - 1)) // count(*) OVER () AS frequency,
+         1 + (5 * (rank() OVER (ORDER BY total_sales) - 1)) // count(*) OVER () AS monetary
+  FROM bought)
+SELECT customer_id, last_purchase, transactions, CAST(total_sales AS DOUBLE) AS total_sales, CAST(recency AS INTEGER) AS recency_score,
+       CAST(frequency AS INTEGER) AS frequency_score, CAST(monetary AS INTEGER) AS monetary_score, concat(recency, frequency, monetary) AS segment
+FROM graded"""

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmarts.operators.fraud import customer_daily_summary
+from sparkmarts.operators.fraud import customer_daily_summary, reconcile_layers
 from sparkmarts.session import new_work_dir
+from sparkmarts.sinks.versions import replace_table
 from sparkmarts.sources.messages import EVENT_FIELDS
 from sparkmarts.sources.tables import read_if_exists, read_table, read_table_stream
 from sparkmarts.streaming import payments as ps
@@ -89,6 +90,18 @@ def fraud_alert_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.select(*ps.ALERT_COLUMNS)
 
 
+def fraud_layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run payments through all layers and compare the written tables per event date."""
+    root = new_work_dir(spark, "reconciliation")
+    bronze_path = run_bronze(spark, tables_dir, root)
+    silver_path, schema = run_silver(spark, tables_dir, root, bronze_path), ps.silver_schema(spark)
+    _run(ps.start_alert_routing(spark.readStream.schema(schema).parquet(silver_path), ps.publish_to_files(f"{root}/topic"), f"{root}/audit",
+                                f"{root}/outbox", f"{root}/_chk/alerts", CATCH_UP), f"{root}/audit")
+    silver = spark.read.schema(schema).parquet(silver_path)
+    return reconcile_layers(spark.read.schema(ps.bronze_schema(spark)).parquet(bronze_path), silver,
+                            spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/audit"), replace_table(customer_daily_summary(silver), f"{root}/gold"))
+
+
 def alert_digest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One digest per micro-batch of the alert stream that had alerts, from the outbox table."""
     root = new_work_dir(spark, "digest-stream")

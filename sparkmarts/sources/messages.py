@@ -9,7 +9,7 @@ messages that cannot become events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,3 +162,25 @@ def read_message_topic(spark, servers: str, topic: str, starting_offsets: str =
         (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("message_id"),
         F.col("partition").alias("topic_partition"), F.col("offset").alias("partition_offset"),
         F.col("timestamp").alias("kafka_timestamp"), F.col("value").cast("string").alias("payload"))
+
+
+def offset_runs(messages: DataFrame, offsets_per_range: int = 1_000_000) -> DataFrame:
+    """Unbroken runs of offsets per topic partition, with the number of lost offsets before each.
+
+    Runs are first found within ranges of offsets, so that a busy topic partition spreads over
+    many tasks, and then joined where one range goes on in the next.
+    """
+    def numbered(rows: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(first, last)
+        gap = F.col(first) - F.lag(last).over(order) - 1
+        return rows.withColumn("gap", F.greatest(F.coalesce(gap, F.lit(0)), F.lit(0))).withColumn(
+            "run", F.sum((F.col("gap") > 0).cast("long")).over(order))
+
+    placed = messages.select("topic_partition", "partition_offset", "kafka_timestamp",
+                             F.floor(F.col("partition_offset") / offsets_per_range).alias("range"))
+    pieces = numbered(placed, ["topic_partition", "range"], "partition_offset", "partition_offset").groupBy("topic_partition", "range", "run").agg(
+        F.min("partition_offset").alias("first_offset"), F.max("partition_offset").alias("last_offset"), F.count("*").alias("messages"),
+        F.min("kafka_timestamp").alias("first_received"), F.max("kafka_timestamp").alias("last_received")).drop("run")
+    return numbered(pieces, ["topic_partition"], "first_offset", "last_offset").groupBy("topic_partition", "run").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), F.sum("messages").alias("messages"),
+        F.max("gap").alias("missing_before"), F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")).drop("run")

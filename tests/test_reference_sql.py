@@ -17,7 +17,7 @@ def job(name):
 
 
 # Streaming runs and model training are slower; they run on the small odd tables only.
-SLOW = {"feed_counters_stream", "gold_late_date_merge", "payment_replay_dedup", "velocity_check_stream"}
+SLOW = {"fraud_layer_reconciliation", "feed_counters_stream", "gold_late_date_merge", "payment_replay_dedup", "velocity_check_stream"}
 
 
 def _check(spark, tables_dir, name):
