@@ -13,14 +13,33 @@ EMBARKED_CODES = {"S": 0, "C": 1, "Q": 2}
 FREE_TEXT_COLUMNS = ["Name", "Ticket", "Cabin"]
 
 
-def exact_median(df: DataFrame, column: str) -> float | None:
+def exact_median(df: DataFrame, column: str, buckets: int = 1000, held: int = 10_000) -> float | None:
     """Exact median (mean of the two middle values for an even count) of non-null values.
 
-    Spark's exact ``percentile`` keeps one counter per distinct value, so its
-    memory follows the number of distinct values, not rows; use
-    ``approx_median`` for columns with unbounded distinct values.
+    Each pass counts the values of a range in ``buckets`` and goes on with the bucket that
+    holds the middle, until that has one value or at most ``held`` rows, which are fetched.
     """
-    return df.agg(F.percentile(F.col(column), 0.5)).first()[0]
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    count, low, high = values.agg(F.count("*"), F.min("v"), F.max("v")).first()
+    if not count:
+        return None
+
+    def of_rank(rank: int) -> float:
+        """The value that ``rank`` others precede."""
+        rows, size, least, most = values, count, low, high
+        while least < most and size > held:
+            # Halves first, as the width of a range may exceed the largest double.
+            place = F.least(F.floor((F.col("v") / 2 - least / 2) / (most / 2 - least / 2) * buckets), F.lit(buckets - 1))
+            found = rows.groupBy(place.alias("place")).agg(F.count("*").alias("n"), F.min("v").alias("least"), F.max("v").alias("most")).orderBy("place").collect()
+            for bucket in found:
+                if rank < bucket.n:
+                    break
+                rank -= bucket.n
+            size, least, most = bucket.n, bucket.least, bucket.most
+            rows = values.where(F.col("v").between(least, most))
+        return least if least == most else sorted(r.v for r in rows.collect())[rank]
+
+    return (of_rank((count - 1) // 2) + of_rank(count // 2)) / 2 if count % 2 == 0 else of_rank(count // 2)
 
 
 def approx_median(df: DataFrame, column: str, accuracy: int = 100_000) -> float | None:

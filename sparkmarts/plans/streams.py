@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators.fraud import customer_daily_summary, reconcile_layers
 from sparkmarts.session import new_work_dir
-from sparkmarts.sinks.versions import replace_table
+from sparkmarts.sinks.versions import read_slices, replace_table
 from sparkmarts.sources.messages import EVENT_FIELDS
 from sparkmarts.sources.tables import read_if_exists, read_table, read_table_stream
 from sparkmarts.streaming import payments as ps
@@ -120,9 +120,9 @@ def gold_late_date_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "gold-merge")
     _run(ps.start_gold_merge(_messages_stream(spark, tables_dir),
                              lambda: read_table(spark, tables_dir, "customer_profiles"),
-                             f"{root}/silver", f"{root}/gold", f"{root}/_chk/gold", CATCH_UP), f"{root}/gold")
+                             f"{root}/silver", f"{root}/gold", f"{root}/_chk/gold", CATCH_UP))
     schema = customer_daily_summary(spark.createDataFrame([], ps.silver_schema(spark))).schema
-    return spark.read.schema(schema).parquet(f"{root}/gold").select(*schema.names)
+    return read_slices(spark, f"{root}/gold", "business_date", schema)
 
 
 def payment_silver_dedup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -155,5 +155,5 @@ def velocity_check_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "velocity-stream")
     _run(start_velocity_stream(_messages_stream(spark, tables_dir), f"{root}/velocity", f"{root}/history",
                                f"{root}/_chk", CATCH_UP), f"{root}/velocity")
-    return spark.read.schema("message_id long, customer_id string, event_time_ts timestamp, velocity_count long, velocity_flag boolean").parquet(
-        f"{root}/velocity")
+    schema = "message_id long, customer_id string, event_time_ts timestamp, velocity_count long, velocity_flag boolean"
+    return spark.read.schema(schema).parquet(f"{root}/velocity").drop("batch_id")

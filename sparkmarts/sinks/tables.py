@@ -16,12 +16,6 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; others stay (dynamic overwrite)."""
-    (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(path))
-
-
 def save_named_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> None:
     """Create or replace catalog table ``name``; stored at ``path`` when given."""
     writer = df.write.mode("overwrite").format(fmt)
@@ -41,6 +35,11 @@ def batch_folder(spark: SparkSession, path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/stream={stream}/batch_id={batch_id}"
 
 
+def write_stream_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the running stream's micro-batch under ``path``; a replay replaces it, a new stream leaves it alone."""
+    df.write.mode("overwrite").parquet(batch_folder(df.sparkSession, path, batch_id))
+
+
 def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write a micro-batch unless an earlier attempt has committed it, so that its files never change."""
     folder = batch_folder(df.sparkSession, path, batch_id)

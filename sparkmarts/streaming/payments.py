@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmarts.functions.times import utc_hour_start
 from sparkmarts.operators import fraud as fr
-from sparkmarts.sinks.tables import batch_folder, replace_partitions, write_batch_idempotent, write_batch_once
+from sparkmarts.sinks.tables import batch_folder, write_batch_idempotent, write_batch_once, write_stream_batch
+from sparkmarts.sinks.versions import replace_slices
 from sparkmarts.sources.tables import read_if_exists
 from sparkmarts.sources.messages import MESSAGE_SCHEMA, parse_payment_messages, to_bronze, usable_condition, with_event_time
 
@@ -97,13 +98,13 @@ ALERT_COLUMNS = ["message_id", "alert_key", "alert_id", "transaction_id", "custo
 
 
 def publish_to_files(root: str) -> Callable[[DataFrame, int], None]:
-    """Alert publisher writing ``(key, value)`` JSON messages to ``root/batch_id=<n>``.
+    """Alert publisher writing ``(key, value)`` JSON messages to a folder per stream and batch under ``root``.
 
     For a broker, pass a publisher that writes the same two columns with
     ``df.write.format("kafka")``; delivery is then at-least-once.
     """
     def publish(messages: DataFrame, batch_id: int) -> None:
-        messages.write.mode("overwrite").json(f"{root.rstrip('/')}/batch_id={batch_id}")
+        messages.write.mode("overwrite").json(batch_folder(messages.sparkSession, root, batch_id))
     return publish
 
 
@@ -121,10 +122,10 @@ def start_alert_routing(silver: DataFrame, publish: Callable[[DataFrame, int], N
             if alerts.isEmpty():
                 return
             publish(fr.keyed_json(alerts, "alert_key", [c for c in ALERT_COLUMNS]), batch_id)
-            write_batch_idempotent(alerts, audit_path, batch_id)
+            write_stream_batch(alerts, audit_path, batch_id)
             digest = fr.alert_digest(alerts.withColumn("batch_id", F.lit(batch_id)), ["batch_id"], digest_size,
                                      F.format_string("Fraud alerts batch %d: %d alert(s)", "batch_id", "alert_count"), "- ")
-            write_batch_idempotent(digest.drop("batch_id"), outbox_path, batch_id)
+            write_stream_batch(digest.drop("batch_id"), outbox_path, batch_id)
         finally:
             alerts.unpersist()
 
@@ -139,8 +140,9 @@ def start_gold_merge(messages: DataFrame, load_profiles: Callable[[], DataFrame]
     """Messages -> silver append, then recompute and replace only the gold dates a batch touched.
 
     Late events land in their own event date, whose partition is rebuilt from
-    all silver rows of that date so far. Dynamic partition overwrite replaces
-    each touched ``business_date`` folder as a whole; other dates stay.
+    all silver rows of that date so far. A new version of the touched dates is
+    published at once, so readers (``read_slices``) see each date's old or new rows,
+    never none; other dates stay.
     """
     spark = messages.sparkSession
 
@@ -154,7 +156,7 @@ def start_gold_merge(messages: DataFrame, load_profiles: Callable[[], DataFrame]
         if not dates:
             return
         so_far = spark.read.parquet(silver_path).filter(F.col("bronze_date").isin(dates))
-        replace_partitions(fr.customer_daily_summary(so_far), gold_path, ["business_date"])
+        replace_slices(fr.customer_daily_summary(so_far), gold_path, "business_date")
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

@@ -9,15 +9,15 @@ State is a history table of all usable events seen so far, written per
 micro-batch and partitioned by event day. Each batch reads only the days it
 touches and is joined with the history of its (customer, time bucket) groups; rows are hash-partitioned by (customer, bucket), each
 bucket also holding the last ``t`` seconds of the previous one, sorted within
-partitions by arrival, and swept once by ``mapInPandas`` keeping the group's
-event times in a sorted list. A heavy customer is thus split across buckets,
-and no group is materialised as a whole.
+partitions by arrival, and swept once by ``mapInPandas`` with running sums over the
+group's event times. A heavy customer is thus split across buckets of time.
 """
 
 from __future__ import annotations
 
 import bisect
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,32 +30,70 @@ HISTORY_COLUMNS = ["message_id", "customer_id", "transaction_id", "_us", "_arriv
 SWEEP_SCHEMA = "message_id long, customer_id string, _us long, velocity_count long"
 
 
+class WindowCounts:
+    """Distinct ids in the window before any time, while ids arrive in any order of time.
+
+    An id adds 1 at each of its times and takes it back when its window ends or the id comes
+    again, whichever is first. The sum up to a time is the distinct count there. Sums are kept
+    in a binary indexed tree over all times of the group, so an arrival takes logarithmic time.
+    """
+
+    def __init__(self, times: np.ndarray, window_us: int):
+        self.window = window_us
+        self.places = np.unique(np.concatenate([times, times + window_us + 1])).tolist()
+        self.sums = [0] * (len(self.places) + 1)
+        self.seen: dict[str, list[int]] = {}
+
+    def _change(self, time: int, by: int) -> None:
+        k = bisect.bisect_left(self.places, time) + 1
+        while k < len(self.sums):
+            self.sums[k] += by
+            k += k & -k
+
+    def add(self, name: str, time: int) -> None:
+        known = self.seen.setdefault(name, [])
+        k = bisect.bisect_left(known, time)
+        if k < len(known) and known[k] == time:
+            return
+        end = time + self.window + 1
+        if k and known[k - 1] + self.window + 1 > time:
+            self._change(min([known[k - 1] + self.window + 1, *known[k:k + 1]]), 1)
+            self._change(time, -1)
+        self._change(time, 1)
+        self._change(min([end, *known[k:k + 1]]), -1)
+        known.insert(k, time)
+
+    def at(self, time: int) -> int:
+        k, total = bisect.bisect_right(self.places, time), 0
+        while k:
+            total += self.sums[k]
+            k -= k & -k
+        return total
+
+
 def _sweep(window_us: int):
-    """Partition sweep over rows sorted by (customer, bucket, arrival); groups may span Arrow batches."""
+    """Count the windows of rows sorted by (customer, bucket, arrival); a group is one customer's bucket of time."""
+    def counted(group: pd.DataFrame) -> pd.DataFrame:
+        counts, found = WindowCounts(group["_us"].to_numpy(), window_us), []
+        for name, time, probe in zip(group["transaction_id"], group["_us"].tolist(), group["_probe"]):
+            counts.add(name, time)
+            found.append(counts.at(time) if probe else 0)
+        return group.assign(velocity_count=np.array(found, np.int64))[group["_probe"].to_numpy(bool)][["message_id", "customer_id", "_us", "velocity_count"]]
+
     def run(batches):
-        key = None
-        times: list[tuple[int, str]] = []
-        last: dict = {}
-        for pdf in batches:
-            ids, customers, counts, stamps = [], [], [], []
-            cols = [pdf[c].to_numpy() for c in ("customer_id", "_bucket", "message_id", "transaction_id", "_us", "_probe")]
-            for customer, bucket, mid, txn, us, probe in zip(*cols):
-                if (customer, bucket) != key:
-                    key, times, last = (customer, bucket), [], {}
-                if us not in last.setdefault(txn, []):
-                    last[txn].append(us)
-                    bisect.insort(times, (us, txn))
-                if probe:
-                    low, high = bisect.bisect_left(times, (us - window_us,)), bisect.bisect_left(times, (us + 1,))
-                    count = len({known for _, known in times[low:high]})
-                    ids.append(mid)
-                    customers.append(customer)
-                    counts.append(count)
-                    stamps.append(us)
-            yield pd.DataFrame({"message_id": pd.Series(ids, dtype="int64"),
-                                "customer_id": pd.Series(customers, dtype=object),
-                                "_us": pd.Series(stamps, dtype="int64"),
-                                "velocity_count": pd.Series(counts, dtype="int64")})
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            if not len(rest):
+                continue
+            keys = rest["customer_id"].ne(rest["customer_id"].shift()) | rest["_bucket"].ne(rest["_bucket"].shift())
+            starts = np.flatnonzero(keys.to_numpy())
+            # The last group may go on in the next batch.
+            for low, high in zip(starts, starts[1:]):
+                yield counted(rest.iloc[low:high])
+            rest = rest.iloc[starts[-1]:].reset_index(drop=True)
+        if rest is not None and len(rest):
+            yield counted(rest)
     return run
 
 

@@ -1,18 +1,26 @@
 """Loads that keep, replace or reject rows, on made-up tables."""
 
+import datetime
 import itertools
 import json
 import os
+import random
+import statistics
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkmarts.operators import fraud as fr
+from sparkmarts.operators.passengers import exact_median
 from sparkmarts.operators.ranking import with_smaller_counts
 from sparkmarts.plans import attendance, fraud, fraud_sql, postings
+from sparkmarts.sinks import versions
 from sparkmarts.sinks.files import write_lossless_csv
 from sparkmarts.sinks.versions import current_table
 from sparkmarts.sources.messages import offset_runs
 from sparkmarts.sources.tables import read_csv
+from sparkmarts.streaming.velocity import WindowCounts
 from tests.compare import diff, duckdb_rows
 
 
@@ -105,3 +113,37 @@ def test_smaller_values_are_counted_over_all_ranges(spark, tmp_path):
     frame = spark.createDataFrame([(v,) for v in values], "v long").repartition(5)
     got = with_smaller_counts(frame, "v", str(tmp_path / "ranges")).distinct().collect()
     assert {r.v: r.smaller_v for r in got} == {v: sum((w is not None, w or 0) < (v is not None, v or 0) for w in values) for v in set(values)}
+
+
+def test_median_of_many_values_is_exact(spark):
+    rng = random.Random(2)
+    for values in ([5.0], [1.0, 2.0], [3.0] * 90 + [7.0] * 90, [rng.gauss(0, 1) for _ in range(2001)], [rng.choice([1e300, -1e308, 0.1, 1e-300]) for _ in range(500)],
+                   [float(rng.randint(0, 9)) for _ in range(1000)], [2.0 ** k for k in range(-400, 400)]):
+        frame = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+        assert exact_median(frame, "v", buckets=10, held=20) == pytest.approx(statistics.median(values), rel=1e-15)
+    assert exact_median(spark.createDataFrame([(None,)], "v double"), "v") is None
+
+
+def test_a_reader_sees_each_date_before_and_after_it_is_replaced(spark, tmp_path, monkeypatch):
+    home, schema = str(tmp_path), spark.createDataFrame([], "n int, day date").schema
+    days = [datetime.date(2026, 3, d) for d in (1, 2)]
+
+    def seen():
+        return sorted((r.day.day, r.n) for r in versions.read_slices(spark, home, "day", schema).collect())
+
+    assert seen() == []
+    versions.replace_slices(spark.createDataFrame([(1, days[0]), (1, days[1])], schema), home, "day")
+    states = []
+    publish = versions._publish
+    monkeypatch.setattr(versions, "_publish", lambda *at: (states.append(seen()), publish(*at)))
+    versions.replace_slices(spark.createDataFrame([(2, days[1])], schema), home, "day")
+    assert [*states, seen()] == [[(1, 1), (2, 1)], [(1, 1), (2, 2)]]
+
+
+def test_windows_count_distinct_ids_in_any_order():
+    rng = random.Random(5)
+    arrivals = [(f"t{rng.randrange(60)}", rng.randrange(400)) for _ in range(600)]
+    counts = WindowCounts(np.array([t for _, t in arrivals]), 50)
+    for k, (name, time) in enumerate(arrivals):
+        counts.add(name, time)
+        assert counts.at(time) == len({n for n, t in arrivals[:k + 1] if time - 50 <= t <= time})

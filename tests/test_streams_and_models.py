@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkmarts.operators import ml
 from sparkmarts.plans import fraud, passengers, retail
 from sparkmarts.plans import ml as ml_plans
+from sparkmarts.sinks.versions import read_slices
 from sparkmarts.sources.messages import MESSAGE_SCHEMA
 from sparkmarts.streaming import payments as ps
 
@@ -46,8 +47,8 @@ def test_gold_merge_over_batches_equals_full_refresh(spark, odd, tmp_path):
     q = ps.start_gold_merge(stream, lambda: profiles, f"{root}/silver", f"{root}/gold", f"{root}/chk",
                             {"availableNow": True})
     q.awaitTermination()
-    got = spark.read.parquet(f"{root}/gold")
     want = fraud.daily_summary(spark, odd)
+    got = read_slices(spark, f"{root}/gold", "business_date", want.schema)
     cols = want.columns
     assert got.select(*cols).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*cols)).count() == 0
