@@ -27,6 +27,7 @@ def share_bitmap(taken: DataFrame, bits: int) -> Broadcast:
     return taken.sparkSession.sparkContext.broadcast(bitmap.tobytes())
 
 
-def read_bitmap(shared: Broadcast) -> np.ndarray:
-    """True for every slot that is taken."""
-    return np.unpackbits(np.frombuffer(shared.value, np.uint8), bitorder="little").view(bool)
+def among(shared: Broadcast, asked: np.ndarray) -> np.ndarray:
+    """Whether each of the asked slots is taken."""
+    bitmap = np.frombuffer(shared.value, np.uint8)
+    return (bitmap[asked >> 3] >> (asked & 7).astype(np.uint8) & 1).astype(bool)

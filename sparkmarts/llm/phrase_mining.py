@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from sparkmarts.llm.hash_bitmap import read_bitmap, share_bitmap, slots
+from sparkmarts.llm.hash_bitmap import among, share_bitmap, slots
 from sparkmarts.llm.text_arrays import mix, powers
 from sparkmarts.llm.workspace import Workspace
 from sparkmarts.sources.tables import read_table
@@ -115,15 +115,14 @@ def mine_shards(support: int, volumes: dict[str, int]):
             frequent = []
             for lang, texts in shard.items():
                 share = sum(map(len, texts)) / volumes[lang]
-                words = [(w.hashes, w.left) for w in chunks(texts)]
-                hashes, left = (np.concatenate(part) for part in zip(*words))
                 # A hair less than the share, so that rounding never raises the bar.
                 needed = max(1, int(np.ceil(support * share * (1 - 1e-9))))
+                words = [(w.hashes, w.left) for w in chunks(texts)]
                 for size in range(1, LONGEST + 1):
-                    found = np.sort(phrase_hashes(hashes, left, size)[0])
-                    first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-                    counts = np.diff(first, append=len(found))
-                    frequent.append(phrase_slots(found[first[counts >= needed]], lang))
+                    found = np.concatenate([phrase_hashes(hashes, left, size)[0] for hashes, left in words])
+                    found.sort()
+                    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+                    frequent.append(phrase_slots(found[first[np.diff(first, append=len(found)) >= needed]], lang))
             yield pa.RecordBatch.from_pydict({"slot": np.unique(np.concatenate(frequent))})
     return run
 
@@ -139,16 +138,15 @@ def phrase_slots(phrases: np.ndarray, lang: str) -> np.ndarray:
 def count_hashes(candidates: Broadcast, shorter: Broadcast | None, size: int):
     """Texts -> (phrase hash, count) of the candidates; with ``shorter``, only of those whose parts are frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, frequent = read_bitmap(candidates), shorter and read_bitmap(shorter)
         for lot in by_language(batches, COUNTED_BYTES):
             for lang, texts in lot.items():
                 hashes, left = (np.concatenate(part) for part in zip(*[(w.hashes, w.left) for w in chunks(texts)]))
                 found, at = phrase_hashes(hashes, left, size)
-                good = taken[phrase_slots(found, lang)]
+                good = among(candidates, phrase_slots(found, lang))
                 if shorter:
                     part, start = phrase_hashes(hashes, left, size - 1)
                     known = np.zeros(len(hashes), bool)
-                    known[start] = frequent[phrase_slots(part, lang)]
+                    known[start] = among(shorter, phrase_slots(part, lang))
                     good &= known[at] & known[at + 1]
                 found, counts = np.unique(found[good] ^ salt(lang), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"phrase": found.view(np.int64), "count": counts})
@@ -163,7 +161,6 @@ def salted_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def spell_phrases(frequent: list[Broadcast]):
     """Texts -> (lang, size, phrase, count) of the frequent phrases of each size; size 0 counts all words of the language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = [read_bitmap(bitmap) for bitmap in frequent]
         for lot in by_language(batches, COUNTED_BYTES):
             for lang, texts in lot.items():
                 read = list(chunks(texts))
@@ -173,7 +170,7 @@ def spell_phrases(frequent: list[Broadcast]):
                 sizes, phrases, counts = [0], [b""], [len(hashes)]
                 for size in range(1, LONGEST + 1):
                     found, at = phrase_hashes(hashes, left, size)
-                    good = np.flatnonzero(taken[size - 1][phrase_slots(found, lang)])
+                    good = np.flatnonzero(among(frequent[size - 1], phrase_slots(found, lang)))
                     _, first, times = np.unique(found[good], return_index=True, return_counts=True)
                     at = at[good[first]]
                     phrases += [b" ".join(data[a:b].split()) for a, b in zip(starts[at].tolist(), stops[at + size - 1].tolist())]

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from sparkmarts.llm.hash_bitmap import read_bitmap, share_bitmap, slots
+from sparkmarts.llm.hash_bitmap import among, share_bitmap, slots
 from sparkmarts.llm.text_arrays import STEP, chunks, mix, whole_groups, word_hashes
 from sparkmarts.llm.workspace import Workspace
 from sparkmarts.sources.tables import read_table
@@ -43,7 +43,7 @@ KEPT = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept"
 class Edges:
     """The windows of a chunk of texts that may occur elsewhere."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray | None = None):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, repeated: Broadcast | None = None):
         words, self.bounds = word_hashes(data, offsets)
         left = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(words))
         self.nodes = np.zeros(max(0, len(words) - WINDOW + 2), np.uint64)
@@ -55,7 +55,7 @@ class Edges:
         self.at = np.flatnonzero(left >= WINDOW)
         self.hashes = mix(self.nodes[self.at] * STEP + self.nodes[self.at + 1])
         if repeated is not None:
-            some = repeated[slots(self.hashes >> np.uint64(16), BITMAP_BITS)]
+            some = among(repeated, slots(self.hashes >> np.uint64(16), BITMAP_BITS))
             self.at, self.hashes = self.at[some], self.hashes[some]
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
@@ -66,9 +66,9 @@ class Edges:
         return (np.concatenate([self.nodes[self.at], self.nodes[self.at[last] + 1]]),
                 np.concatenate([through, np.zeros(len(last), np.uint64)]))
 
-    def paths(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def paths(self, cuts: Broadcast) -> tuple[np.ndarray, np.ndarray]:
         """Position of the first edge of each path, and its number of edges."""
-        first = np.flatnonzero((np.diff(self.at, prepend=-2) != 1) | cuts[slots(self.nodes[self.at] >> np.uint64(16), BITMAP_BITS)])
+        first = np.flatnonzero((np.diff(self.at, prepend=-2) != 1) | among(cuts, slots(self.nodes[self.at] >> np.uint64(16), BITMAP_BITS)))
         return self.at[first], np.diff(first, append=len(self.at))
 
 
@@ -104,8 +104,7 @@ def read_windows(ranges: int):
 def read_nodes(repeated: Broadcast, ranges: int):
     """Texts -> codes of their nodes, marked by the way each is passed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = read_bitmap(repeated)
-        for nodes, through in in_lots(batches, lambda data, offsets: Edges(data, offsets, taken).passages()):
+        for nodes, through in in_lots(batches, lambda data, offsets: Edges(data, offsets, repeated).passages()):
             nodes >>= np.uint64(16)
             order = np.lexsort((through, nodes))
             nodes, through = nodes[order], through[order]
@@ -148,11 +147,10 @@ def cutting_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def read_paths(repeated: Broadcast, cuts: Broadcast):
     """Texts -> (doc, version, place, windows, a, b) of their paths; the edge from a to b is the first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, cutting = read_bitmap(repeated), read_bitmap(cuts)
         for batch in batches:
             for row, data, offsets in chunks(batch["text"]):
-                edges = Edges(data, offsets, taken)
-                first, windows = edges.paths(cutting)
+                edges = Edges(data, offsets, repeated)
+                first, windows = edges.paths(cuts)
                 rows = np.searchsorted(edges.bounds, first, "right") - 1
                 owner = pa.array(row + rows)
                 yield pa.RecordBatch.from_pydict({

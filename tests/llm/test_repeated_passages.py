@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from sparkmarts.llm import hash_bitmap, repeated_passages
@@ -89,4 +90,4 @@ def test_empty_table(spark):
 def test_bitmap_holds_the_given_slots(spark):
     taken = [0, 1, 63, 64, 500, 1023]
     shared = hash_bitmap.share_bitmap(spark.createDataFrame([(s,) for s in taken * 2], "slot long"), 10)
-    assert hash_bitmap.read_bitmap(shared).nonzero()[0].tolist() == taken
+    assert hash_bitmap.among(shared, np.arange(1024)).nonzero()[0].tolist() == taken
