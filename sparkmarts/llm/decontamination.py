@@ -12,9 +12,11 @@ characters as one space. Documents are read whole, in chunks, where they lie;
 nothing is shuffled. The benchmark goes to the tasks in parts of bounded size,
 with one pass over the documents for each part.
 
+Short items leave no room for edits. They are found where they occur as whole words.
+
 Defined cases: null and empty texts hold no passage, and benchmark items that are
 null or shorter than ``MIN_CHARS`` normalised characters are not searched, as
-they occur by chance. Repeated items are each reported.
+such words occur in any text. Repeated items are each reported.
 """
 
 from __future__ import annotations
@@ -26,11 +28,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkmarts.llm.text_arrays import chunks
+from sparkmarts.llm.text_arrays import chunks, powers
 from sparkmarts.sources.tables import read_table
 
 GRAM_FACTORS = (2, 2, 3)
-GRAM, EDIT_RATE, MIN_CHARS = 12, 0.06, 40
+GRAM, EDIT_RATE = 12, 0.06
+#: Items from EDITED_CHARS on may have edits.
+EDITED_CHARS, MIN_CHARS = 40, 5
 PART_CHARS, CHUNK_BYTES = 4_000_000, 2_000_000
 FILTER_BITS = 24
 SPACE = 32
@@ -133,9 +137,10 @@ class PassageIndex:
         both[np.searchsorted(lower, found - 1)] += counts
         return lower[both >= self.bounds[lower // stride]]
 
-    def align(self, chars: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def align(self, chars: np.ndarray, item: np.ndarray, diagonal: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Least edits of each item on the diagonals of its region, with the first and last character in the text.
 
+        The text of a region reaches from ``low`` to ``high``; characters outside count as missing.
         All regions advance together, one item character a step. Column ``c`` is
         the alignment that has drifted to diagonal ``diagonal + c``.
         """
@@ -150,7 +155,7 @@ class PassageIndex:
         result, ends = np.zeros(len(item), np.int64), np.zeros((len(item), 2), np.int64)
         for step in range(int(length.max())):
             place = diagonal[:, None] + column + step
-            inside = (place >= 0) & (place < len(chars))
+            inside = (place >= low[:, None]) & (place < high[:, None])
             other = np.where(inside, chars[np.clip(place, 0, len(chars) - 1)], 0)
             best, origin = edits + (other != wide[:, step, None]), first.copy()
             # An item character without a partner moves one diagonal down.
@@ -168,7 +173,7 @@ class PassageIndex:
                 result[done] = edits[done, winner]
                 ends[done, 0] = first[done, winner]
                 ends[done, 1] = diagonal[done] + winner + step
-        return result, np.clip(ends[:, 0], 0, len(chars) - 1), np.clip(ends[:, 1], 0, len(chars) - 1)
+        return result, np.clip(ends[:, 0], low, high - 1), np.clip(ends[:, 1], low, high - 1)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         """(row, match) for every item found, its best place in each text once."""
@@ -177,10 +182,13 @@ class PassageIndex:
             item, diagonal = self.regions(chars)
             if not len(item):
                 continue
-            edits, low, high = self.align(chars, item, diagonal)
+            # A region belongs to the text that holds its middle.
+            bounds = np.searchsorted(places, starts)
+            middle = np.clip(diagonal + self.budgets[item] + self.lengths[item] // 2, 0, len(chars) - 1)
+            text = np.searchsorted(bounds, middle, "right") - 1
+            edits, low, high = self.align(chars, item, diagonal, bounds[text], bounds[text + 1])
             first, last = places[low], places[high]
-            text = np.searchsorted(starts, first, "right") - 1
-            good = (edits <= self.budgets[item]) & (last < starts[np.minimum(text + 1, len(starts) - 1)])
+            good = edits <= self.budgets[item]
             seen = set()
             for k in np.lexsort((edits, item, text)):
                 if good[k] and (text[k], item[k]) not in seen:
@@ -189,20 +197,74 @@ class PassageIndex:
                                                "length": int(last[k] - first[k] + 1), "edits": int(edits[k])}
 
 
-def passage_indexes(benchmark: DataFrame, edit_rate: float) -> Iterator[PassageIndex]:
+class WordIndex:
+    """Short benchmark items, and the search for them as whole words."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.items = items
+        lengths = np.array([len(chars) for _, chars in items])
+        self.by_length = {}
+        for length in np.unique(lengths).tolist():
+            rows = np.flatnonzero(lengths == length)
+            codes = np.concatenate([self.codes(items[row][1], np.zeros(1, np.int64), length) for row in rows])
+            order = np.argsort(codes, kind="stable")
+            self.by_length[length] = codes[order], rows[order]
+
+    @staticmethod
+    def codes(chars: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+        up, down = powers(len(chars))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * up[:len(chars)], dtype=np.uint64)])
+        return (total[at + length] - total[at]) * down[at]
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
+        """(row, match) for every item found, its first place in each text."""
+        for row, data, offsets in chunks(texts, CHUNK_BYTES):
+            chars, places, starts = normalised(data.tobytes(), offsets)
+            bounds = np.searchsorted(places, starts)
+            edge, space = np.zeros(len(chars) + 1, bool), chars == SPACE
+            edge[bounds] = True
+            ends = edge | np.append(space, True)
+            begins = np.flatnonzero(~space & (edge[:-1] | np.append(True, space[:-1])[:len(chars)]))
+            seen = set()
+            for length, (codes, rows) in self.by_length.items():
+                at = begins[begins + length <= len(chars)]
+                text = np.searchsorted(bounds, at, "right") - 1
+                whole = ends[at + length] & (at + length <= bounds[text + 1])
+                at, text = at[whole], text[whole]
+                found = self.codes(chars, at, length)
+                low, high = (np.searchsorted(codes, found, side) for side in ("left", "right"))
+                for k in np.flatnonzero(high > low):
+                    for item in rows[low[k]:high[k]].tolist():
+                        if (text[k], item) not in seen and np.array_equal(self.items[item][1], chars[at[k]:at[k] + length]):
+                            seen.add((text[k], item))
+                            first, last = places[at[k]], places[at[k] + length - 1]
+                            yield row + int(text[k]), {"item_id": self.items[item][0], "start": int(first - starts[text[k]]),
+                                                       "length": int(last - first + 1), "edits": 0}
+
+
+def passage_indexes(benchmark: DataFrame, edit_rate: float) -> Iterator[PassageIndex | WordIndex]:
     """The benchmark (item_id, text) in parts of bounded size."""
-    part, size = [], 0
+    def indexes() -> Iterator[PassageIndex | WordIndex]:
+        if part:
+            yield PassageIndex(part, edit_rate)
+        if short:
+            yield WordIndex(short)
+
+    part, short, size = [], [], 0
     for item_id, text in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
         data = text.encode()
         chars = normalised(data, np.array([0, len(data)]))[0]
-        if len(chars) >= MIN_CHARS:
-            part.append((-1 if item_id is None else item_id, chars))
-            size += len(chars)
+        words = chars[:-1] if len(chars) and chars[-1] == SPACE else chars
+        item_id = -1 if item_id is None else item_id
+        if len(chars) >= EDITED_CHARS:
+            part.append((item_id, chars))
+        elif len(words) >= MIN_CHARS:
+            short.append((item_id, words))
+        size += len(chars)
         if size >= PART_CHARS:
-            yield PassageIndex(part, edit_rate)
-            part, size = [], 0
-    if part:
-        yield PassageIndex(part, edit_rate)
+            yield from indexes()
+            part, short, size = [], [], 0
+    yield from indexes()
 
 
 def search_udf(index: Broadcast):
