@@ -17,6 +17,8 @@ Any other columns pass through. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sparkmarts.llm.workspace import Workspace
@@ -29,7 +31,7 @@ NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 #: Groups: 1 title with its space, 2 and 3 names, 4 label of a credential, 5 the credential.
 ENTITY = (rf"(?<![\p{{L}}\p{{N}}])((?:{MALE}|{FEMALE})\.?[ ])({NAME})(?:[ ]({NAME}))?"
           rf"|((?:{LABELS})[ ]?[=:][ ]?[\"']?)([A-Za-z0-9_+/\-]{{8,}})"
-          r"|[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}"
+          r"|(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}+@[A-Za-z0-9][A-Za-z0-9.\-]{0,250}\.[A-Za-z]{2,63}"
           r"|(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
           r"|(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
           r"|(?<!\d)\d{4}([ \-]?)\d{4}\6\d{4}\6\d{1,7}(?!\d)"
@@ -176,6 +178,9 @@ def with_surrogates(docs: DataFrame, key: str, text_column: str = "text", count_
     return docs.where(~holds).withColumn(count_column, F.lit(0)).unionByName(changed)
 
 
-def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = "surrogates") -> DataFrame:
-    """Every document with its text free of personal data, and how many entities were replaced."""
-    return with_surrogates(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its text free of personal data, and how many entities were replaced.
+
+    Keep ``key`` secret, as surrogates can be recomputed from it. Without one, a new key is drawn for this run.
+    """
+    return with_surrogates(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key or secrets.token_hex(32))
