@@ -4,7 +4,8 @@ Vectors are dealt to shards, each with a navigable small-world graph, and every
 vector is searched in every shard. A beam that comes back full of links may have
 missed some, so it is widened until it has room. Each shard also audits a
 sample of searches against brute force and widens all its beams until the target
-recall is met, on average over the sampled vectors. Every link is verified by its cosine in double precision.
+recall is met, on average over the sampled vectors; those without links have to be
+found from a made-up neighbour. Every link is verified by its cosine in double precision.
 
 Copies of one vector take part once and count with their number. Shards have a
 bounded size; on more data there are more shards, not larger ones.
@@ -41,21 +42,34 @@ class ShardSearch:
         self.graph = ProximityGraph(self.vectors)
         self.beam = BEAM
         if self.beam < len(vectors):
-            sample = np.random.default_rng(2).permutation(len(vectors))[:AUDITED]
-            wanted = self.audit_targets(sample)
-            while self.beam < len(vectors) and self.audited_recall(sample, wanted) < recall:
+            asked, wanted = self.audit_queries(np.random.default_rng(2))
+            while self.beam < len(vectors) and self.audited_recall(asked, wanted) < recall:
                 self.beam *= 2
 
-    def audit_targets(self, sample: np.ndarray) -> np.ndarray:
-        """For each sampled vector which others it has to find: its links, or the nearest where there are none."""
-        cosines = self.vectors[sample] @ self.vectors.T
-        cosines[np.arange(len(sample)), sample] = -2
-        return cosines >= np.minimum(self.threshold, cosines.max(axis=1))[:, None]
-
-    def audited_recall(self, sample: np.ndarray, wanted: np.ndarray) -> float:
-        """Share of its targets that a sampled vector finds, each vector counting the same however many links it has."""
-        hits = np.zeros(len(sample))
-        for rows, places, _ in self.found(self.vectors[sample]):
+    def audit_queries(self, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Sampled searches, and which vectors each has to find.
+
+        A vector has to find its links. One without any is searched from a made-up
+        neighbour at the threshold instead, which has to find the vector.
+        """
+        sample = rng.permutation(len(self.vectors))[:AUDITED]
+        vectors = self.vectors[sample]
+        wanted = vectors @ self.vectors.T >= self.threshold
+        wanted[np.arange(len(sample)), sample] = False
+        alone = np.flatnonzero(~wanted.any(axis=1))
+        aside = rng.normal(size=(len(alone), vectors.shape[1]))
+        aside -= np.einsum("ij,ij->i", aside, vectors[alone])[:, None] * vectors[alone]
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        near = min(1.0, self.threshold + 1e-3)
+        wanted[alone, sample[alone]] = True
+        asked = vectors.copy()
+        asked[alone] = near * vectors[alone] + np.sqrt(1 - near ** 2) * aside
+        return asked, wanted
+
+    def audited_recall(self, asked: np.ndarray, wanted: np.ndarray) -> float:
+        """Share of what it has to find that a search finds, each search counting the same however much that is."""
+        hits = np.zeros(len(asked))
+        for rows, places, _ in self.found(asked):
             hits[rows] = (wanted[rows[:, None], places] & (places >= 0)).sum(axis=1)
         return float((hits / wanted.sum(axis=1)).mean())
 

@@ -2,13 +2,14 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmarts.llm import decontamination, ngram_join, quality, sharding, source_mixing, token_counts
+from sparkmarts.llm import decontamination, ngram_join, quality, sharding, source_mixing, surrogates, token_counts
 
 SCHEMA = "doc_id long, text string, source string, note string"
 
@@ -136,6 +137,41 @@ def test_single_edits_at_both_ends_are_found_on_every_diagonal():
     assert [[m["edits"] for _, m in index.search(pa.array([text]))] for text in texts] == [[1]] * len(texts)
 
 
+def test_passages_are_found_at_the_borders_of_neighbouring_texts():
+    rng = random.Random(6)
+    plain = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    items = [plain(rng.randint(60, 120)) for _ in range(20)]
+    index = decontamination.PassageIndex([(i, np.array([ord(c) for c in t], np.uint32)) for i, t in enumerate(items)], decontamination.EDIT_RATE)
+    texts, want = [], []
+    for i, item in enumerate(items):
+        for text in (item[1:], item[:-1], item[2:-1], "x" + item[1:]):
+            want.append((len(texts) + 1, i))
+            texts += [plain(rng.randint(0, 30)), text]
+    found = sorted((row, m["item_id"]) for row, m in index.search(pa.array(texts)))
+    assert found == want
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    rng = random.Random(9)
+    items = ["Who is it?", "one two", "b-c d", "abcde", "word" * 9, "tiny", "Ünï côde", "one two"]
+    texts = [" ".join(rng.choice([*items, "abcdef", "xone two", "one", "two", "b", "c", "d"]) for _ in range(rng.randint(0, 6))) for _ in range(120)]
+    texts += [None, "", "abcde", "ABCDE.", "two\nabcde", "one"]
+    plain = lambda t: re.sub(r"[\W_]+", " ", (t or "").lower()).strip()
+    want = sorted((k, i) for k, t in enumerate(texts) for i, item in enumerate(items) if len(plain(item)) >= 5 and f" {plain(item)} " in f" {plain(t)} ")
+    frame = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], SCHEMA)
+    found = decontamination.with_passages(frame, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).select("doc_id", F.inline("passages"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == want
+
+
+def test_long_runs_without_spaces_take_little_time(spark):
+    texts = ["x" * 1_000_000, "a@" + "b." * 100_000, "a@" + "b." * 50 + "com", "mail " + "y" * 50_000 + "@"]
+    frame = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    started = time.monotonic()
+    counts = {r.doc_id: r.n_entities for r in surrogates.with_surrogates(frame, "key").collect()}
+    assert counts == {0: 0, 1: 0, 2: 1, 3: 0}
+    assert time.monotonic() - started < 60
+
+
 def test_quality_vote_separates_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(words(rng, 60)) if i % 3 else " ".join(w.upper() + "!!" for w in words(rng, 60)), None, None) for i in range(400)]
