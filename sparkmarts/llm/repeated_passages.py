@@ -61,7 +61,7 @@ class Edges:
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """Every node next to an edge, with a hash of the edges into and out of it, 0 where one is missing."""
         follows = np.diff(self.at, prepend=-2) == 1
-        through = np.where(follows, mix(np.roll(self.hashes, 1) * STEP + self.hashes) | np.uint64(1), np.uint64(0))
+        through = np.where(follows, mix(np.roll(self.hashes, 1) * STEP + self.hashes) >> np.uint64(16) | np.uint64(1), np.uint64(0))
         last = np.flatnonzero(~np.append(follows[1:], False))
         return (np.concatenate([self.nodes[self.at], self.nodes[self.at[last] + 1]]),
                 np.concatenate([through, np.zeros(len(last), np.uint64)]))
@@ -72,22 +72,25 @@ class Edges:
         return self.at[first], np.diff(first, append=len(self.at))
 
 
+def planes(values: np.ndarray) -> bytes:
+    """The lower six bytes of each value, first all highest bytes and so on: those of sorted values compress well."""
+    return values.view(np.uint8).reshape(-1, 8)[:, 5::-1].T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The values of all rows that ``planes`` packed."""
+    rows = [np.frombuffer(row, np.uint8).reshape(6, -1).T[:, ::-1] for row in column.to_pylist()]
+    return np.pad(np.concatenate(rows), ((0, 0), (0, 2))).reshape(-1).view(np.uint64)
+
+
 def dealt(codes: np.ndarray, marks: np.ndarray | None, ranges: int) -> pa.RecordBatch:
-    """Sorted 48-bit codes with their marks, packed into one row per range of codes."""
+    """Sorted 48-bit codes with their 48-bit marks, packed into one row per range of codes."""
     cuts = np.searchsorted(codes, np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 48) // ranges))
     lows, highs = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(codes)]])
     some = np.flatnonzero(highs > lows)
-    marks = np.zeros(0, np.uint64) if marks is None else marks
-    # Six bytes hold a code.
-    packed = np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 8)[:, :6])
     return pa.RecordBatch.from_pydict({
-        "group": pa.array(some, pa.int64()), "codes": pa.array([packed[lows[k]:highs[k]].tobytes() for k in some], pa.binary()),
-        "marks": pa.array([marks[lows[k]:highs[k]].tobytes() for k in some], pa.binary())})
-
-
-def unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 6)
-    return np.pad(packed, ((0, 0), (0, 2))).reshape(-1).view(np.uint64)
+        "group": pa.array(some, pa.int64()), "codes": pa.array([planes(codes[lows[k]:highs[k]]) for k in some], pa.binary()),
+        "marks": pa.array([b"" if marks is None else planes(marks[lows[k]:highs[k]]) for k in some], pa.binary())})
 
 
 def read_windows(ranges: int):
@@ -137,7 +140,7 @@ def repeated_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def cutting_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marked codes by range -> slots of those that are passed in several ways, or that end a text's repeated windows."""
     for table in whole_groups(batches):
-        codes, marks = unpacked(table["codes"]), np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint64)
+        codes, marks = unpacked(table["codes"]), unpacked(table["marks"])
         order = np.argsort(codes, kind="stable")
         codes, marks = codes[order], marks[order]
         differs = (codes[1:] == codes[:-1]) & (marks[1:] != marks[:-1])
