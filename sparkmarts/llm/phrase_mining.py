@@ -80,6 +80,17 @@ def phrase_hashes(hashes: np.ndarray, left: np.ndarray, size: int) -> tuple[np.n
     return mix(total + np.uint64(size)), at
 
 
+def shard_hashes(words: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """Sorted hashes of all phrases of ``size`` words in a shard."""
+    found, filled = np.empty(sum(np.count_nonzero(left >= size) for _, left in words), np.uint64), 0
+    for hashes, left in words:
+        some = phrase_hashes(hashes, left, size)[0]
+        found[filled:filled + len(some)] = some
+        filled += len(some)
+    found.sort()
+    return found
+
+
 def by_language(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[dict[str, list[bytes]]]:
     """Texts by language, in lots of about ``limit`` bytes."""
     lot, size = {}, 0
@@ -96,9 +107,10 @@ def by_language(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[dict[
 
 
 def chunks(texts: list[bytes]) -> Iterator[Words]:
-    """The words of some texts, read in chunks of whole texts."""
+    """The words of some texts, read in chunks of whole texts. ``texts`` is emptied, so that what is read leaves the memory."""
     some, size = [], 0
-    for text in texts:
+    while texts:
+        text = texts.pop()
         some.append(text)
         size += len(text)
         if size >= CHUNK_BYTES:
@@ -119,8 +131,7 @@ def mine_shards(support: int, volumes: dict[str, int]):
                 needed = max(1, int(np.ceil(support * share * (1 - 1e-9))))
                 words = [(w.hashes, w.left) for w in chunks(texts)]
                 for size in range(1, LONGEST + 1):
-                    found = np.concatenate([phrase_hashes(hashes, left, size)[0] for hashes, left in words])
-                    found.sort()
+                    found = shard_hashes(words, size)
                     first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
                     frequent.append(phrase_slots(found[first[np.diff(first, append=len(found)) >= needed]], lang))
             yield pa.RecordBatch.from_pydict({"slot": np.unique(np.concatenate(frequent))})
