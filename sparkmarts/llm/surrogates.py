@@ -8,6 +8,9 @@ script and, by its title, its gender.
 
 The same entity gets the same surrogate everywhere, in any letter case or
 punctuation; a surname keeps its surrogate with and without the given name.
+Names found after a title are also replaced wherever else the same text has them
+as capitalised words, even where such a word isn't meant as the name. A name that
+is both given name and surname there follows its first mention.
 Different entities never share one: surrogates that clash with each other or
 with a real entity are drawn again until none does.
 
@@ -28,6 +31,7 @@ MALE = r"Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|Κύριος"
 LABELS = "password|passwd|token|secret|api_key"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
 NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+MENTION = rf"(?<![\p{{L}}\p{{N}}]){NAME}(?![\p{{L}}\p{{N}}])"
 #: Groups: 1 title with its space, 2 and 3 names, 4 label of a credential, 5 the credential.
 ENTITY = (rf"(?<![\p{{L}}\p{{N}}])((?:{MALE}|{FEMALE})\.?[ ])({NAME})(?:[ ]({NAME}))?"
           rf"|((?:{LABELS})[ ]?[=:][ ]?[\"']?)([A-Za-z0-9_+/\-]{{8,}})"
@@ -66,11 +70,24 @@ def letter(digest: Column, place: Column, alphabet: str) -> Column:
 
 
 def same_form(value: Column, digest: Column, kept: Column) -> Column:
-    """``value`` with new letters and digits after the first ``kept`` characters."""
+    """``value`` with new letters and digits after the first ``kept`` characters, the same ones whatever separates them."""
     plain_hex = value.rlike("^[0-9a-f]+$")
-    return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(i < kept, c).when(plain_hex & value.rlike("[a-f]"), letter(digest, i, HEX))
-                                    .when(c.rlike(r"\d"), letter(digest, i, DIGITS)).when(c.rlike("[a-z]"), letter(digest, i, LOWER))
-                                    .when(c.rlike("[A-Z]"), letter(digest, i, UPPER)).otherwise(c)), "")
+
+    def new(c: Column, i: Column) -> Column:
+        place = F.length(F.translate(F.left(value, i), " -.()+", ""))
+        return (F.when(i < kept, c).when(plain_hex & value.rlike("[a-f]"), letter(digest, place, HEX))
+                .when(c.rlike(r"\d"), letter(digest, place, DIGITS)).when(c.rlike("[a-z]"), letter(digest, place, LOWER))
+                .when(c.rlike("[A-Z]"), letter(digest, place, UPPER)).otherwise(c))
+
+    return F.array_join(F.transform(F.split(value, ""), new), "")
+
+
+def with_check_digit(number: Column) -> Column:
+    """A card number, which may hold separators, with the last digit that the Luhn rule asks for."""
+    body = F.left(number, F.length(number) - 1)
+    digits = F.transform(F.split(F.reverse(F.regexp_replace(body, r"\D", "")), ""), lambda d: F.coalesce(d.try_cast("int"), F.lit(0)))
+    weighed = F.transform(digits, lambda d, i: F.when(i % 2 == 1, d).when(d > 4, 2 * d - 9).otherwise(2 * d))
+    return F.concat(body, F.pmod(-F.reduce(weighed, F.lit(0), lambda total, d: total + d), F.lit(10)).cast("string"))
 
 
 def new_name(kind: Column, value: Column, digest: Column, draws: Column) -> Column:
@@ -90,7 +107,7 @@ def surrogate(kind: Column, value: Column, digest: Column, draws: Column) -> Col
     more = F.when(draws > 2, draw(digest, 30, 10_000).cast("string")).otherwise("")
     return (F.when(kind.endswith("name"), new_name(kind, value, digest, draws)).when(kind == "ip", octets)
             .when(kind == "email", F.concat(local, more, F.lit("@"), pick(digest, 31, ["mail.example.org", "post.example.net", "example.com"])))
-            .when(kind == "key", same_form(value, digest, F.lit(4))).when(kind == "card", same_form(value, digest, F.lit(1)))
+            .when(kind == "key", same_form(value, digest, F.lit(4))).when(kind == "card", with_check_digit(same_form(value, digest, F.lit(1))))
             .when(kind == "phone", same_form(value, digest, F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .\-(])|^\+\d", 0))))
             .otherwise(same_form(value, digest, F.lit(0))))
 
@@ -158,7 +175,7 @@ def keyed_digest(key: str) -> Column:
 
 
 def with_surrogates(docs: DataFrame, key: str, text_column: str = "text", count_column: str = "n_entities") -> DataFrame:
-    """``docs`` with every entity in the text replaced, and the number of entities in ``count_column``."""
+    """``docs`` with every entity in the text replaced, and the number of replacements in ``count_column``."""
     work = Workspace(docs.sparkSession, "surrogates")
     text = F.col(text_column)
     holds = holds_entity(text)
@@ -166,15 +183,28 @@ def with_surrogates(docs: DataFrame, key: str, text_column: str = "text", count_
     parts = (found.select("text_key", F.posexplode("found").alias("place", "parts")).select("text_key", "place", F.posexplode("parts").alias("nth", "part"))
              .select("text_key", "place", "nth", "part.*").withColumn("entity", canonical(F.col("kind"), F.col("value"))))
     settled = settle(parts.groupBy("kind", "entity").agg(F.min("value").alias("value")), key, work)
-    new = F.concat("lead", surrogate(F.col("kind"), F.col("value"), keyed_digest(key), F.col("draws")))
-    replaced = (parts.join(settled, ["kind", "entity"]).select("text_key", "place", F.struct("nth", new.alias("new")).alias("part"))
+    made = work.save(parts.join(settled, ["kind", "entity"]).withColumn("new", surrogate(F.col("kind"), F.col("value"), keyed_digest(key), F.col("draws")))
+                     .select("text_key", "place", "nth", "kind", "lead", "value", "new"), "made")
+    names = (made.where(F.col("kind").endswith("name")).groupBy("text_key", "value").agg(F.min(F.struct("place", "nth", "new"))["new"].alias("new"))
+             .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("__names")))
+    replaced = (made.select("text_key", "place", F.struct("nth", F.concat("lead", "new").alias("new")).alias("part"))
                 .groupBy("text_key", "place").agg(F.array_join(F.sort_array(F.collect_list("part"))["new"], "").alias("new"))
                 .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("place", "new")))["new"].alias("__new"))
-                .withColumnRenamed("text_key", "__key"))
+                .join(names, "text_key", "left").withColumnRenamed("text_key", "__key"))
     between = F.split(text, ENTITY, -1)
-    joined = F.array_join(F.transform(between, lambda piece, i: F.concat(piece, F.coalesce(F.get("__new", i), F.lit("")))), "")
+
+    def mentions(piece: Column) -> Column:
+        return F.regexp_extract_all(piece, F.lit(MENTION), F.lit(0))
+
+    def renamed(piece: Column) -> Column:
+        new = F.transform(mentions(piece), lambda name: F.coalesce(F.try_element_at("__names", name), name))
+        return F.array_join(F.transform(F.split(piece, MENTION, -1), lambda rest, i: F.concat(rest, F.coalesce(F.get(new, i), F.lit("")))), "")
+
+    named = F.col("__names").isNotNull()
+    joined = F.array_join(F.transform(between, lambda piece, i: F.concat(F.when(named, renamed(piece)).otherwise(piece), F.coalesce(F.get("__new", i), F.lit("")))), "")
+    later = F.reduce(between, F.lit(0), lambda count, piece: count + F.size(F.filter(mentions(piece), lambda name: F.map_contains_key("__names", name))))
     changed = (docs.where(holds).withColumn("__key", F.xxhash64(text)).join(replaced, "__key")
-               .withColumns({text_column: joined, count_column: F.size("__new")}).select(*docs.columns, count_column))
+               .withColumns({text_column: joined, count_column: F.size("__new") + F.when(named, later).otherwise(0)}).select(*docs.columns, count_column))
     return docs.where(~holds).withColumn(count_column, F.lit(0)).unionByName(changed)
 
 

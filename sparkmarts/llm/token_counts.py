@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from sparkmarts.sources.tables import read_table
 
@@ -108,11 +108,11 @@ def joined_fields(docs: DataFrame, fields: Sequence[str], separator: str = "\n")
     return docs.withColumns({"text": F.concat_ws(separator, *values), "cuts": F.array(*[sum(lengths[1:i + 1], lengths[0]) for i in range(len(lengths))]).cast("array<int>")})
 
 
-def line_cuts(text):
-    """Where each line after the first starts; a line end belongs to its line."""
-    ends = F.transform(F.split(text, "\n"), lambda line: F.length(line) + 1)
-    return F.reduce(F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0))), F.array().cast("array<int>"),
-                    lambda cuts, n: F.concat(cuts, F.array(F.coalesce(F.try_element_at(cuts, F.lit(-1)), F.lit(0)) + n)))
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def line_cuts(texts: pa.Array) -> pa.Array:
+    """Where each line after the first starts; a line end belongs to its line. A null text has no lines."""
+    ends = [np.flatnonzero(np.frombuffer((text.as_py() or "").encode("utf-32-le"), "<u4") == ord("\n")) for text in texts]
+    return pa.array([(e + 1).astype(np.int32) for e in ends], pa.list_(pa.int32()))
 
 
 def line_token_counts(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:

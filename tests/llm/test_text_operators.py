@@ -1,5 +1,6 @@
 """Operators on texts against brute force, with odd rows."""
 
+import base64
 import random
 import re
 import time
@@ -252,7 +253,6 @@ def test_rows_without_keys_are_spread(spark):
 
 @pytest.mark.parametrize("rule", token_counts.RULES)
 def test_section_tokens_add_up(docs, rule, tmp_path):
-    import base64
     ranks = [bytes([i]) for i in range(256)] + [b"ax", b"\nb", b" b", b"xy"]
     path = tmp_path / "ranks"
     path.write_bytes(b"\n".join(base64.b64encode(t) + b" " + str(i).encode() for i, t in enumerate(ranks)))
@@ -275,3 +275,32 @@ def test_crossing_tokens_follow_the_rule():
 def test_joined_fields(spark):
     row = token_counts.joined_fields(spark.createDataFrame([("ab", None, "c")], "a string, b string, c string"), ["a", "b", "c"]).first()
     assert (row.text, row.cuts) == ("ab\n\nc", [3, 4])
+
+
+def test_many_lines_take_linear_time(spark, tmp_path):
+    # Every byte is its own token, so each two-character line holds two.
+    path = tmp_path / "bytes.tiktoken"
+    path.write_bytes(b"\n".join(base64.b64encode(bytes([i])) + f" {i}".encode() for i in range(256)))
+    frame = spark.range(1).select(F.expr("repeat('a\n', 300000)").alias("text"))
+    start = time.monotonic()
+    row = token_counts.with_token_counts(frame, str(path), token_counts.line_cuts(F.col("text"))).select("counts.tokens", F.size("counts.sections").alias("n")).first()
+    assert tuple(row) == (600_000, 300_000) and time.monotonic() - start < 60
+
+
+def luhn(number):
+    digits = [int(d) for d in reversed(re.sub(r"\D", "", number))]
+    return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
+def test_later_mentions_and_check_digits(spark):
+    # Made-up people and card numbers.
+    rows = [(1, "Mr. John Smith came. Smith said no; John Smith's Smithy stays, SMITH too. Mrs. Smith-Jones left, Smith-Jones that is."),
+            (2, "Smith and John are strangers here."), (3, "Frau Smith"), (4, None), (5, ""),
+            (6, "pay 4111 1111 1111 1111 or 5500-0000-0000-0004 or 4111111111111111")]
+    made = {r.doc_id: r for r in surrogates.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    first, last, double = re.match(r"Mr\. (\S+) (\S+) came\. .* Mrs\. (\S+) left", made[1].text).groups()
+    assert made[1].text == (f"Mr. {first} {last} came. {last} said no; {first} {last}'s Smithy stays, SMITH too. Mrs. {double} left, {double} that is.")
+    assert len({first, last, double, "John", "Smith", "Smith-Jones"}) == 6 and made[1].n_entities == 6
+    assert made[2].text == rows[1][1] and made[3].text == f"Frau {last}" and made[4].text is None and made[5].text == ""
+    cards = re.fullmatch(r"pay (4\d{3} \d{4} \d{4} \d{4}) or (5\d{3}-\d{4}-\d{4}-\d{4}) or (4\d{15})", made[6].text).groups()
+    assert all(luhn(c) for c in cards) and cards[0].replace(" ", "") == cards[2] != "4111111111111111"
