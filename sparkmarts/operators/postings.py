@@ -188,3 +188,11 @@ def snapshot_rows(raw: DataFrame) -> DataFrame:
     starts = counts.select("response_id", F.coalesce(F.sum("postings").over(before), F.lit(0)).alias("start"))
     return kept.withColumn("inside", inside).join(starts, "response_id").select(
         "snapshot_id", (F.col("start") + F.col("inside")).alias("ordinal"), *SNAPSHOT_COLUMNS)
+
+
+def lifetimes(raw: DataFrame, latest: int | None) -> DataFrame:
+    """Per relevant posting, by clean title and company: when it was first and last seen, in how many extracts, and whether in ``latest``."""
+    seen = relevant(raw).select(clean_text(F.col("job_title")).alias("job_title"), clean_text(F.col("company")).alias("company"), "snapshot_id").distinct()
+    return seen.groupBy("job_title", "company").agg(
+        F.timestamp_seconds(F.min("snapshot_id")).alias("first_seen"), F.timestamp_seconds(F.max("snapshot_id")).alias("last_seen"),
+        F.count("*").alias("snapshots"), (F.max("snapshot_id") == F.lit(latest)).alias("in_latest"))

@@ -157,3 +157,17 @@ def segments(customers: DataFrame, total: int) -> DataFrame:
               for measure, grade in GRADED.items()]
     return customers.select("customer_id", "last_purchase", "transactions", F.col("total_sales").cast("double").alias("total_sales"), *grades).withColumn(
         "segment", F.concat(*[F.col(g).cast("string") for g in GRADED.values()]))
+
+
+def clean_customers(customers: DataFrame) -> DataFrame:
+    """Landed customers with uniform e-mail, phone without spaces and country code, and ISO registration date.
+
+    Dates come as year-month-day or day-month-year; any other text, and days that don't exist, give null.
+    """
+    given = F.col("registration_date")
+    iso = (F.when(given.rlike(r"^\d{4}-\d\d-\d\d\z"), given)
+           .when(given.rlike(r"^\d\d-\d\d-\d{4}\z"), F.concat_ws("-", F.substring(given, 7, 4), F.substring(given, 4, 2), F.substring(given, 1, 2))))
+    return customers.select(
+        "customer_id", "first_name", "last_name", F.lower(F.trim("email")).alias("email"),
+        F.regexp_replace(F.replace("phone", F.lit(" "), F.lit("")), r"^\+91", "").alias("phone"), "city",
+        F.when(iso.try_cast("date").isNotNull(), iso).alias("registration_date"))

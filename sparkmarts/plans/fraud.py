@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.operators import fraud as fr
+from sparkmarts.operators.history import history_features
 from sparkmarts.operators.postings import first_per_key
+from sparkmarts.operators.rings import customer_rings, joined_groups, shared_means
 from sparkmarts.session import new_work_dir
 from sparkmarts.sinks.tables import save_named_table
 from sparkmarts.sinks.versions import current_table, replace_table
 from sparkmarts.sources.messages import (
-    EVENT_FIELDS, bad_message_reasons, offset_runs, parse_payment_messages, to_bronze, usable_events, with_event_time,
+    EVENT_FIELDS, bad_message_reasons, member_types, offset_runs, parse_payment_messages, to_bronze, usable_events, with_event_time,
 )
 from sparkmarts.sources.tables import read_table
 from sparkmarts.operators.quality import assert_checks, not_null_report
@@ -194,10 +196,40 @@ def payment_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.select("topic_partition", "first_offset", "last_offset", "messages", "missing_before", "first_received", "last_received")
 
 
+def _first_landings(payments: DataFrame, *columns: str) -> DataFrame:
+    """One row per transaction, the first that landed."""
+    return first_per_key(payments.select("transaction_id", *columns, "kafka_timestamp", "message_id"), ["transaction_id"], ["kafka_timestamp", "message_id"])
+
+
 def customer_profile_refresh(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """Replace the profile table in ``home`` by one that knows each customer's payments; the landed profiles are the first."""
     home = home or new_work_dir(spark, "profiles")
     known = current_table(spark, home)
-    payments = first_per_key(events(spark, tables_dir).select("transaction_id", "customer_id", "amount", "fraud_label", "kafka_timestamp", "message_id"),
-                             ["transaction_id"], ["kafka_timestamp", "message_id"])
+    payments = _first_landings(events(spark, tables_dir), "customer_id", "amount", "fraud_label")
     return replace_table(fr.refreshed_profiles(profiles(spark, tables_dir) if known is None else known, payments), home)
+
+
+def payment_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and JSON types that the payment feed really carries, how often and since when."""
+    return member_types(messages(spark, tables_dir))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def payment_history_features(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """Feature table for fraud models: each payment with what was known of its customer just before."""
+    home = home or new_work_dir(spark, "payment-history")
+    first = _first_landings(events(spark, tables_dir), "customer_id", "event_time_ts", "card_id", "amount", "fraud_label")
+    payments = _stored(first, f"{new_work_dir(spark, 'payments')}/first-landings")
+    return replace_table(history_features(payments), home)
+
+
+def payment_account_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers grouped into rings by shared accounts and cards, with each ring's payments and frauds."""
+    work = new_work_dir(spark, "account-rings")
+    payments = _stored(events(spark, tables_dir).select("customer_id", "account_id", "card_id", "transaction_id", "fraud_label"), f"{work}/payments")
+    groups = joined_groups(shared_means(payments), lambda links, step: _stored(links, f"{work}/links-{step}"))
+    return customer_rings(payments, groups)

@@ -240,3 +240,38 @@ paid AS (
 SELECT coalesce(p.customer_id, n.customer_id) AS customer_id, customer_risk_score, kyc_verified, account_age_days,
        coalesce(frauds, previous_fraud_count) AS previous_fraud_count, coalesce(mean_amount, avg_transaction_amount) AS avg_transaction_amount, home_country
 FROM customer_profiles p FULL JOIN paid n ON p.customer_id = n.customer_id"""
+
+TOPIC_LAG_SQL = """
+SELECT topic_partition, count(*) AS messages, max(partition_offset) AS last_offset, max(kafka_timestamp) AS last_received,
+       (max(epoch_us(max(kafka_timestamp))) OVER () - epoch_us(max(kafka_timestamp))) / 1e6 AS lag_seconds
+FROM payment_messages GROUP BY topic_partition"""
+
+HISTORY_FEATURES_SQL = PARSED_MESSAGES_SQL + """
+, payments AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY kafka_timestamp, message_id) AS rn FROM events) WHERE rn = 1)
+SELECT p.transaction_id, any_value(p.customer_id) AS customer_id, any_value(p.event_time_ts) AS event_time_ts, count(h.transaction_id) AS prior_payments,
+       avg(h.amount) AS prior_avg_amount, count(*) FILTER (WHERE h.fraud_label = 1) AS prior_fraud,
+       (epoch_us(any_value(p.event_time_ts)) - epoch_us(max(h.event_time_ts))) / 1e6 AS seconds_since_last,
+       any_value(p.card_id) IS NOT NULL AND count(*) FILTER (WHERE h.card_id = p.card_id) = 0 AS new_card,
+       any_value(p.amount) AS amount, any_value(p.fraud_label) AS fraud_label
+FROM payments p LEFT JOIN payments h ON h.customer_id = p.customer_id AND h.event_time_ts < p.event_time_ts
+GROUP BY p.transaction_id"""
+
+SCHEMA_DRIFT_SQL = """
+WITH objects AS (
+  SELECT kafka_timestamp, payload FROM payment_messages WHERE coalesce(json_valid(payload) AND try(json_type(payload)) = 'OBJECT', false)),
+declared AS (
+  SELECT unnest(['amount', 'baseline_risk_score', 'fraud_label']) AS field, 'number' AS json_type
+  UNION ALL SELECT unnest(['is_international', 'is_velocity_burst', 'is_high_risk_merchant']), 'boolean'
+  UNION ALL SELECT unnest(['transaction_id', 'event_time', 'customer_id', 'account_id', 'card_id', 'merchant_id', 'merchant_category',
+                           'transaction_type', 'currency', 'country', 'city', 'device_id', 'ip_address', 'channel']), 'string'),
+members AS (
+  SELECT kafka_timestamp, payload, unnest(json_keys(payload)) AS field FROM objects),
+found AS (
+  SELECT kafka_timestamp, field, CASE json_type(payload, '$."' || field || '"')
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+    ELSE 'number' END AS json_type FROM members
+  UNION ALL SELECT kafka_timestamp, field, 'absent' FROM objects, declared WHERE NOT list_contains(json_keys(payload), field))
+SELECT f.field, f.json_type, count(*) AS messages, count(*) / (SELECT count(*) FROM objects) AS share,
+       min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen, coalesce(any_value(d.json_type) = f.json_type, false) AS expected
+FROM found f LEFT JOIN declared d ON d.field = f.field GROUP BY f.field, f.json_type"""

@@ -73,4 +73,9 @@ ORACLE_SQL: dict[str, str] = {
     "attendance_csv_ingest": a.CSV_INGEST_SQL,
     "passenger_csv_ingest": p.CSV_INGEST_SQL,
     "job_snapshot_landing": j.SNAPSHOT_LANDING_SQL,
+    "job_posting_lifetimes": j.POSTING_LIFETIMES_SQL,
+    "retail_customer_quality": r.CUSTOMER_QUALITY_SQL,
+    "retail_customer_json_ingest": r.CUSTOMER_JSON_SQL,
+    "payment_topic_lag": f.TOPIC_LAG_SQL,
+    "payment_schema_drift": f.SCHEMA_DRIFT_SQL,
 }

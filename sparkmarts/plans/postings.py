@@ -178,3 +178,9 @@ def jobs_seniority_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def jobs_company_hiring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return po.company_hiring(all_postings(spark, tables_dir))
+
+
+def job_posting_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each posting stays advertised over all extracts; an extract without postings still counts as the latest."""
+    responses = _responses(spark, tables_dir)
+    return po.lifetimes(po.flatten_results(responses), responses.agg(F.max("snapshot_id")).first()[0])

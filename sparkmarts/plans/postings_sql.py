@@ -124,3 +124,8 @@ SNAPSHOT_LANDING_SQL = RAW_POSTINGS_SQL + """
 SELECT snapshot_id, row_number() OVER (PARTITION BY snapshot_id ORDER BY response_id, position) - 1 AS ordinal, job_title, company, location,
        description, salary_min, salary_max, redirect_url, scraped_at
 FROM relevant"""
+
+POSTING_LIFETIMES_SQL = RAW_POSTINGS_SQL + """
+SELECT clean_title AS job_title, clean_company AS company, to_timestamp(min(snapshot_id)) AS first_seen, to_timestamp(max(snapshot_id)) AS last_seen,
+       count(DISTINCT snapshot_id) AS snapshots, max(snapshot_id) = (SELECT max(snapshot_id) FROM job_responses) AS in_latest
+FROM cleaned GROUP BY clean_title, clean_company"""

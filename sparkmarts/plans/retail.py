@@ -9,8 +9,10 @@ from sparkmarts.operators import quality as q
 from sparkmarts.operators import retail as rt
 from sparkmarts.operators.ranking import with_smaller_counts
 from sparkmarts.session import new_work_dir
+from sparkmarts.sinks.files import write_json_arrays
 from sparkmarts.sinks.tables import overwrite_table, save_named_table
-from sparkmarts.sources.tables import read_table
+from sparkmarts.sinks.versions import replace_table
+from sparkmarts.sources.tables import read_json_array, read_table
 
 RETAIL_TABLES = ["retail_transactions", "retail_products", "retail_stores", "retail_customers"]
 
@@ -143,3 +145,17 @@ def retail_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     for measure in rt.GRADED:
         graded = with_smaller_counts(graded, measure, f"{root}/{measure}")
     return rt.segments(graded, total)
+
+
+def retail_customer_quality(spark: SparkSession, tables_dir: str, dimension: str | None = None) -> DataFrame:
+    """Every landed customer row with clean contact data; one whole row per id becomes the customer dimension."""
+    clean = rt.clean_customers(_t(spark, tables_dir, "retail_customers"))
+    replace_table(clean.dropDuplicates(["customer_id"]), dimension or new_work_dir(spark, "customer-dimension"))
+    return clean
+
+
+def retail_customer_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customers exported as JSON array files and read back as typed rows."""
+    customers, export = _t(spark, tables_dir, "retail_customers"), new_work_dir(spark, "customers-json")
+    write_json_arrays(customers, export)
+    return read_json_array(spark, export, customers.schema)

@@ -111,3 +111,12 @@ graded AS (
 SELECT customer_id, last_purchase, transactions, CAST(total_sales AS DOUBLE) AS total_sales, CAST(recency AS INTEGER) AS recency_score,
        CAST(frequency AS INTEGER) AS frequency_score, CAST(monetary AS INTEGER) AS monetary_score, concat(recency, frequency, monetary) AS segment
 FROM graded"""
+
+CUSTOMER_QUALITY_SQL = """
+SELECT customer_id, first_name, last_name, lower(trim(email, ' ')) AS email, regexp_replace(replace(phone, ' ', ''), '^\\+91', '') AS phone, city,
+       CASE WHEN regexp_full_match(registration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN strftime(try_strptime(registration_date, '%Y-%m-%d'), '%Y-%m-%d')
+            WHEN regexp_full_match(registration_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN strftime(try_strptime(registration_date, '%d-%m-%Y'), '%Y-%m-%d')
+       END AS registration_date
+FROM retail_customers"""
+
+CUSTOMER_JSON_SQL = "SELECT * FROM retail_customers"

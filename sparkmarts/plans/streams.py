@@ -150,6 +150,13 @@ def feed_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ps.read_feed_counters(spark, out).select("bucket_start", *ps.COUNTER_COLUMNS, *[f"cum_{c}" for c in ps.COUNTER_COLUMNS])
 
 
+def payment_topic_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Progress of the feed counters in each topic partition, from the table that their stream keeps."""
+    root = new_work_dir(spark, "topic-lag")
+    _run(ps.start_feed_counters(_messages_stream(spark, tables_dir), f"{root}/counters", f"{root}/_chk", CATCH_UP), f"{root}/counters/progress")
+    return ps.read_topic_lag(spark, f"{root}/counters")
+
+
 def velocity_check_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Burst flags computed as messages arrive, counting only earlier arrivals."""
     root = new_work_dir(spark, "velocity-stream")

@@ -184,3 +184,32 @@ def offset_runs(messages: DataFrame, offsets_per_range: int = 1_000_000) -> Data
     return numbered(pieces, ["topic_partition"], "first_offset", "last_offset").groupBy("topic_partition", "run").agg(
         F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), F.sum("messages").alias("messages"),
         F.max("gap").alias("missing_before"), F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")).drop("run")
+
+
+#: JSON type that each declared payment field should have.
+DECLARED_TYPES = {f.name: {"string": "string", "boolean": "boolean"}.get(f.dataType.typeName(), "number") for f in PAYMENT_EVENT_SCHEMA.fields}
+
+
+def member_types(messages: DataFrame) -> DataFrame:
+    """How often and since when JSON payloads carry each top-level member with each JSON type.
+
+    Declared fields also have the type ``absent``, for objects without them. Payloads that
+    aren't JSON objects don't count. Everything is counted in one pass over the messages.
+    """
+    members = F.from_json("payload", "map<string,variant>")
+    kind = F.regexp_extract(F.schema_of_variant(F.col("member.value")), "^[A-Z]+", 0)
+    json_type = (F.when(F.col("member.value").isNull() | (kind == "VOID"), "null").when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind)).otherwise("number"))
+    objects = messages.where(is_json_object(F.col("payload"))).select("kafka_timestamp", members.alias("members"))
+    absent = F.array_except(F.array(*[F.lit(name) for name in DECLARED_TYPES]), F.map_keys("members"))
+    # An entry without a name stands for the payload itself, so that the total comes from the same pass.
+    entries = F.concat(
+        F.transform(F.map_entries("members"), lambda m: F.struct(m["key"].alias("field"), F.lit(False).alias("absent"), m["value"].alias("value"))),
+        F.transform(F.array_append(absent, F.lit(None)), lambda name: F.struct(name.alias("field"), F.lit(True).alias("absent"), F.lit(None).cast("variant").alias("value"))))
+    counted = (objects.select("kafka_timestamp", F.explode(entries).alias("member"))
+               .groupBy("member.field", F.when(F.col("member.absent"), "absent").otherwise(json_type).alias("json_type"))
+               .agg(F.count("*").alias("messages"), F.min("kafka_timestamp").alias("first_seen"), F.max("kafka_timestamp").alias("last_seen")))
+    total = F.max(F.when(F.col("field").isNull(), F.col("messages"))).over(Window.partitionBy(F.lit(1)))
+    declared = F.create_map(*[F.lit(x) for pair in DECLARED_TYPES.items() for x in pair])
+    return counted.withColumn("share", F.col("messages") / total).where("field is not null").select(
+        "field", "json_type", "messages", "share", "first_seen", "last_seen",
+        F.coalesce(F.try_element_at(declared, F.col("field")) == F.col("json_type"), F.lit(False)).alias("expected"))

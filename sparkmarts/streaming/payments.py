@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -187,8 +187,8 @@ def _sums(rows: DataFrame) -> DataFrame:
 def start_feed_counters(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Hourly counters of a stream that lose no message, however late it comes.
 
-    Each batch adds its counts to ``out_path/counts`` and its latest time per topic
-    partition to ``out_path/progress``. An hour that every partition has passed is
+    Each batch adds its counts to ``out_path/counts``, and its messages, last offset and
+    latest time per topic partition to ``out_path/progress``. An hour that every partition has passed is
     final and is appended to ``out_path/final`` once. A message that still comes for
     it is appended there as a further row with the difference, so that sums over
     ``final`` stay right and the correction can be seen.
@@ -197,8 +197,9 @@ def start_feed_counters(messages: DataFrame, out_path: str, checkpoint: str, tri
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch_idempotent(hourly_counters(batch), f"{out_path}/counts", batch_id)
-        write_batch_idempotent(batch.groupBy("topic_partition").agg(F.max("kafka_timestamp").alias("latest")),
-                               f"{out_path}/progress", batch_id)
+        write_batch_idempotent(batch.groupBy("topic_partition").agg(
+            F.count("*").alias("messages"), F.max("partition_offset").alias("last_offset"), F.max("kafka_timestamp").alias("latest")),
+            f"{out_path}/progress", batch_id)
         passed = (spark.read.parquet(f"{out_path}/progress").groupBy("topic_partition").agg(F.max("latest").alias("latest"))
                   .agg(F.min("latest")).first()[0])
         if passed is None:
@@ -215,6 +216,17 @@ def start_feed_counters(messages: DataFrame, out_path: str, checkpoint: str, tri
     return _start(writer, trigger)
 
 
+PROGRESS_SCHEMA = "topic_partition int, messages long, last_offset long, latest timestamp, batch_id int"
+
+
+def read_topic_lag(spark: SparkSession, out_path: str) -> DataFrame:
+    """How far the feed counters have got in each topic partition, and its lag behind the most advanced one."""
+    reached = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out_path}/progress").groupBy("topic_partition").agg(
+        F.sum("messages").alias("messages"), F.max("last_offset").alias("last_offset"), F.max("latest").alias("last_received"))
+    newest = F.max(F.unix_micros("last_received")).over(Window.partitionBy(F.lit(1)))
+    return reached.withColumn("lag_seconds", (newest - F.unix_micros("last_received")) / 1_000_000)
+
+
 def read_feed_counters(spark: SparkSession, out_path: str) -> DataFrame:
     """All hours so far with running totals: final ones, and open ones as counted up to now (``is_final`` false)."""
     counts = _sums(spark.read.schema(COUNTS_SCHEMA).parquet(f"{out_path}/counts"))
