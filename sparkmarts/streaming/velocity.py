@@ -16,6 +16,7 @@ group's event times. A heavy customer is thus split across buckets of time.
 from __future__ import annotations
 
 import bisect
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -38,9 +39,9 @@ class WindowCounts:
     in a binary indexed tree over all times of the group, so an arrival takes logarithmic time.
     """
 
-    def __init__(self, times: np.ndarray, window_us: int):
+    def __init__(self, times: Iterable[int], window_us: int):
         self.window = window_us
-        self.places = np.unique(np.concatenate([times, times + window_us + 1])).tolist()
+        self.places = sorted({*times, *(time + window_us + 1 for time in times)})
         self.sums = [0] * (len(self.places) + 1)
         self.seen: dict[str, list[int]] = {}
 
@@ -72,13 +73,18 @@ class WindowCounts:
 
 
 def _sweep(window_us: int):
-    """Count the windows of rows sorted by (customer, bucket, arrival); a group is one customer's bucket of time."""
-    def counted(group: pd.DataFrame) -> pd.DataFrame:
-        counts, found = WindowCounts(group["_us"].to_numpy(), window_us), []
-        for name, time, probe in zip(group["transaction_id"], group["_us"].tolist(), group["_probe"]):
-            counts.add(name, time)
-            found.append(counts.at(time) if probe else 0)
-        return group.assign(velocity_count=np.array(found, np.int64))[group["_probe"].to_numpy(bool)][["message_id", "customer_id", "_us", "velocity_count"]]
+    """Count the windows of rows sorted by (customer, bucket, arrival); a group is one customer's bucket of time.
+
+    Most groups hold a few rows, so many groups share a table and only the counts are made group by group.
+    """
+    def counted(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        names, times, probes, found = rows["transaction_id"].tolist(), rows["_us"].tolist(), rows["_probe"].tolist(), []
+        for low, high in zip(starts.tolist(), [*starts[1:].tolist(), len(rows)]):
+            counts = WindowCounts(times[low:high], window_us)
+            for name, time, probe in zip(names[low:high], times[low:high], probes[low:high]):
+                counts.add(name, time)
+                found.append(counts.at(time) if probe else 0)
+        return rows.assign(velocity_count=np.array(found, np.int64))[rows["_probe"].to_numpy(bool)][["message_id", "customer_id", "_us", "velocity_count"]]
 
     def run(batches):
         rest = None
@@ -86,17 +92,21 @@ def _sweep(window_us: int):
             rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             if not len(rest):
                 continue
-            keys = rest["customer_id"].ne(rest["customer_id"].shift()) | rest["_bucket"].ne(rest["_bucket"].shift())
-            starts = np.flatnonzero(keys.to_numpy())
+            starts = group_starts(rest)
             # The last group may go on in the next batch.
-            for low, high in zip(starts, starts[1:]):
-                yield counted(rest.iloc[low:high])
-            rest = rest.iloc[starts[-1]:].reset_index(drop=True)
+            if len(starts) > 1:
+                yield counted(rest.iloc[:starts[-1]], starts[:-1])
+                rest = rest.iloc[starts[-1]:].reset_index(drop=True)
         if rest is not None and len(rest):
-            yield counted(rest)
+            yield counted(rest, group_starts(rest))
     return run
 
 
+def group_starts(rows: pd.DataFrame) -> np.ndarray:
+    """Places of the first row of each customer's bucket of time."""
+    return np.flatnonzero((rows["customer_id"].ne(rows["customer_id"].shift()) | rows["_bucket"].ne(rows["_bucket"].shift())).to_numpy())
+
+
 def arrival_velocity(batch_events: DataFrame, history: DataFrame | None, window_seconds: int = 300,
                      threshold: int = 3, bucket_seconds: int = 600) -> DataFrame:
     """Velocity counts for the batch's events given everything that arrived before the batch."""

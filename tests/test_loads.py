@@ -8,6 +8,7 @@ import random
 import statistics
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from sparkmarts.sinks.files import write_lossless_csv
 from sparkmarts.sinks.versions import current_table
 from sparkmarts.sources.messages import offset_runs
 from sparkmarts.sources.tables import read_csv
+from sparkmarts.streaming import velocity
 from sparkmarts.streaming.velocity import WindowCounts
 from tests.compare import diff, duckdb_rows
 
@@ -147,3 +149,12 @@ def test_windows_count_distinct_ids_in_any_order():
     for k, (name, time) in enumerate(arrivals):
         counts.add(name, time)
         assert counts.at(time) == len({n for n, t in arrivals[:k + 1] if time - 50 <= t <= time})
+
+
+def test_many_customers_share_one_table_of_counts():
+    rows = pd.DataFrame({"customer_id": [f"c{k // 2:05}" for k in range(9_000)], "_bucket": 7, "message_id": range(9_000),
+                         "transaction_id": [f"t{k}" for k in range(9_000)], "_us": range(9_000), "_probe": True})
+    # The first customer of the second half began in the first half.
+    found = list(velocity._sweep(300)(iter([rows[:4_501], rows[4_501:]])))
+    assert len(found) <= 3
+    assert pd.concat(found)["velocity_count"].tolist() == [1, 2] * 4_500
