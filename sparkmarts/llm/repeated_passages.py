@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from sparkmarts.llm.hash_bitmap import among, share_bitmap, slots
 from sparkmarts.llm.text_arrays import STEP, chunks, mix, whole_groups, word_hashes
-from sparkmarts.llm.workspace import Workspace
+from sparkmarts.llm.workspace import Workspace, short_lived_shuffles
 from sparkmarts.sources.tables import read_table
 
 WINDOW = 13
@@ -177,12 +177,16 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
         packed = texts.select("text").mapInArrow(read, "group long, codes binary, marks binary")
         return share_bitmap(packed.repartition(ranges, "group").sortWithinPartitions("group").mapInArrow(answer, "slot long"), BITMAP_BITS)
 
-    repeated = ask(read_windows(ranges), repeated_codes)
-    cuts = ask(read_nodes(repeated, ranges), cutting_codes)
-    paths = work.save(texts.mapInArrow(read_paths(repeated, cuts), "doc long, version int, place int, windows int, a long, b long"), "paths")
-    sources = paths.groupBy("a", "b").agg(F.min(F.struct("doc", "place")).alias("source"), F.max("doc").alias("last")).where("source.doc < last")
-    return paths.join(sources, ["a", "b"]).where("source.doc < doc").select(
-        "doc", "version", "place", "windows", F.col("source.doc").alias("source"), F.col("source.place").alias("source_place"))
+    # Each step's shuffle files and tables go before the next step needs room.
+    with short_lived_shuffles(docs.sparkSession):
+        repeated = ask(read_windows(ranges), repeated_codes)
+        cuts = ask(read_nodes(repeated, ranges), cutting_codes)
+        paths = work.save(texts.mapInArrow(read_paths(repeated, cuts), "doc long, version int, place int, windows int, a long, b long"), "paths")
+        sources = paths.groupBy("a", "b").agg(F.min(F.struct("doc", "place")).alias("source"), F.max("doc").alias("last")).where("source.doc < last")
+        spans = work.save(paths.join(sources, ["a", "b"]).where("source.doc < doc").select(
+            "doc", "version", "place", "windows", F.col("source.doc").alias("source"), F.col("source.place").alias("source_place")), "spans")
+    work.drop("paths")
+    return spans
 
 
 @F.arrow_udf(KEPT)

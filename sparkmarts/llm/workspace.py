@@ -3,12 +3,30 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmarts.session import checkpoint_root
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run inside remove their shuffle files as soon as they end.
+
+    Otherwise the files stay until the driver happens to collect its garbage. What a query
+    finds must be written or collected inside, as another run of it would shuffle anew.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Workspace:
     """A new folder for one run's intermediate tables.
 

@@ -2,11 +2,13 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from sparkmarts.llm import hash_bitmap, repeated_passages
+from sparkmarts.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, place string, source string"
 
@@ -83,6 +85,16 @@ def test_many_ranges(spark, rows, monkeypatch):
     assert sorted(map(tuple, got), key=str) == expected(rows)
 
 
+def test_steps_leave_only_their_result_on_disk(spark, rows, monkeypatch):
+    setting, share, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", hash_bitmap.share_bitmap, []
+    monkeypatch.setattr(repeated_passages, "share_bitmap", lambda *args: seen.append(spark.conf.get(setting)) or share(*args))
+    before, folders = spark.conf.get(setting), set(Path(checkpoint_root(spark)).glob("repeated-passages-*"))
+    assert repeated_passages.repeated_spans(spark.createDataFrame(rows, SCHEMA)).count()
+    made, = set(Path(checkpoint_root(spark)).glob("repeated-passages-*")) - folders
+    assert [at.name for at in made.iterdir() if at.is_dir()] == ["spans"]
+    assert seen == ["true", "true"] and spark.conf.get(setting) == before
+
+
 def test_empty_table(spark):
     assert repeated_passages.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
