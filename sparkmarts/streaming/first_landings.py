@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkmarts.sinks.tables import write_batch_once
 
 STORED = ["stream", "batch_id"]
+MOST_SENT = 2_000_000
 
 
 def start_first_landings(silver: DataFrame, load_silver: Callable[[], DataFrame], out_path: str, checkpoint: str,
@@ -39,8 +40,10 @@ def start_first_landings(silver: DataFrame, load_silver: Callable[[], DataFrame]
         new = batch.where("first.seen = latest").select("first.message_id", "first.batch_id", (F.col("since") < F.col("latest")).alias("is_correction")).persist()
         try:
             arrived = [r.batch_id for r in new.select("batch_id").distinct().collect()]
-            rows = load_silver().where(F.col("batch_id").isin(arrived)).drop(*STORED).join(new.drop("batch_id"), "message_id")
-            write_batch_once(rows, out_path, batch_id, ["bronze_date"])
+            rows = load_silver().where(F.col("batch_id").isin(arrived) & F.col("message_id").isNotNull()).drop(*STORED)
+            others = unlike_most(rows, new).persist()
+            write_batch_once(only_first(rows, others, others.count() <= MOST_SENT), out_path, batch_id, ["bronze_date"])
+            others.unpersist()
         finally:
             new.unpersist()
 
@@ -48,8 +51,23 @@ def start_first_landings(silver: DataFrame, load_silver: Callable[[], DataFrame]
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
+def unlike_most(rows: DataFrame, new: DataFrame) -> DataFrame:
+    """Ids of the silver rows that aren't ordinary first landings: corrections, and those not in ``new``."""
+    found = rows.select("message_id").join(new.select("message_id", "is_correction"), "message_id", "left")
+    return found.where("is_correction is null or is_correction").select("message_id", F.col("is_correction").isNotNull().alias("_corrects")).distinct()
+
+
+def only_first(rows: DataFrame, others: DataFrame, few: bool) -> DataFrame:
+    """Silver rows of first landings with ``is_correction``. If there are few others, whole rows needn't be shuffled."""
+    marked = rows.join(F.broadcast(others) if few else others, "message_id", "left")
+    return marked.where("_corrects is null or _corrects").withColumn("is_correction", F.coalesce("_corrects", F.lit(False))).drop("_corrects")
+
+
 def first_landings(written: DataFrame) -> DataFrame:
     """One row per transaction of the table that ``start_first_landings`` wrote."""
+    # The usual case, which shuffles nothing.
+    if written.where("is_correction").isEmpty():
+        return written.drop("is_correction", *STORED)
     landed = F.struct("kafka_timestamp", "message_id")
     corrected = written.where("is_correction").groupBy("transaction_id").agg(F.min(landed).alias("_first"))
     rows = written.join(corrected, "transaction_id", "left").where(F.col("_first").isNull() | (F.col("_first") == landed))
