@@ -72,6 +72,17 @@ def silver_rows(bronze_batch: DataFrame, profiles: DataFrame) -> DataFrame:
             .drop("has_profile").withColumn("silver_ingest_time", F.current_timestamp()))
 
 
+def split_frequent_keys(batch: DataFrame) -> None:
+    """Let joins in a stream's batches spread the rows of one frequent customer over several tasks.
+
+    By default a shuffled partition is split only beyond 256 MB, which whole payments fill many
+    times over once they are unpacked to be sorted. A stream has a session of its own, so the
+    caller's settings stay as they are.
+    """
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        batch.sparkSession.conf.set(f"spark.sql.adaptive.{name}", "32m")
+
+
 def start_silver(bronze: DataFrame, load_profiles: Callable[[], DataFrame], silver_path: str,
                  checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Bronze stream -> silver, one replay-safe folder per micro-batch.
@@ -83,6 +94,7 @@ def start_silver(bronze: DataFrame, load_profiles: Callable[[], DataFrame], silv
     that read silver.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
+        split_frequent_keys(batch)
         rows = silver_rows(batch, load_profiles())
         write_batch_once(rows, silver_path, batch_id, ["bronze_date"])
 
@@ -147,6 +159,7 @@ def start_gold_merge(messages: DataFrame, load_profiles: Callable[[], DataFrame]
     spark = messages.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        split_frequent_keys(batch)
         bronze = to_bronze(batch)
         rows = silver_rows(bronze, load_profiles())
         write_batch_once(rows, silver_path, batch_id, ["bronze_date"])

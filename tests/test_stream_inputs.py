@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkmarts.operators import fraud
 from sparkmarts.plans import streams
 from sparkmarts.sources.messages import MESSAGE_SCHEMA
+from sparkmarts.streaming import first_landings, payments
 
 JOBS = [streams.fraud_bronze_ingest, streams.fraud_silver_enrich, streams.fraud_alert_routing, streams.alert_digest_batch,
         streams.gold_late_date_merge, streams.payment_silver_dedup, streams.payment_replay_dedup, streams.feed_counters_stream,
@@ -59,3 +60,31 @@ def test_first_landings_over_several_batches(spark, tmp_path):
             rows = streams.payment_silver_dedup(spark, folder, root)
             assert sorted((r.transaction_id, r.message_id) for r in rows.collect()) == sorted(want.items())
     assert fraud.customer_daily_summary(rows).agg(F.sum("txn_count")).first()[0] == 3
+
+
+def test_first_landings_without_corrections_shuffle_no_rows(spark):
+    written = spark.createDataFrame([("a", 1, 10, False, "s", 0), ("b", 2, 11, False, "s", 0)],
+                                    "transaction_id string, message_id long, kafka_timestamp long, is_correction boolean, stream string, batch_id int")
+    rows = first_landings.first_landings(written)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.message_id for r in rows.collect()) == [1, 2]
+
+
+def test_whole_rows_meet_their_marks_with_and_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(k, f"text {k}") for k in range(8)], "message_id long, text string")
+    new = spark.createDataFrame([(k, k % 3 == 0) for k in range(6)], "message_id long, is_correction boolean")
+    others = first_landings.unlike_most(rows, new)
+    assert sorted(map(tuple, others.collect())) == [(0, True), (3, True), (6, False), (7, False)]
+    for few in (True, False):
+        got = first_landings.only_first(rows, others, few).select("message_id", "text", "is_correction").collect()
+        assert sorted(map(tuple, got)) == [(k, f"text {k}", k % 3 == 0) for k in range(6)]
+
+
+def test_streams_split_frequent_keys_in_their_own_session(spark, tmp_path, monkeypatch):
+    name, silver_rows, seen = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", payments.silver_rows, []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(payments, "silver_rows", lambda batch, profiles: seen.append(batch.sparkSession.conf.get(name)) or silver_rows(batch, profiles))
+    land(spark, tmp_path, [(1, 0, 0, "2026-03-01 00:00:00", "{}")])
+    streams.gold_late_date_merge(spark, str(tmp_path))
+    streams.fraud_silver_enrich(spark, str(tmp_path))
+    assert seen.count("32m") == 2 and spark.conf.get(name) == before
