@@ -45,4 +45,4 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: Sequ
     folder = batch_folder(df.sparkSession, path, batch_id)
     done = df.sparkSession._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
     if not done.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).exists(done):
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder, compression="zstd")

@@ -43,7 +43,7 @@ def start_bronze(messages: DataFrame, bronze_path: str, checkpoint: str,
     Every message is kept, bad ones marked ``is_bad``. The file sink's commit
     log plus the checkpoint make a restart neither skip nor repeat a message.
     """
-    writer = (to_bronze(messages).writeStream.format("parquet").outputMode("append")
+    writer = (to_bronze(messages).writeStream.format("parquet").outputMode("append").option("compression", "zstd")
               .partitionBy("bronze_date").option("path", bronze_path).option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
