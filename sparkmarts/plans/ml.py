@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.operators import ml
-from sparkmarts.plans.fraud import events
 from sparkmarts.session import new_work_dir
 from sparkmarts.sinks.versions import replace_table
-from sparkmarts.sources.messages import parse_payment_messages, usable_condition, with_event_time
-from sparkmarts.sources.tables import read_table_stream
+from sparkmarts.sources.messages import usable_events
+from sparkmarts.sources.tables import read_table, read_table_stream
 
 
 def eligible_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ml.eligible(events(spark, tables_dir))
+    return ml.eligible(usable_events(read_table(spark, tables_dir, "payment_messages"), [*ml.FEATURE_COLUMNS, ml.LABEL_COLUMN]))
 
 
 def ml_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +60,7 @@ def start_stream_scoring(model, messages_stream: DataFrame, out_path: str, check
 
     Appends through the file sink (exactly-once with its checkpoint).
     """
-    parsed = with_event_time(parse_payment_messages(messages_stream)).filter(usable_condition())
-    filled = parsed.select("message_id", "transaction_id", ml.complete_features().alias("complete"), *ml.feature_values()).fillna(
+    filled = usable_events(messages_stream).select("message_id", "transaction_id", ml.complete_features().alias("complete"), *ml.feature_values()).fillna(
         0.0, ml.FEATURE_COLUMNS)
     scored = ml.score(model, filled).select(
         "message_id", "transaction_id", F.when(F.col("complete"), F.col("prediction").cast("int")).alias("prediction"),

@@ -204,3 +204,13 @@ def test_confusion_counts_with_no_positives(spark):
     df = spark.createDataFrame([(False, 1), (False, 0)], "p boolean, label int")
     (r,) = fr.confusion_counts(df, F.col("p"), F.col("label")).collect()
     assert (r.tp, r.precision, r.recall, r.f1) == (0, 0.0, 0.0, 0.0)
+
+
+def test_jobs_can_read_a_few_fields_of_usable_events(spark):
+    # Made-up payments; the second has no customer.
+    payloads = ['{"transaction_id": "t1", "customer_id": "c1", "event_time": "2026-03-01T00:00:00Z", "amount": 5.5, "city": "Rome"}',
+                '{"transaction_id": "t2", "event_time": "2026-03-01T00:00:00Z", "amount": 7.0}']
+    messages = spark.createDataFrame(list(enumerate(payloads)), "message_id long, payload string").withColumn("kafka_timestamp", F.current_timestamp())
+    few = usable_events(messages, ["amount"])
+    assert "city" not in few.columns
+    assert few.select("message_id", "customer_id", "amount").collect() == usable_events(messages).select("message_id", "customer_id", "amount").collect() == [(0, "c1", 5.5)]
