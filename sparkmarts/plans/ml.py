@@ -60,7 +60,7 @@ def start_stream_scoring(model, messages_stream: DataFrame, out_path: str, check
 
     Appends through the file sink (exactly-once with its checkpoint).
     """
-    filled = usable_events(messages_stream).select("message_id", "transaction_id", ml.complete_features().alias("complete"), *ml.feature_values()).fillna(
+    filled = usable_events(messages_stream, ml.FEATURE_COLUMNS).select("message_id", "transaction_id", ml.complete_features().alias("complete"), *ml.feature_values()).fillna(
         0.0, ml.FEATURE_COLUMNS)
     scored = ml.score(model, filled).select(
         "message_id", "transaction_id", F.when(F.col("complete"), F.col("prediction").cast("int")).alias("prediction"),
