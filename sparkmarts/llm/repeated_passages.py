@@ -3,9 +3,10 @@
 Every window of WINDOW words is an edge from its first to its last WINDOW - 1 words.
 Windows that occur once are left out. In the rest, a node through which every text
 passes the same way lies inside an unbranched path; all other nodes cut. So each text
-can be read as a few paths, and texts that share a window share its whole path. A join
-on the paths' first edges then gives the first document of each path, with the place
-where it is there.
+can be read as a few paths, and texts that share a window share its whole path. Where
+the paths with equal first edges meet, each learns of an earlier document that has it.
+A lot of texts first settles the paths that repeat within it, and sends each path on
+once, so that a passage in very many texts burdens no worker.
 
 Two questions go to all texts: which windows occur again, and which nodes cut. Their
 answers are bitmaps of fixed size. A bitmap may say yes by chance, which adds a window
@@ -29,21 +30,26 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from sparkmarts.llm.hash_bitmap import among, share_bitmap, slots
-from sparkmarts.llm.text_arrays import STEP, chunks, mix, whole_groups, word_hashes
+from sparkmarts.llm.code_ranges import by_range, codes_of, dealt, unpacked
+from sparkmarts.llm.hash_bitmap import codes_among, part_of_bitmap, share_bitmap
+from sparkmarts.llm.text_arrays import STEP, chunks, mix, word_hashes
 from sparkmarts.llm.workspace import Workspace, short_lived_shuffles
 from sparkmarts.sources.tables import read_table
 
 WINDOW = 13
-BITMAP_BITS = 27
+#: Bits of a bitmap: at most these, fewer for a small volume of text.
+BITMAP_BITS = 28
 LOT_BYTES, RANGE_BYTES = 16 << 20, 16 << 20
+#: What is known of a path: its first edge by code and first node, the text that it is in, and where.
+PATH = {"codes": np.uint64, "nodes": np.uint64, "docs": np.int64, "versions": np.int32, "places": np.int32, "windows": np.int32}
+SPAN = "doc long, version int, place int, windows int, source long, source_place int"
 KEPT = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept", "string")
 
 
 class Edges:
     """The windows of a chunk of texts that may occur elsewhere."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, repeated: Broadcast | None = None):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, repeated: Broadcast | None = None, bits: int = BITMAP_BITS):
         words, self.bounds = word_hashes(data, offsets)
         left = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(words))
         self.nodes = np.zeros(max(0, len(words) - WINDOW + 2), np.uint64)
@@ -55,7 +61,7 @@ class Edges:
         self.at = np.flatnonzero(left >= WINDOW)
         self.hashes = mix(self.nodes[self.at] * STEP + self.nodes[self.at + 1])
         if repeated is not None:
-            some = among(repeated, slots(self.hashes >> np.uint64(16), BITMAP_BITS))
+            some = codes_among(repeated, codes_of(self.hashes), bits)
             self.at, self.hashes = self.at[some], self.hashes[some]
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
@@ -66,62 +72,41 @@ class Edges:
         return (np.concatenate([self.nodes[self.at], self.nodes[self.at[last] + 1]]),
                 np.concatenate([through, np.zeros(len(last), np.uint64)]))
 
-    def paths(self, cuts: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-        """Position of the first edge of each path, and its number of edges."""
-        first = np.flatnonzero((np.diff(self.at, prepend=-2) != 1) | among(cuts, slots(self.nodes[self.at] >> np.uint64(16), BITMAP_BITS)))
-        return self.at[first], np.diff(first, append=len(self.at))
-
-
-def planes(values: np.ndarray) -> bytes:
-    """The lower six bytes of each value, first all highest bytes and so on: those of sorted values compress well."""
-    return values.view(np.uint8).reshape(-1, 8)[:, 5::-1].T.tobytes()
-
-
-def unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    """The values of all rows that ``planes`` packed."""
-    rows = [np.frombuffer(row, np.uint8).reshape(6, -1).T[:, ::-1] for row in column.to_pylist()]
-    return np.pad(np.concatenate(rows), ((0, 0), (0, 2))).reshape(-1).view(np.uint64)
-
-
-def dealt(codes: np.ndarray, marks: np.ndarray | None, ranges: int) -> pa.RecordBatch:
-    """Sorted 48-bit codes with their 48-bit marks, packed into one row per range of codes."""
-    cuts = np.searchsorted(codes, np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 48) // ranges))
-    lows, highs = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(codes)]])
-    some = np.flatnonzero(highs > lows)
-    return pa.RecordBatch.from_pydict({
-        "group": pa.array(some, pa.int64()), "codes": pa.array([planes(codes[lows[k]:highs[k]]) for k in some], pa.binary()),
-        "marks": pa.array([b"" if marks is None else planes(marks[lows[k]:highs[k]]) for k in some], pa.binary())})
+    def paths(self, cuts: Broadcast, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first edge of each path, and its number of edges."""
+        first = np.flatnonzero((np.diff(self.at, prepend=-2) != 1) | codes_among(cuts, codes_of(self.nodes[self.at]), bits))
+        return first, np.diff(first, append=len(self.at))
 
 
 def read_windows(ranges: int):
     """Texts -> codes of their windows, twice for a window that occurs again in the same lot of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in in_lots(batches, lambda data, offsets: (Edges(data, offsets).hashes >> np.uint64(16),)):
+        for found in in_lots(batches, lambda data, offsets, _: (codes_of(Edges(data, offsets).hashes),)):
             codes = np.sort(found[0])
             first = np.diff(codes, prepend=~codes[:1]) != 0
             second = ~first & np.append(False, first[:-1])
-            yield dealt(codes[first | second], None, ranges)
+            yield dealt(ranges, codes[first | second])
     return run
 
 
-def read_nodes(repeated: Broadcast, ranges: int):
+def read_nodes(repeated: Broadcast, bits: int, ranges: int):
     """Texts -> codes of their nodes, marked by the way each is passed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, through in in_lots(batches, lambda data, offsets: Edges(data, offsets, repeated).passages()):
-            nodes >>= np.uint64(16)
+        for nodes, through in in_lots(batches, lambda data, offsets, _: Edges(data, offsets, repeated, bits).passages()):
+            nodes = codes_of(nodes)
             order = np.lexsort((through, nodes))
             nodes, through = nodes[order], through[order]
             new = (np.diff(nodes, prepend=~nodes[:1]) != 0) | (np.diff(through, prepend=~through[:1]) != 0)
-            yield dealt(nodes[new], through[new], ranges)
+            yield dealt(ranges, nodes[new], marks=through[new])
     return run
 
 
 def in_lots(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[tuple[np.ndarray, ...]]:
-    """What ``read`` finds in each chunk of texts, joined for lots of about LOT_BYTES."""
+    """What ``read`` finds in each chunk of texts and its rows, joined for lots of about LOT_BYTES."""
     found, size = [], 0
     for batch in batches:
-        for _, data, offsets in chunks(batch["text"]):
-            found.append(read(data, offsets))
+        for row, data, offsets in chunks(batch["text"]):
+            found.append(read(data, offsets, batch.slice(row, len(offsets) - 1)))
             size += len(data)
             if size >= LOT_BYTES:
                 yield tuple(map(np.concatenate, zip(*found)))
@@ -130,63 +115,90 @@ def in_lots(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[tuple
         yield tuple(map(np.concatenate, zip(*found)))
 
 
-def repeated_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Codes by range -> slots of those that occur twice."""
-    for table in whole_groups(batches):
-        codes = np.sort(unpacked(table["codes"]))
-        yield pa.RecordBatch.from_pydict({"slot": np.unique(slots(codes[1:][codes[1:] == codes[:-1]], BITMAP_BITS))})
+def repeated_codes(bits: int):
+    """Codes of a range -> part of a bitmap with those that occur twice."""
+    def answer(table: pa.Table) -> pa.RecordBatch:
+        codes = np.sort(unpacked(table["codes"], np.uint64))
+        return part_of_bitmap(codes[1:][codes[1:] == codes[:-1]], bits)
+    return answer
 
 
-def cutting_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Marked codes by range -> slots of those that are passed in several ways, or that end a text's repeated windows."""
-    for table in whole_groups(batches):
-        codes, marks = unpacked(table["codes"]), unpacked(table["marks"])
+def cutting_codes(bits: int):
+    """Marked codes of a range -> part of a bitmap with those passed in several ways, or that end a text's repeated windows."""
+    def answer(table: pa.Table) -> pa.RecordBatch:
+        codes, marks = unpacked(table["codes"], np.uint64), unpacked(table["marks"], np.uint64)
         order = np.argsort(codes, kind="stable")
         codes, marks = codes[order], marks[order]
         differs = (codes[1:] == codes[:-1]) & (marks[1:] != marks[:-1])
-        yield pa.RecordBatch.from_pydict({"slot": np.unique(slots(np.concatenate([codes[1:][differs], codes[marks == 0]]), BITMAP_BITS))})
-
+        return part_of_bitmap(np.concatenate([codes[1:][differs], codes[marks == 0]]), bits)
+    return answer
+
+
+def with_sources(paths: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The paths sorted by first edge, and for each the index of the same path in the first document that has it."""
+    order = np.lexsort([paths[name] for name in ("places", "docs", "nodes", "codes", "group") if name in paths])
+    paths = {name: column[order] for name, column in paths.items()}
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for name in {"group", "codes", "nodes"} & set(paths):
+        new[1:] |= paths[name][1:] != paths[name][:-1]
+    first = np.flatnonzero(new)
+    return paths, np.repeat(first, np.diff(first, append=len(new)))
+
+
+def read_paths(repeated: Broadcast, cuts: Broadcast, bits: int, ranges: int):
+    """Texts -> their paths. Those that also occur in an earlier document of the same lot stay together, and only the others go to their ranges."""
+    def located(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        edges = Edges(data, offsets, repeated, bits)
+        first, windows = edges.paths(cuts, bits)
+        at = edges.at[first]
+        row = np.searchsorted(edges.bounds, at, "right") - 1
+        return (codes_of(edges.hashes[first]), edges.nodes[at], rows["doc"].to_numpy()[row], rows["version"].to_numpy()[row],
+                (at - edges.bounds[row]).astype(np.int32), windows.astype(np.int32))
 
-def read_paths(repeated: Broadcast, cuts: Broadcast):
-    """Texts -> (doc, version, place, windows, a, b) of their paths; the edge from a to b is the first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in chunks(batch["text"]):
-                edges = Edges(data, offsets, repeated)
-                first, windows = edges.paths(cuts)
-                rows = np.searchsorted(edges.bounds, first, "right") - 1
-                owner = pa.array(row + rows)
-                yield pa.RecordBatch.from_pydict({
-                    "doc": batch["doc"].take(owner), "version": batch["version"].take(owner), "place": (first - edges.bounds[rows]).astype(np.int32),
-                    "windows": windows.astype(np.int32), "a": edges.nodes[first].view(np.int64), "b": edges.nodes[first + 1].view(np.int64)})
+        for found in in_lots(batches, located):
+            paths, source = with_sources(dict(zip(PATH, found)))
+            later = paths["docs"] > paths["docs"][source]
+            yield dealt(ranges, **{name: column[~later] for name, column in paths.items()})
+            if later.any():
+                settled = later.copy()
+                settled[source[later]] = True
+                together = dealt(1, **{name: column[settled] for name, column in paths.items()})
+                # A group of its own beside the ranges, anywhere among the workers.
+                yield together.set_column(0, "group", pa.array([ranges + int(paths["nodes"][0] % np.uint64(ranges))], pa.int64()))
     return run
 
 
+def later_paths(table: pa.Table) -> pa.RecordBatch:
+    """Paths that meet -> those that an earlier document has too."""
+    paths = {name: unpacked(table[name], kind) for name, kind in PATH.items()}
+    sizes = [len(row.as_buffer()) // 8 for row in table["codes"]]
+    paths, source = with_sources(paths | {"group": np.repeat(table["group"].to_numpy(), sizes)})
+    later = np.flatnonzero(paths["docs"] > paths["docs"][source])
+    source = source[later]
+    return pa.RecordBatch.from_pydict({
+        "doc": paths["docs"][later], "version": paths["versions"][later], "place": paths["places"][later], "windows": paths["windows"][later],
+        "source": paths["docs"][source], "source_place": paths["places"][source]})
+
+
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Paths of each document that also occur in a document with a smaller id.
 
-    doc, version (hash of the text), place (of the first word) and windows, source and source_place.
-    A path covers ``windows + WINDOW - 1`` words.
+    doc, version (hash of the text), place (of the first word) and windows, source and source_place:
+    one of the documents with a smaller id. A path covers ``windows + WINDOW - 1`` words.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.hash(text_column).alias("version"), F.col(text_column).alias("text")).where("doc is not null")
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + volume // RANGE_BYTES
+    bits = min(BITMAP_BITS, max(12, volume.bit_length()))
 
-    def ask(read, answer) -> Broadcast:
-        packed = texts.select("text").mapInArrow(read, "group long, codes binary, marks binary")
-        return share_bitmap(packed.repartition(ranges, "group").sortWithinPartitions("group").mapInArrow(answer, "slot long"), BITMAP_BITS)
-
-    # Each step's shuffle files and tables go before the next step needs room.
+    # Each step's shuffle files go before the next step needs room.
     with short_lived_shuffles(docs.sparkSession):
-        repeated = ask(read_windows(ranges), repeated_codes)
-        cuts = ask(read_nodes(repeated, ranges), cutting_codes)
-        paths = work.save(texts.mapInArrow(read_paths(repeated, cuts), "doc long, version int, place int, windows int, a long, b long"), "paths")
-        sources = paths.groupBy("a", "b").agg(F.min(F.struct("doc", "place")).alias("source"), F.max("doc").alias("last")).where("source.doc < last")
-        spans = work.save(paths.join(sources, ["a", "b"]).where("source.doc < doc").select(
-            "doc", "version", "place", "windows", F.col("source.doc").alias("source"), F.col("source.place").alias("source_place")), "spans")
-    work.drop("paths")
-    return spans
+        repeated = share_bitmap(by_range(texts.select("text"), ranges, read_windows(ranges), repeated_codes(bits), "word long, bits binary"), bits)
+        cuts = share_bitmap(by_range(texts.select("text"), ranges, read_nodes(repeated, bits, ranges), cutting_codes(bits), "word long, bits binary", "marks"), bits)
+        return work.save(by_range(texts, ranges, read_paths(repeated, cuts, bits, ranges), later_paths, SPAN, *list(PATH)[1:]), "spans")
 
 
 @F.arrow_udf(KEPT)

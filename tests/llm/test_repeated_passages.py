@@ -5,9 +5,10 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sparkmarts.llm import hash_bitmap, repeated_passages
+from sparkmarts.llm import code_ranges, hash_bitmap, repeated_passages
 from sparkmarts.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, place string, source string"
@@ -103,3 +104,22 @@ def test_bitmap_holds_the_given_slots(spark):
     taken = [0, 1, 63, 64, 500, 1023]
     shared = hash_bitmap.share_bitmap(spark.createDataFrame([(s,) for s in taken * 2], "slot long"), 10)
     assert hash_bitmap.among(shared, np.arange(1024)).nonzero()[0].tolist() == taken
+
+
+def test_few_codes_pass_a_bitmap_by_chance(spark):
+    rng = np.random.default_rng(1)
+    taken, others = np.sort(rng.integers(0, 1 << 48, (2, 40_000), np.uint64), axis=1)
+    # The bitmap has 13 bits for each code; its parts come from two ranges of codes.
+    parts = pa.Table.from_batches([hash_bitmap.part_of_bitmap(some, 19) for some in np.split(taken, [15_000])])
+    shared = hash_bitmap.share_bitmap(spark.createDataFrame(parts), 19)
+    assert hash_bitmap.codes_among(shared, taken, 19).all()
+    assert hash_bitmap.codes_among(shared, others, 19).mean() < 0.03
+
+
+def test_copies_meet_once_for_each_lot_of_texts(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    everything = spark.sparkContext.broadcast(b"\xff" * (1 << 9))
+    nothing = spark.sparkContext.broadcast(b"\x00" * (1 << 9))
+    lot = pa.RecordBatch.from_pydict({"doc": np.arange(500), "version": np.zeros(500, np.int32), "text": [text] * 500})
+    met, settled = repeated_passages.read_paths(everything, nothing, 12, 1)(iter([lot]))
+    assert [code_ranges.unpacked(pa.chunked_array([some["docs"]]), np.int64).tolist() for some in (met, settled)] == [[0], list(range(500))]
