@@ -1,13 +1,10 @@
 """Collocations: phrases of 2 to 4 words that occur far more often than their parts alone would.
 
-Frequent phrases are mined by partitions. If a phrase occurs ``support`` times in
-all texts of a language, then in some shard it occurs at least its share of
-``support``. So every shard is mined completely at this lowered support, and only
-phrases frequent in some shard are counted in all others. The locally frequent
-phrases reach the workers as a bitmap of fixed size; what passes it by chance is
-counted too and then falls short of ``support``. All counts are exact. On very many
-shards the lowered support reaches 1 and no longer rules anything out; then only the
-parts of a phrase do, which have to be frequent themselves.
+Frequent phrases are mined by their length. A phrase is frequent only if its parts are,
+so longer phrases are counted after shorter ones, and only those with frequent parts.
+Each shard of the texts counts them by hash, and the counts of all shards are added up. What is
+frequent reaches the workers as a bitmap of fixed size. Phrases that pass it by chance, or
+share a hash, fall short when the frequent phrases are spelled out and counted exactly.
 
 Texts are split into pieces at punctuation and line breaks, and pieces into words
 at spaces and tabs; no phrase crosses a piece. Letters A-Z are lower-cased.
@@ -27,16 +24,16 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from sparkmarts.llm.code_ranges import by_range, codes_of, dealt, unpacked
 from sparkmarts.llm.hash_bitmap import among, share_bitmap, slots
 from sparkmarts.llm.text_arrays import mix, powers
-from sparkmarts.llm.workspace import Workspace
+from sparkmarts.llm.workspace import Workspace, short_lived_shuffles
 from sparkmarts.sources.tables import read_table
 
 SUPPORT, LONGEST, COVERED_PERCENT, TOP = 30, 4, 80, 2000
 SCALE = 2_000_000
-#: Fewer shards lower the support less; these keep a cluster busy and a shard within a worker's memory.
-SHARDS, SHARD_BYTES = 8, 64 << 20
-COUNTED_BYTES, CHUNK_BYTES = 16 << 20, 1 << 20
+#: Text of a shard, of a chunk that is read at once, and of those whose phrases make up a range.
+SHARD_BYTES, CHUNK_BYTES, RANGE_BYTES = 16 << 20, 1 << 20, 8 << 20
 BITMAP_BITS = 26
 UNKNOWN = "und"
 STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -80,17 +77,6 @@ def phrase_hashes(hashes: np.ndarray, left: np.ndarray, size: int) -> tuple[np.n
     return mix(total + np.uint64(size)), at
 
 
-def shard_hashes(words: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
-    """Sorted hashes of all phrases of ``size`` words in a shard."""
-    found, filled = np.empty(sum(np.count_nonzero(left >= size) for _, left in words), np.uint64), 0
-    for hashes, left in words:
-        some = phrase_hashes(hashes, left, size)[0]
-        found[filled:filled + len(some)] = some
-        filled += len(some)
-    found.sort()
-    return found
-
-
 def by_language(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[dict[str, list[bytes]]]:
     """Texts by language, in lots of about ``limit`` bytes."""
     lot, size = {}, 0
@@ -120,59 +106,53 @@ def chunks(texts: list[bytes]) -> Iterator[Words]:
         yield Words(some)
 
 
-def mine_shards(support: int, volumes: dict[str, int]):
-    """Texts -> (slot of the bitmap) of all phrases that are frequent enough in their shard."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in by_language(batches, SHARD_BYTES):
-            frequent = []
-            for lang, texts in shard.items():
-                share = sum(map(len, texts)) / volumes[lang]
-                # A hair less than the share, so that rounding never raises the bar.
-                needed = max(1, int(np.ceil(support * share * (1 - 1e-9))))
-                words = [(w.hashes, w.left) for w in chunks(texts)]
-                for size in range(1, LONGEST + 1):
-                    found = shard_hashes(words, size)
-                    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
-                    frequent.append(phrase_slots(found[first[np.diff(first, append=len(found)) >= needed]], lang))
-            yield pa.RecordBatch.from_pydict({"slot": np.unique(np.concatenate(frequent))})
-    return run
-
-
 def salt(lang: str) -> np.uint64:
     return np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
 
 
+def phrase_codes(phrases: np.ndarray, lang: str) -> np.ndarray:
+    return codes_of(phrases ^ salt(lang))
+
+
 def phrase_slots(phrases: np.ndarray, lang: str) -> np.ndarray:
-    return slots(phrases ^ salt(lang), BITMAP_BITS)
+    return slots(phrase_codes(phrases, lang), BITMAP_BITS)
 
 
-def count_hashes(candidates: Broadcast, shorter: Broadcast | None, size: int):
-    """Texts -> (phrase hash, count) of the candidates; with ``shorter``, only of those whose parts are frequent."""
+def count_phrases(shorter: Broadcast | None, size: int, ranges: int):
+    """Texts -> codes of phrases with their counts in a shard; with ``shorter``, only of those whose parts are frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in by_language(batches, COUNTED_BYTES):
+        for lot in by_language(batches, SHARD_BYTES):
+            codes = []
             for lang, texts in lot.items():
-                hashes, left = (np.concatenate(part) for part in zip(*[(w.hashes, w.left) for w in chunks(texts)]))
-                found, at = phrase_hashes(hashes, left, size)
-                good = among(candidates, phrase_slots(found, lang))
-                if shorter:
-                    part, start = phrase_hashes(hashes, left, size - 1)
-                    known = np.zeros(len(hashes), bool)
-                    known[start] = among(shorter, phrase_slots(part, lang))
-                    good &= known[at] & known[at + 1]
-                found, counts = np.unique(found[good] ^ salt(lang), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"phrase": found.view(np.int64), "count": counts})
+                for words in chunks(texts):
+                    found, at = phrase_hashes(words.hashes, words.left, size)
+                    if shorter:
+                        part, start = phrase_hashes(words.hashes, words.left, size - 1)
+                        known = np.zeros(len(words.hashes), bool)
+                        known[start] = among(shorter, phrase_slots(part, lang))
+                        found = found[known[at] & known[at + 1]]
+                    codes.append(phrase_codes(found, lang))
+            codes, counts = np.unique(np.concatenate(codes), return_counts=True)
+            yield dealt(ranges, codes, counts=counts.astype(np.int32))
     return run
 
 
-def salted_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_pydict({"slot": slots(batch["phrase"].to_numpy().view(np.uint64), BITMAP_BITS)})
+def frequent_slots(support: int):
+    """Codes of a range with their counts -> slots of those that are frequent."""
+    def answer(table: pa.Table) -> pa.RecordBatch:
+        codes, counts = unpacked(table["codes"], np.uint64), unpacked(table["counts"], np.int32)
+        order = np.argsort(codes)
+        codes, counts = codes[order], counts[order]
+        first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+        total = np.add.reduceat(counts, first, dtype=np.int64)
+        return pa.RecordBatch.from_pydict({"slot": slots(codes[first[total >= support]], BITMAP_BITS)})
+    return answer
 
 
 def spell_phrases(frequent: list[Broadcast]):
     """Texts -> (lang, size, phrase, count) of the frequent phrases of each size; size 0 counts all words of the language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in by_language(batches, COUNTED_BYTES):
+        for lot in by_language(batches, SHARD_BYTES):
             for lang, texts in lot.items():
                 read = list(chunks(texts))
                 offsets = np.cumsum([0, *(len(w.data) for w in read)])
@@ -195,17 +175,12 @@ def spell_phrases(frequent: list[Broadcast]):
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> DataFrame:
     """(lang, size, phrase, count) of all phrases of 1 to LONGEST words with at least ``support`` occurrences; size 0 is the language's words."""
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    # One row per language; languages are few.
-    volumes = {r.lang: max(1, r.volume) for r in texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("volume")).collect()}
-    shards = max(SHARDS, sum(volumes.values()) // SHARD_BYTES)
-    candidates = share_bitmap(texts.coalesce(shards).mapInArrow(mine_shards(support, volumes), "slot long"), BITMAP_BITS)
-
-    # A phrase is frequent only if its parts are, so longer ones are counted after shorter ones.
+    ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
     frequent: list[Broadcast] = []
-    for size in range(1, LONGEST + 1):
-        counted = texts.mapInArrow(count_hashes(candidates, frequent[-1] if frequent else None, size), "phrase long, count long")
-        enough = counted.groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= support)
-        frequent.append(share_bitmap(enough.select("phrase").mapInArrow(salted_slots, "slot long"), BITMAP_BITS))
+    with short_lived_shuffles(docs.sparkSession):
+        for size in range(1, LONGEST + 1):
+            read = count_phrases(frequent[-1] if frequent else None, size, ranges)
+            frequent.append(share_bitmap(by_range(texts, ranges, read, frequent_slots(support), "slot long", "counts"), BITMAP_BITS))
     spelled = texts.mapInArrow(spell_phrases(frequent), "lang string, size int, phrase string, count long")
     return spelled.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= support) | (F.col("size") == 0))
 

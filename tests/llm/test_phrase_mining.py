@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
 
-from sparkmarts.llm import phrase_mining
+from sparkmarts.llm import code_ranges, phrase_mining
 
 SCHEMA = "doc_id long, text string, lang string, phrase string"
 
@@ -46,7 +47,7 @@ def made_up_rows():
 
 def test_collocations_equal_a_full_count(spark, monkeypatch):
     rows = made_up_rows()
-    # Many small shards, each with a lowered support.
+    # Many small shards.
     monkeypatch.setattr(phrase_mining, "SHARD_BYTES", 20_000)
     monkeypatch.setattr(phrase_mining, "CHUNK_BYTES", 1_000)
     got = phrase_mining.collocations(spark.createDataFrame(rows, SCHEMA).repartition(7), top=40).collect()
@@ -60,3 +61,10 @@ def test_counts_beyond_64_bits_of_product():
 def test_empty_table(spark):
     assert phrase_mining.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrase_mining.collocations(spark.createDataFrame([(1, None, None, None)], SCHEMA)).count() == 0
+
+
+def test_a_shard_deals_out_one_row_per_range():
+    shard = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 50, "text": [f"the w{k} the" for k in range(100)]})
+    dealt, = phrase_mining.count_phrases(None, 1, 4)(iter([shard]))
+    counts = code_ranges.unpacked(pa.chunked_array([dealt["counts"]]), np.int32)
+    assert dealt["group"].to_pylist() == [0, 1, 2, 3] and sorted(counts) == [1] * 100 + [100, 100]
