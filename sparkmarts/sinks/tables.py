@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,22 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.save(path)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 100) -> Iterator[None]:
+    """Tables written inside in folders by column value aren't sorted by it first.
+
+    A task keeps a file open for each of up to ``open_files`` values, and sorts only the rows
+    of further ones. Otherwise it sorts all its rows, in memory that grows with them.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, open_files)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def save_named_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> None:
     """Create or replace catalog table ``name``; stored at ``path`` when given."""
     writer = df.write.mode("overwrite").format(fmt)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmarts.functions.times import utc_hour_start
 from sparkmarts.operators import fraud as fr
-from sparkmarts.sinks.tables import batch_folder, write_batch_idempotent, write_batch_once, write_stream_batch
+from sparkmarts.sinks.tables import batch_folder, unsorted_writes, write_batch_idempotent, write_batch_once, write_stream_batch
 from sparkmarts.sinks.versions import replace_slices
 from sparkmarts.sources.tables import read_if_exists
 from sparkmarts.sources.messages import MESSAGE_SCHEMA, parse_payment_messages, to_bronze, usable_condition, with_event_time
@@ -42,6 +42,7 @@ def start_bronze(messages: DataFrame, bronze_path: str, checkpoint: str,
 
     Every message is kept, bad ones marked ``is_bad``. The file sink's commit
     log plus the checkpoint make a restart neither skip nor repeat a message.
+    Run it within ``unsorted_writes`` to spare each task the sorting of its rows.
     """
     writer = (to_bronze(messages).writeStream.format("parquet").outputMode("append").option("compression", "zstd")
               .partitionBy("bronze_date").option("path", bronze_path).option("checkpointLocation", checkpoint))
@@ -83,6 +84,12 @@ def split_frequent_keys(batch: DataFrame) -> None:
         batch.sparkSession.conf.set(f"spark.sql.adaptive.{name}", "32m")
 
 
+def write_dated_rows(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a stream's micro-batch once, in a folder per ``bronze_date``."""
+    with unsorted_writes(rows.sparkSession):
+        write_batch_once(rows, path, batch_id, ["bronze_date"])
+
+
 def start_silver(bronze: DataFrame, load_profiles: Callable[[], DataFrame], silver_path: str,
                  checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Bronze stream -> silver, one replay-safe folder per micro-batch.
@@ -96,7 +103,7 @@ def start_silver(bronze: DataFrame, load_profiles: Callable[[], DataFrame], silv
     def process(batch: DataFrame, batch_id: int) -> None:
         split_frequent_keys(batch)
         rows = silver_rows(batch, load_profiles())
-        write_batch_once(rows, silver_path, batch_id, ["bronze_date"])
+        write_dated_rows(rows, silver_path, batch_id)
 
     writer = bronze.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -162,7 +169,7 @@ def start_gold_merge(messages: DataFrame, load_profiles: Callable[[], DataFrame]
         split_frequent_keys(batch)
         bronze = to_bronze(batch)
         rows = silver_rows(bronze, load_profiles())
-        write_batch_once(rows, silver_path, batch_id, ["bronze_date"])
+        write_dated_rows(rows, silver_path, batch_id)
         # The touched dates: at most the days a batch spans. A batch of bad messages has no files to infer a schema from.
         written = spark.read.schema(rows.schema).parquet(batch_folder(spark, silver_path, batch_id))
         dates = [r[0] for r in written.select("bronze_date").distinct().collect()]
