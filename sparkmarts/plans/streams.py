@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators.fraud import customer_daily_summary, reconcile_layers
 from sparkmarts.session import new_work_dir
+from sparkmarts.sinks.tables import unsorted_writes
 from sparkmarts.sinks.versions import read_slices, replace_table
 from sparkmarts.sources.messages import EVENT_FIELDS
 from sparkmarts.sources.tables import read_if_exists, read_table, read_table_stream
@@ -52,7 +53,8 @@ def _run(query, *folders: str) -> None:
 
 def run_bronze(spark: SparkSession, tables_dir: str, root: str) -> str:
     path = f"{root}/bronze"
-    _run(ps.start_bronze(_messages_stream(spark, tables_dir), path, f"{root}/_chk/bronze", CATCH_UP), path)
+    with unsorted_writes(spark):
+        _run(ps.start_bronze(_messages_stream(spark, tables_dir), path, f"{root}/_chk/bronze", CATCH_UP), path)
     return path
 
 

@@ -88,3 +88,14 @@ def test_streams_split_frequent_keys_in_their_own_session(spark, tmp_path, monke
     streams.gold_late_date_merge(spark, str(tmp_path))
     streams.fraud_silver_enrich(spark, str(tmp_path))
     assert seen.count("32m") == 2 and spark.conf.get(name) == before
+
+
+def test_dated_tables_are_written_without_sorting_them(spark, tmp_path, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    start, write, before = payments.start_bronze, payments.write_batch_once, spark.conf.get(name)
+    monkeypatch.setattr(payments, "start_bronze", lambda messages, *rest: seen.append(messages.sparkSession.conf.get(name)) or start(messages, *rest))
+    monkeypatch.setattr(payments, "write_batch_once", lambda rows, *rest: seen.append(rows.sparkSession.conf.get(name)) or write(rows, *rest))
+    land(spark, tmp_path, [(1, 0, 0, "2026-03-01 00:00:00", "{}")])
+    streams.fraud_silver_enrich(spark, str(tmp_path))
+    streams.gold_late_date_merge(spark, str(tmp_path))
+    assert seen == ["100"] * 3 and spark.conf.get(name) == before
