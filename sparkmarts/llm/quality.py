@@ -75,18 +75,34 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 class NeighbourVote:
-    """Labelled latent vectors and the projection that made them."""
+    """Labelled latent vectors and the projection that made them.
+
+    The sample's term counts stay at half precision, and are widened for one step at a time, as
+    the driver holds them all.
+    """
 
     def __init__(self, counts: np.ndarray, labels: np.ndarray, frequency: dict[int, int]):
         self.labels = labels.astype(np.float32)
         # The sample is even; a vote counts for all the labelled texts that it stands for.
         self.stands_for = np.array([frequency[label] / (labels == label).sum() for label in labels], np.float32)
+        self.learn_terms(counts)
+        covariance = self.centred(counts)
+        covariance = covariance.T @ covariance
+        values, vectors = np.linalg.eigh(covariance)
+        self.axes = vectors[:, np.argsort(values)[::-1][:LATENT]].astype(np.float32)
+        del covariance, vectors
+        self.vectors = unit(self.centred(counts) @ self.axes)
+
+    def learn_terms(self, counts: np.ndarray) -> None:
+        counts = counts.astype(np.float32)
         self.mean = counts.mean(axis=0)
         self.weight = 1 / (counts.std(axis=0) + 0.02)
-        centred = (counts - self.mean) * self.weight
-        values, vectors = np.linalg.eigh(centred.T @ centred)
-        self.axes = vectors[:, np.argsort(values)[::-1][:LATENT]].astype(np.float32)
-        self.vectors = unit(centred @ self.axes)
+
+    def centred(self, counts: np.ndarray) -> np.ndarray:
+        counts = counts.astype(np.float32)
+        counts -= self.mean
+        counts *= self.weight
+        return counts
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         counts = term_counts(texts)
@@ -120,7 +136,9 @@ def fit(docs: DataFrame, labels: DataFrame, label_column: str = "quality", sampl
         return None
     frequency = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     rows.sort(key=lambda r: (r["doc_id"], r["label"], bytes(r["counts"])))
-    return NeighbourVote(np.stack([np.frombuffer(r["counts"], np.float16) for r in rows]).astype(np.float32), np.array([r["label"] for r in rows]), frequency)
+    counts, known_labels = np.stack([np.frombuffer(r["counts"], np.float16) for r in rows]), np.array([r["label"] for r in rows])
+    del rows
+    return NeighbourVote(counts, known_labels, frequency)
 
 
 def score_udf(model: Broadcast):

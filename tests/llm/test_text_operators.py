@@ -4,6 +4,7 @@ import base64
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -173,6 +174,18 @@ def test_long_runs_without_spaces_take_little_time(spark):
     assert time.monotonic() - started < 60
 
 
+def test_quality_sample_is_widened_for_one_step_at_a_time():
+    rows = 2 * quality.SAMPLE_PER_LABEL
+    counts = (np.random.default_rng(1).random((rows, quality.TERMS)) ** 8).astype(np.float16)
+    tracemalloc.start()
+    try:
+        vote = quality.NeighbourVote(counts, np.arange(rows) % 2, {0: rows, 1: rows})
+        assert tracemalloc.get_traced_memory()[1] < 3 * rows * quality.TERMS * 4
+    finally:
+        tracemalloc.stop()
+    assert vote.vectors.shape == (rows, quality.LATENT)
+
+
 def test_quality_vote_separates_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(words(rng, 60)) if i % 3 else " ".join(w.upper() + "!!" for w in words(rng, 60)), None, None) for i in range(400)]
