@@ -16,6 +16,9 @@ labelled more than once count as often. Extra columns pass through.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -78,7 +81,7 @@ class NeighbourVote:
     """Labelled latent vectors and the projection that made them.
 
     The sample's term counts stay at half precision, and are widened for one step at a time, as
-    the driver holds them all.
+    one task holds them all.
     """
 
     def __init__(self, counts: np.ndarray, labels: np.ndarray, frequency: dict[int, int]):
@@ -118,10 +121,22 @@ class NeighbourVote:
         return out
 
 
+def learn_vote(frequency: dict[int, int]):
+    """All rows of the sample -> the model they give, as bytes; nothing without rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "label", "counts"))))
+        if rows:
+            counts, labels = np.stack([np.frombuffer(row[2], np.float16) for row in rows]), np.array([row[1] for row in rows])
+            del rows
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(NeighbourVote(counts, labels, frequency))]})
+    return run
+
+
 def fit(docs: DataFrame, labels: DataFrame, label_column: str = "quality", sample_per_label: int = SAMPLE_PER_LABEL) -> NeighbourVote | None:
     """Learn from (doc_id, text) and (doc_id, label); None without labelled texts.
 
-    The sample is the rows with the least hashes of their id, the same in every run.
+    The sample is the rows with the least hashes of their id, the same in every run. One task
+    learns from it, and the driver holds only the small model.
     """
     known = labels.select("doc_id", F.col(label_column).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     chosen = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_label) for value in (0, 1)]
@@ -130,15 +145,11 @@ def fit(docs: DataFrame, labels: DataFrame, label_column: str = "quality", sampl
     def counted(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in term_counts(texts).astype(np.float16)], pa.binary())
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .where("text is not null").select("doc_id", "label", counted("text").alias("counts")).collect())
-    if not rows:
-        return None
     frequency = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    rows.sort(key=lambda r: (r["doc_id"], r["label"], bytes(r["counts"])))
-    counts, known_labels = np.stack([np.frombuffer(r["counts"], np.float16) for r in rows]), np.array([r["label"] for r in rows])
-    del rows
-    return NeighbourVote(counts, known_labels, frequency)
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+              .where("text is not null").select("doc_id", "label", counted("text").alias("counts")))
+    learned = sample.repartition(1).mapInArrow(learn_vote(frequency), "model binary").first()
+    return pickle.loads(learned["model"]) if learned else None
 
 
 def score_udf(model: Broadcast):

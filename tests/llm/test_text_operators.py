@@ -186,6 +186,19 @@ def test_quality_sample_is_widened_for_one_step_at_a_time():
     assert vote.vectors.shape == (rows, quality.LATENT)
 
 
+def test_quality_model_is_learned_outside_the_driver(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the sample came to the driver")
+
+    monkeypatch.setattr(quality.NeighbourVote, "__init__", refuse)
+    # Made-up texts, one of them twice.
+    frame = spark.createDataFrame([(1, "plain words"), (2, "OTHER !!"), (2, "OTHER !!"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "doc_id long, quality int")
+    vote = quality.fit(frame, labels)
+    assert vote.labels.tolist() == [1, 0, 0] and vote.stands_for.tolist() == [2, 0.5, 0.5]
+    assert quality.fit(frame, labels.where("doc_id = 3")) is None
+
+
 def test_quality_vote_separates_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(words(rng, 60)) if i % 3 else " ".join(w.upper() + "!!" for w in words(rng, 60)), None, None) for i in range(400)]
