@@ -74,13 +74,14 @@ def silver_rows(bronze_batch: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def split_frequent_keys(batch: DataFrame) -> None:
-    """Let joins in a stream's batches spread the rows of one frequent customer over several tasks.
+    """Let joins in a stream's batches spread the rows of one frequent customer over several tasks, unsorted.
 
-    By default a shuffled partition is split only beyond 256 MB, which whole payments fill many
-    times over once they are unpacked to be sorted. A stream has a session of its own, so the
-    caller's settings stay as they are.
+    By default a shuffled partition is split only beyond 256 MB, and both sides of a join are
+    sorted, which takes memory for a task's whole payments. Where the profiles of every partition
+    are small, they are hashed instead and the payments pass by. A stream has a session of its own,
+    so the caller's settings stay as they are.
     """
-    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes", "maxShuffledHashJoinLocalMapThreshold"):
         batch.sparkSession.conf.set(f"spark.sql.adaptive.{name}", "32m")
 
 

@@ -99,3 +99,17 @@ def test_dated_tables_are_written_without_sorting_them(spark, tmp_path, monkeypa
     streams.fraud_silver_enrich(spark, str(tmp_path))
     streams.gold_late_date_merge(spark, str(tmp_path))
     assert seen == ["100"] * 3 and spark.conf.get(name) == before
+
+
+def test_payments_are_not_sorted_to_find_their_profiles(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    payments.split_frequent_keys(session.range(1))
+    # Made-up customers; every second one has a profile.
+    customers = session.range(100).selectExpr("concat('C', id) as customer_id")
+    profiles = session.range(0, 100, 2).selectExpr(
+        "concat('C', id) as customer_id", *[f"cast(null as {kind}) as {name}" for name, kind in fraud.PROFILE_TYPES.items()])
+    found = fraud.enrich_with_profiles(customers, profiles)
+    assert sum(r.has_profile for r in found.collect()) == 50
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
