@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators.fraud import customer_daily_summary, reconcile_layers
 from sparkmarts.session import new_work_dir
-from sparkmarts.sinks.tables import unsorted_writes
+from sparkmarts.sinks.tables import small_tasks, unsorted_writes
 from sparkmarts.sinks.versions import read_slices, replace_table
 from sparkmarts.sources.messages import EVENT_FIELDS
 from sparkmarts.sources.tables import read_if_exists, read_table, read_table_stream
@@ -100,8 +100,10 @@ def fraud_layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     _run(ps.start_alert_routing(spark.readStream.schema(schema).parquet(silver_path), ps.publish_to_files(f"{root}/topic"), f"{root}/audit",
                                 f"{root}/outbox", f"{root}/_chk/alerts", CATCH_UP), f"{root}/audit")
     silver = spark.read.schema(schema).parquet(silver_path)
+    with small_tasks(spark):
+        gold = replace_table(customer_daily_summary(silver), f"{root}/gold")
     return reconcile_layers(spark.read.schema(ps.bronze_schema(spark)).parquet(bronze_path), silver,
-                            spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/audit"), replace_table(customer_daily_summary(silver), f"{root}/gold"))
+                            spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/audit"), gold)
 
 
 def alert_digest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,24 @@ def unsorted_writes(spark: SparkSession, open_files: int = 100) -> Iterator[None
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, size: str = "32m") -> Iterator[None]:
+    """Tables written inside are read and shuffled in pieces of at most ``size``.
+
+    A task that groups rows by fine keys holds nearly as many groups as it reads rows. Smaller
+    pieces bound that memory; a larger input gives more tasks, not larger ones.
+    """
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def save_named_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> None:
     """Create or replace catalog table ``name``; stored at ``path`` when given."""
     writer = df.write.mode("overwrite").format(fmt)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmarts.functions.times import utc_hour_start
 from sparkmarts.operators import fraud as fr
-from sparkmarts.sinks.tables import batch_folder, unsorted_writes, write_batch_idempotent, write_batch_once, write_stream_batch
+from sparkmarts.sinks.tables import batch_folder, small_tasks, unsorted_writes, write_batch_idempotent, write_batch_once, write_stream_batch
 from sparkmarts.sinks.versions import replace_slices
 from sparkmarts.sources.tables import read_if_exists
 from sparkmarts.sources.messages import MESSAGE_SCHEMA, parse_payment_messages, to_bronze, usable_condition, with_event_time
@@ -177,7 +177,8 @@ def start_gold_merge(messages: DataFrame, load_profiles: Callable[[], DataFrame]
         if not dates:
             return
         so_far = spark.read.parquet(silver_path).filter(F.col("bronze_date").isin(dates))
-        replace_slices(fr.customer_daily_summary(so_far), gold_path, "business_date")
+        with small_tasks(spark):
+            replace_slices(fr.customer_daily_summary(so_far), gold_path, "business_date")
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

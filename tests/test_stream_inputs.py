@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmarts.operators import fraud
+from sparkmarts.plans import fraud as fraud_plans
 from sparkmarts.plans import streams
 from sparkmarts.sources.messages import MESSAGE_SCHEMA
 from sparkmarts.streaming import first_landings, payments
@@ -113,3 +114,17 @@ def test_payments_are_not_sorted_to_find_their_profiles(spark):
     assert sum(r.has_profile for r in found.collect()) == 50
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_gold_is_summed_in_small_tasks(spark, tmp_path, monkeypatch):
+    names, seen = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"), []
+    before = [spark.conf.get(name) for name in names]
+    for module, write in ((streams, "replace_table"), (payments, "replace_slices"), (fraud_plans, "replace_table")):
+        monkeypatch.setattr(module, write, lambda rows, *rest, write=getattr(module, write): seen.append(
+            [rows.sparkSession.conf.get(name) for name in names]) or write(rows, *rest))
+    payload = {"transaction_id": "T1", "customer_id": "C1", "event_time": "2026-03-01T00:00:00Z", "amount": 9000.0}
+    land(spark, tmp_path, [(1, 0, 0, "2026-03-01 00:00:00", json.dumps(payload))])
+    assert [r.balanced for r in streams.fraud_layer_reconciliation(spark, str(tmp_path)).collect()] == [True]
+    assert streams.gold_late_date_merge(spark, str(tmp_path)).count() == 1
+    assert fraud_plans.fraud_gold_daily_refresh(spark, str(tmp_path)).count() == 1
+    assert seen == [["32m", "32m"]] * 3 and [spark.conf.get(name) for name in names] == before
