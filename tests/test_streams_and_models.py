@@ -85,6 +85,14 @@ def test_reloaded_model_scores_identically(spark, sf001, tmp_path):
     rows.unpersist()
 
 
+def test_forest_does_not_depend_on_the_order_of_rows(spark, sf001):
+    rows = ml_plans.eligible_rows(spark, sf001).coalesce(1).persist()
+    forests = [ml.train(rows.sortWithinPartitions(order), num_trees=5, max_depth=4).stages[-1].toDebugString.split("\n", 1)[1]
+               for order in (F.asc("message_id"), F.desc("message_id"))]
+    assert forests[0] == forests[1]
+    rows.unpersist()
+
+
 def test_approximate_distinct_within_bounds(spark, sf001):
     approx = retail.retail_daily_transactions_approx(spark, sf001)
     exact = retail.sales(spark, sf001).groupBy("transaction_date", "store_id").agg(
